@@ -20,7 +20,7 @@ def to_money(col: Column) -> Column:
 
 def valid_date(col: Column) -> Column:
     """A yyyy-MM-dd calendar date, else null (e.g. '2024-02-30', '14/03/2024')."""
-    return F.when(col.rlike(ISO_DATE), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column) -> Column:
