@@ -235,3 +235,35 @@ def running_spend_by_vendor(inv: DataFrame) -> DataFrame:
     w = (Window.partitionBy("vendor_name").orderBy("date_key")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("cumulative_spend", F.sum("day_spend").over(w).cast(MONEY_SUM))
+
+
+# ---- display formats ------------------------------------------------------
+
+def currency_text(x: Column) -> Column:
+    """'$1,234.50' (half up to cents, comma thousands); '-$1,234.50' when negative."""
+    r = F.round(x.cast("decimal(38,4)"), 2)
+    body = F.format_number(F.abs(r), 2)
+    return F.when(x.isNull(), F.lit(None)).otherwise(
+        F.concat(F.when(r < 0, F.lit("-")).otherwise(F.lit("")), F.lit("$"), body))
+
+
+def percent_text(x: Column, decimals: int) -> Column:
+    """Share as a percent, half up to ``decimals`` places: 0.05312 -> '5.3%'."""
+    r = F.round(x.cast("decimal(38,18)") * F.lit(100), decimals)
+    return F.when(x.isNull(), F.lit(None)).otherwise(
+        F.concat(F.format_string(f"%.{decimals}f", r), F.lit("%")))
+
+
+def format_measures(inv: DataFrame) -> DataFrame:
+    """Headline measures as display strings, from one aggregation."""
+    agg = inv.agg(total_spend(), avg_invoice_amount(), invoices_with_issues(),
+                  F.count(F.lit(1)).alias("_n"), avg_extraction_confidence(),
+                  F.min("date").alias("first_date"))
+    rate = issue_rate(F.col("invoices_with_issues"), F.col("_n"))
+    return agg.select(
+        currency_text(F.col("total_spend")).alias("total_spend_text"),
+        currency_text(F.col("avg_invoice_amount")).alias("avg_invoice_text"),
+        percent_text(rate, 1).alias("issue_rate_text"),
+        percent_text(F.col("avg_extraction_confidence"), 2).alias("avg_confidence_text"),
+        F.date_format("first_date", "yyyy-MM-dd").alias("first_date_text"),
+    )

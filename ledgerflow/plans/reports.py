@@ -368,3 +368,46 @@ s as (select date as date_key, cast(sum(total_amount) as decimal(28,2)) as spend
       from inv where date is not null group by 1)
 select d.date_key, cast(d.date_key - interval 1 month as date) as prev_day, s.spend as prev_day_spend
 from d left join s on s.date_key = cast(d.date_key - interval 1 month as date)"""
+
+
+# ---- display and quick looks ---------------------------------------------------
+
+def format_measures(spark: SparkSession, root: str) -> DataFrame:
+    return M.format_measures(common.invoices(spark, root))
+
+
+FORMAT_MEASURES_SQL = _WITH_INV + """,
+a as (select sum(total_amount) as ts, round(avg(total_amount), 4) as av,
+        count(*) filter (where has_issues) as iss, count(*) as n,
+        avg(extraction_confidence) as conf, min(date) as fd from inv),
+b as (select *, case when n = 0 then 0.0 when iss = 0 then null else iss / n end as rate from a)
+select
+  case when ts is null then null
+       else (case when round(ts, 2) < 0 then '-' else '' end) || '$' || format('{:,.2f}', abs(round(ts, 2))) end
+    as total_spend_text,
+  case when av is null then null
+       else (case when round(av, 2) < 0 then '-' else '' end) || '$' || format('{:,.2f}', abs(round(av, 2))) end
+    as avg_invoice_text,
+  case when rate is null then null
+       else format('{:.1f}', round(try_cast(try_cast(rate as varchar) as decimal(38,18)) * 100, 1)) || '%' end
+    as issue_rate_text,
+  case when conf is null then null
+       else format('{:.2f}', round(try_cast(try_cast(conf as varchar) as decimal(38,18)) * 100, 2)) || '%' end
+    as avg_confidence_text,
+  strftime(fd, '%Y-%m-%d') as first_date_text
+from b"""
+
+
+PREVIEW_COLUMNS = ["file_name", "invoice_number", "extraction_status", "total", "extracted_at"]
+
+
+def preview_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """A few stored rows of the header log for a quick look (which rows is not fixed)."""
+    return common.header_log(spark, root).select(*PREVIEW_COLUMNS).limit(n)
+
+
+def summarize_measures(spark: SparkSession, root: str) -> DataFrame:
+    """The general report query with its default shape: every measure by vendor and year."""
+    from ..operators.summarize import summarize
+    from .star import load_star
+    return summarize(load_star(spark, root), by=["vendor_name", "year"])

@@ -124,6 +124,10 @@ dd as (select cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as d
        from dr where lo is not null)"""
 
 
+# Every silver and gold table of the star, for row audits.
+AUDIT_CTE = _FACT_CTE + "," + _SILVER_ITEMS_CTE + "," + _DIM_DATE_CTE
+
+
 def silver_vendors(spark: SparkSession, root: str) -> DataFrame:
     return S.silver_vendors(common.current_headers(spark, root))
 

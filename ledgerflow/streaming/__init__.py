@@ -1 +1,7 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs: extraction as files land, and live dashboard counts."""
+
+from .jobs import (stream_dedupe_resent_files, stream_document_arrivals_by_day,
+                   stream_extract_new_documents, stream_spend_by_vendor, stream_status_counts_by_run)
+
+__all__ = ["stream_extract_new_documents", "stream_spend_by_vendor", "stream_document_arrivals_by_day",
+           "stream_status_counts_by_run", "stream_dedupe_resent_files"]
