@@ -87,12 +87,17 @@ def _field(parts: Column, i: int, label: str, drop_commas: bool) -> Column:
     return parse_decimal(v)
 
 
-def item_lines(lines: Column) -> Column:
-    """array<struct<invoice_number, description, quantity, unit_price, line_total, line_number>>."""
+def item_lines(lines: Column, marker: Column | None = None, number_lines: Column | None = None) -> Column:
+    """array<struct<invoice_number, description, quantity, unit_price, line_total, line_number>>.
+
+    ``marker`` and ``number_lines`` may be given as columns computed once per
+    document (see ``parse_lines``) so they are not re-evaluated per line.
+    """
     indexed = F.transform(lines, lambda s, i: F.struct(i.alias("i"), s.alias("s")))
-    # 1-based position of the first marker line, 0 when there is none.
-    marker = F.array_position(F.transform(lines, lambda s: s.startswith(ITEMS_MARKER)), True)
-    number_lines = F.filter(indexed, lambda e: e["s"].startswith(TEXT_LABELS["invoice_number"]))
+    if marker is None:
+        marker = items_marker(lines)
+    if number_lines is None:
+        number_lines = invoice_number_lines(lines)
     candidates = F.filter(
         indexed,
         lambda e: (marker > 0) & (e["i"] >= marker)
@@ -136,9 +141,35 @@ def item_lines(lines: Column) -> Column:
     )
 
 
+def items_marker(lines: Column) -> Column:
+    """1-based position of the first item-section marker line, 0 when there is none."""
+    return F.array_position(F.transform(lines, lambda s: s.startswith(ITEMS_MARKER)), True)
+
+
+def invoice_number_lines(lines: Column) -> Column:
+    """array<struct<i, s>> of the 'Invoice Number:' lines with their 0-based positions."""
+    indexed = F.transform(lines, lambda s, i: F.struct(i.alias("i"), s.alias("s")))
+    return F.filter(indexed, lambda e: e["s"].startswith(TEXT_LABELS["invoice_number"]))
+
+
+def spread_documents(files: DataFrame) -> DataFrame:
+    """Spreads documents over all cores when the input has fewer splits than cores.
+
+    Parsing is CPU work per document. A landing table stored as a few large
+    row groups would otherwise be parsed by a few tasks; with many splits
+    (the normal case for a large landing table) nothing changes and no
+    shuffle is added.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def with_lines(files: DataFrame) -> DataFrame:
     """Landing rows of '.pdf' paths with ``file_name`` and ``lines``; content is dropped here."""
-    return (files.where(is_pdf_path(F.col("path")))
+    pdfs = spread_documents(files.where(is_pdf_path(F.col("path"))))
+    return (pdfs
             .select("path", "modified_at", file_name(F.col("path")).alias("file_name"),
                     pdf.document_lines(F.col("content")).alias("lines")))
 
@@ -148,9 +179,13 @@ def parse_lines(df: DataFrame, items: bool = True) -> DataFrame:
     cols = [F.col(c) for c in df.columns]
     fields = header_fields(F.col("lines"))
     cols += [fields[c].alias(c) for c in HEADER_COLUMNS]
-    if items:
-        cols.append(item_lines(F.col("lines")).alias("items"))
-    return df.select(*cols)
+    if not items:
+        return df.select(*cols)
+    # Per-document helpers first, so the item expression reads them instead of recomputing.
+    helpers = df.select("*", items_marker(F.col("lines")).alias("_marker"),
+                        invoice_number_lines(F.col("lines")).alias("_numbers"))
+    cols.append(item_lines(F.col("lines"), F.col("_marker"), F.col("_numbers")).alias("items"))
+    return helpers.select(*cols)
 
 
 def current_versions(df: DataFrame) -> DataFrame:

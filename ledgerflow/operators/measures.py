@@ -249,9 +249,8 @@ def currency_text(x: Column) -> Column:
 
 def percent_text(x: Column, decimals: int) -> Column:
     """Share as a percent, half up to ``decimals`` places: 0.05312 -> '5.3%'."""
-    r = F.round(x.cast("decimal(38,18)") * F.lit(100), decimals)
-    return F.when(x.isNull(), F.lit(None)).otherwise(
-        F.concat(F.format_string(f"%.{decimals}f", r), F.lit("%")))
+    r = F.round(x.cast("decimal(38,18)") * F.lit(100), decimals).cast(f"decimal(38,{decimals})")
+    return F.when(x.isNull(), F.lit(None)).otherwise(F.concat(r.cast("string"), F.lit("%")))
 
 
 def format_measures(inv: DataFrame) -> DataFrame:
