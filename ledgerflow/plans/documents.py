@@ -74,11 +74,13 @@ def extracted_headers_from_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_unreadable_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed file version extraction does not or cannot read, with the reason.
+    """Every landed file version extraction does not or cannot read, with the reason."""
+    return quarantine(landed_files(spark, root))
 
-    Reasons, first that applies: not_pdf, superseded, empty, no_text.
-    """
-    files = landed_files(spark, root)
+
+def quarantine(files: DataFrame) -> DataFrame:
+    """File versions set aside, with the first reason that applies:
+    not_pdf, superseded, empty, no_text."""
     is_pdf = landing.is_pdf_path(F.col("path"))
     shown = F.when(is_pdf & (F.col("size") > 0),
                    F.size(X.pdf.shown_strings(F.col("content")))).otherwise(F.lit(0))

@@ -23,6 +23,7 @@ from ..operators import measures as M
 from ..session import scratch_path
 from ..sources.tables import INPUT_TABLES, read_input, read_table, write_table
 from . import common
+from .documents import quarantine
 from .star import _FACT_CTE, _SILVER_INVOICES_CTE
 from .star import AUDIT_CTE as _AUDIT_CTE
 from .star import build_silver, build_star
@@ -69,10 +70,14 @@ def extract_invoice_documents(spark: SparkSession, root: str, out: str | None =
                               at: dt.datetime | None = None) -> DataFrame:
     """Extraction run over the landed files: writes both raw tables, returns the headers.
 
-    Files per extraction status are logged as the run's report.
+    Files it does not or cannot read are written to ``quarantined_files``
+    with the reason, and files per extraction status are logged as the
+    run's report.
     """
     out = _out(spark, out, "extraction")
-    headers, _ = extract_to_tables(spark, read_input(spark, root, "invoice_files"), out, at)
+    files = read_input(spark, root, "invoice_files")
+    headers, _ = extract_to_tables(spark, files, out, at)
+    write_table(quarantine(files), out, "quarantined_files")
     for row in K.extraction_status_counts(headers).collect():
         log.info("extraction status %s: %d files", row["extraction_status"], row["files"])
     return headers
@@ -256,3 +261,48 @@ union all select 'gold_fact_line_items', count(*) from sli"""
 # The rows the publishing jobs return, stated over the input tables.
 PUBLISH_SILVER_TABLES_SQL = "with " + _SILVER_INVOICES_CTE + "\nselect * from si"
 PUBLISH_GOLD_STAR_SQL = "with " + _FACT_CTE + "\nselect * from fi"
+
+
+# ---- incremental extraction ------------------------------------------------------
+
+MARK_TABLE = "extraction_mark"
+DEFAULT_MARK = "2025-07-01 00:00:00"
+
+
+def read_mark(spark: SparkSession, out: str, default: str = DEFAULT_MARK):
+    """The stored high-water mark, or ``default`` before the first run."""
+    try:
+        row = read_table(spark, out, MARK_TABLE).agg(F.max("mark")).first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        row = None
+    return row[0] if row and row[0] is not None else dt.datetime.fromisoformat(default)
+
+
+def incremental_extract(spark: SparkSession, root: str, out: str) -> DataFrame | None:
+    """Extracts the file versions landed after the stored mark and appends them.
+
+    Headers and items of one run go to a partition named by the run's new
+    mark (overwritten on a retry, so a rerun after a failure adds nothing
+    twice); the new mark is stored only after both writes succeeded.
+    Returns the new headers, or None when nothing new has landed.
+    """
+    from .documents import incremental_new_versions
+    mark = read_mark(spark, out)
+    parsed = incremental_new_versions(read_input(spark, root, "invoice_files"), mark)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_mark = parsed.agg(F.max("modified_at")).first()[0]
+        if new_mark is None:
+            return None
+        part = f"run_mark={new_mark.strftime('%Y%m%dT%H%M%S%f')}"
+        headers = parsed.select("path", "modified_at", "file_name", *X.HEADER_COLUMNS)
+        items = X.explode_items(parsed, ["path", "modified_at", "file_name"])
+        write_table(headers, out, f"{BRONZE_HEADERS}/{part}")
+        write_table(items, out, f"{BRONZE_ITEMS}/{part}")
+    finally:
+        parsed.unpersist()
+    mark_df = spark.createDataFrame([(new_mark,)], "mark timestamp")
+    write_table(mark_df, out, MARK_TABLE, mode="append")
+    return read_table(spark, out, f"{BRONZE_HEADERS}/{part}")

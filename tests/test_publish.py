@@ -55,3 +55,16 @@ def test_merge_is_order_independent_and_idempotent(spark, medium, scratch):
     expected_items = C.items_of_run(items, expected)
     assert merged_items.exceptAll(expected_items).count() == 0
     assert expected_items.exceptAll(merged_items).count() == 0
+
+
+def test_incremental_extract_appends_once(spark, medium, scratch):
+    from ledgerflow.plans import documents
+    first = publish.incremental_extract(spark, medium, scratch)
+    assert first is not None and first.count() > 0
+    expected = documents.incremental_extract_new_files(spark, medium).count()
+    assert first.count() == expected
+    mark = publish.read_mark(spark, scratch)
+    assert publish.incremental_extract(spark, medium, scratch) is None
+    assert publish.read_mark(spark, scratch) == mark
+    stored = read_table(spark, scratch, publish.BRONZE_HEADERS)
+    assert stored.count() == expected
