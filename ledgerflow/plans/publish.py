@@ -26,7 +26,7 @@ from . import common
 from .documents import quarantine
 from .star import _FACT_CTE, _SILVER_INVOICES_CTE
 from .star import AUDIT_CTE as _AUDIT_CTE
-from .star import build_silver, build_star
+from .star import build_silver, build_star, silver_from_current
 
 log = logging.getLogger(__name__)
 
@@ -83,9 +83,20 @@ def extract_invoice_documents(spark: SparkSession, root: str, out: str | None =
     return headers
 
 
+def write_current_state(spark: SparkSession, header_log: DataFrame, item_log: DataFrame, out: str,
+                        fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Writes the current header per file and its items once; every silver table starts from them."""
+    write_table(C.current_headers(header_log), out, "current_headers", fmt)
+    write_table(C.latest_items(item_log), out, "current_items", fmt)
+    return read_table(spark, out, "current_headers", fmt), read_table(spark, out, "current_items", fmt)
+
+
 def write_silver(spark: SparkSession, header_log: DataFrame, item_log: DataFrame, out: str,
                  match: str = "name", fmt: str = "parquet") -> dict[str, DataFrame]:
-    silver = build_silver(header_log, item_log, match)
+    """Silver tables from the extraction log, via the stored current state, so the
+    log is shuffled once rather than once per silver table."""
+    cur, cur_items = write_current_state(spark, header_log, item_log, out, fmt)
+    silver = silver_from_current(cur, cur_items, match)
     frames = {"silver_vendors": silver.vendors, "silver_customers": silver.customers,
               "silver_invoices": silver.invoices, "silver_line_items": silver.line_items}
     for name, df in frames.items():
@@ -150,7 +161,7 @@ def publish_gold_star(spark: SparkSession, root: str, out: str | None = None,
     out = _out(spark, out, "star")
     header_log = common.header_log(spark, root)
     silver = write_silver(spark, header_log, common.item_log(spark, root), out)
-    dups = K.duplicate_invoice_numbers(C.current_headers(header_log))
+    dups = K.duplicate_invoice_numbers(read_table(spark, out, "current_headers"))
     gold = write_gold(spark, silver, out, dups, on_duplicates)
     for row in M.quality_status_counts(gold["gold_fact_invoices"]).collect():
         log.info("data quality %s: %d invoices", row["data_quality_status"], row["invoices"])

@@ -47,11 +47,16 @@ class Silver:
 
 
 def build_silver(header_log: DataFrame, item_log: DataFrame, match: str = "name") -> Silver:
-    cur = C.current_headers(header_log)
+    """Silver tables from the extraction log (current state selected here)."""
+    return silver_from_current(C.current_headers(header_log), C.latest_items(item_log), match)
+
+
+def silver_from_current(cur: DataFrame, cur_items: DataFrame, match: str = "name") -> Silver:
+    """Silver tables from an already selected current state (one header per file)."""
     vendors = S.silver_vendors(cur)
     customers = S.silver_customers(cur)
     return Silver(vendors, customers, S.silver_invoices(cur, vendors, customers, match),
-                  S.silver_line_items(C.latest_items(item_log)))
+                  S.silver_line_items(cur_items))
 
 
 def build_star(silver: Silver) -> Star:
