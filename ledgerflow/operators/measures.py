@@ -110,6 +110,49 @@ def kpi_cards(inv: DataFrame) -> DataFrame:
                       issue_rate(F.col("invoices_with_issues"), F.col("_n")).alias("issue_rate"))
 
 
+def dashboard_visuals(inv: DataFrame) -> DataFrame:
+    """The seven dashboard visuals from one grouped aggregation.
+
+    Grouping sets (), (vendor_name), (customer_name) and (extraction_status)
+    give the four cards, the two charts and the quality table (with its
+    total row) in one pass: one shuffle of the invoices, partial aggregation
+    before it. Each grouped row is then unfolded into (visual, label,
+    measure, value) rows; values are strings so the visuals share a column.
+    """
+    g = inv.groupingSets(
+        [[], [F.col("vendor_name")], [F.col("customer_name")], [F.col("extraction_status")]],
+        "vendor_name", "customer_name", "extraction_status",
+    ).agg(total_spend(), F.count(F.lit(1)).alias("n"), F.count("total_amount").alias("n_totals"),
+          avg_invoice_amount(), F.count_if("has_issues").alias("issues"), avg_extraction_confidence(),
+          F.grouping_id().alias("gid"))
+    # grouping_id bits follow the grouping columns: vendor (4), customer (2), status (1).
+    overall, by_vendor, by_customer, by_status = 7, 3, 5, 6
+
+    def row(visual, label, measure, value, when):
+        return F.when(when, F.struct(F.lit(visual).alias("visual"), label.cast("string").alias("label"),
+                                     F.lit(measure).alias("measure"), value.cast("string").alias("value")))
+
+    gid = F.col("gid")
+    none = F.lit(None)
+    rate = issue_rate(F.nullif(F.col("issues"), F.lit(0)), F.col("n"))
+    quality = (gid == by_status) | (gid == overall)
+    status_label = F.when(gid == overall, F.lit("Total")).otherwise(F.col("extraction_status"))
+    rows = F.array(
+        row("cards", none, "total_spend", F.col("total_spend"), gid == overall),
+        row("cards", none, "invoice_count", F.col("n"), gid == overall),
+        row("cards", none, "avg_invoice_amount", F.col("avg_invoice_amount"), gid == overall),
+        row("cards", none, "issue_rate", rate, gid == overall),
+        row("spend_by_vendor", F.col("vendor_name"), "total_spend", F.col("total_spend"),
+            (gid == by_vendor) & (F.col("n_totals") > 0)),
+        row("invoices_by_customer", F.col("customer_name"), "invoice_count", F.col("n"), gid == by_customer),
+        row("extraction_quality", status_label, "invoice_count", F.col("n"), quality),
+        row("extraction_quality", status_label, "total_spend", F.col("total_spend"), quality),
+        row("extraction_quality", status_label, "avg_extraction_confidence",
+            F.col("avg_extraction_confidence"), quality),
+    )
+    return (g.select(F.explode(rows).alias("r")).where(F.col("r").isNotNull()).select("r.*"))
+
+
 def extraction_quality(inv: DataFrame, totals: bool = True) -> DataFrame:
     """Count, spend and mean confidence per extraction status, plus a total row."""
     measures = [invoice_count(), total_spend(), avg_extraction_confidence()]

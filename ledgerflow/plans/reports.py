@@ -89,38 +89,8 @@ select null, true, count(*), cast(sum(total_amount) as decimal(28,2)), avg(extra
 
 
 def refresh_invoice_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """All seven visuals as one long table (visual, label, measure, value).
-
-    The four cards share one aggregation; the charts and the quality table
-    are their own. All read the same current-header selection, whose
-    shuffle Spark reuses across the branches of the plan. Values are
-    rendered as strings so the visuals stack into one result; each visual is
-    also its own query above.
-    """
-    inv = common.invoices(spark, root)
-    cards = M.kpi_cards(inv)
-    parts = [
-        cards.select(F.lit("cards").alias("visual"), F.lit(None).cast("string").alias("label"),
-                     F.lit("total_spend").alias("measure"), F.col("total_spend").cast("string").alias("value")),
-        cards.select(F.lit("cards"), F.lit(None).cast("string"), F.lit("invoice_count"),
-                     F.col("invoice_count").cast("string")),
-        cards.select(F.lit("cards"), F.lit(None).cast("string"), F.lit("avg_invoice_amount"),
-                     F.col("avg_invoice_amount").cast("string")),
-        cards.select(F.lit("cards"), F.lit(None).cast("string"), F.lit("issue_rate"),
-                     F.col("issue_rate").cast("string")),
-        M.spend_by_vendor(inv).select(F.lit("spend_by_vendor"), "vendor_name", F.lit("total_spend"),
-                                      F.col("total_spend").cast("string")),
-        M.invoices_by_customer(inv).select(F.lit("invoices_by_customer"), "customer_name",
-                                           F.lit("invoice_count"), F.col("invoice_count").cast("string")),
-    ]
-    q = M.extraction_quality(inv)
-    label = F.when(F.col("is_total"), F.lit("Total")).otherwise(F.col("extraction_status"))
-    for m in ("invoice_count", "total_spend", "avg_extraction_confidence"):
-        parts.append(q.select(F.lit("extraction_quality"), label, F.lit(m), F.col(m).cast("string")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.toDF(*out.columns))
-    return out
+    """All seven visuals as one long table (visual, label, measure, value)."""
+    return M.dashboard_visuals(common.invoices(spark, root))
 
 
 # ---- measures by model columns ------------------------------------------
