@@ -64,6 +64,20 @@ def calendar_month_order(dim_date: DataFrame) -> DataFrame:
     return months.withColumn("sort_order", F.row_number().over(w).cast("int"))
 
 
+def _months_of(daily: DataFrame) -> DataFrame:
+    """Month grid spanning the days of ``daily`` (gaps included)."""
+    rng = daily.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).where(F.col("lo").isNotNull())
+    months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("interval 1 month"))
+    return (rng.select(F.explode(months).alias("month_start"))
+            .select(F.year("month_start").alias("year"), F.month("month_start").alias("month"), "month_start"))
+
+
+def _days_of(daily: DataFrame) -> DataFrame:
+    """Every day from the first to the last day of ``daily``."""
+    rng = daily.agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi")).where(F.col("lo").isNotNull())
+    return rng.select(F.explode(F.sequence("lo", "hi")).alias("date_key"))
+
+
 def spend_mom_change(inv: DataFrame) -> DataFrame:
     """Monthly spend, the previous month's spend and the relative change.
 
@@ -72,10 +86,12 @@ def spend_mom_change(inv: DataFrame) -> DataFrame:
     month of the span is on the grid, so the previous row is the previous
     calendar month.
     """
-    monthly = (inv.where(F.col("date").isNotNull())
-               .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
-               .agg(money_sum(F.col("total_amount")).alias("spend")))
-    grid = month_spine(inv).join(monthly, ["year", "month"], "left")
+    # Both the grid and the monthly sums come from the daily sums, so the
+    # invoices are aggregated once and Spark reuses that exchange for both.
+    daily = daily_spend(inv)
+    monthly = (daily.groupBy(F.year("date_key").alias("year"), F.month("date_key").alias("month"))
+               .agg(F.sum("spend").cast(MONEY_SUM).alias("spend")))
+    grid = _months_of(daily).join(monthly, ["year", "month"], "left")
     w = Window.orderBy("month_start")
     prev = F.lag("spend").over(w)
     out = grid.withColumn("prev_spend", prev)
@@ -94,7 +110,8 @@ def daily_spend(inv: DataFrame) -> DataFrame:
 
 def spend_month_to_date(inv: DataFrame) -> DataFrame:
     """For each calendar day, spend from the first of its month through that day."""
-    days = date_spine(inv).join(daily_spend(inv), "date_key", "left")
+    daily = daily_spend(inv)
+    days = _days_of(daily).join(daily, "date_key", "left")
     w = (Window.partitionBy(F.trunc("date_key", "month")).orderBy("date_key")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return days.select("date_key", F.sum("spend").over(w).cast(MONEY_SUM).alias("spend_mtd"))
@@ -106,7 +123,7 @@ def spend_previous_month(inv: DataFrame) -> DataFrame:
     ``add_months`` keeps the day number and falls back to the last day of a
     shorter month (31 March gives 28 or 29 February).
     """
-    days = date_spine(inv).select("date_key", F.add_months("date_key", -1).alias("prev_day"))
-    prev = daily_spend(inv).select(F.col("date_key").alias("prev_day"),
-                                   F.col("spend").alias("prev_day_spend"))
+    daily = daily_spend(inv)
+    days = _days_of(daily).select("date_key", F.add_months("date_key", -1).alias("prev_day"))
+    prev = daily.select(F.col("date_key").alias("prev_day"), F.col("spend").alias("prev_day_spend"))
     return days.join(prev, "prev_day", "left").select("date_key", "prev_day", "prev_day_spend")

@@ -25,6 +25,7 @@ from ..operators import current as C
 from ..operators import gold as G
 from ..operators import measures as M
 from ..operators import silver as S
+from ..session import checkpoint_root
 from . import common
 from .common import CURRENT_HEADERS_CTE, INVOICES_CTE, LATEST_ITEMS_CTE
 
@@ -60,6 +61,7 @@ def silver_from_current(cur: DataFrame, cur_items: DataFrame, match: str = "name
 
 
 def build_star(silver: Silver) -> Star:
+    # The calendar's bounds do not depend on the party joins (which may repeat rows).
     spine = cal.date_spine(silver.invoices.select(F.col("invoice_date").alias("date")))
     return Star(
         dim_date=cal.gold_dim_date(spine),
@@ -71,7 +73,17 @@ def build_star(silver: Silver) -> Star:
 
 
 def load_silver(spark: SparkSession, root: str, match: str = "name") -> Silver:
-    return build_silver(common.header_log(spark, root), common.item_log(spark, root), match)
+    """Silver tables from a table root.
+
+    The current state of the log (one header per file, its items) is
+    selected once and checkpointed in the session's shared checkpoint
+    folder; the dimensions and facts all start from it, so the log is
+    shuffled once instead of once per table.
+    """
+    checkpoint_root(spark)
+    cur = C.current_headers(common.header_log(spark, root)).checkpoint()
+    items = C.latest_items(common.item_log(spark, root)).checkpoint()
+    return silver_from_current(cur, items, match)
 
 
 def load_star(spark: SparkSession, root: str, match: str = "name") -> Star:
