@@ -95,9 +95,17 @@ def quarantine(files: DataFrame) -> DataFrame:
     return v.select("path", "modified_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def utc_timestamp(mark) -> "F.Column":
+    """A timestamp literal; text without a zone is read as UTC, whatever the session zone."""
+    if isinstance(mark, str):
+        has_zone = mark.endswith("Z") or "+" in mark[10:] or mark[10:].count("-") > 0
+        return F.lit(mark if has_zone else mark + "+00:00").cast("timestamp")
+    return F.lit(mark).cast("timestamp")
+
+
 def incremental_new_versions(files: DataFrame, mark) -> DataFrame:
     """Distinct '.pdf' file versions landed after ``mark``, parsed."""
-    new = files.where((F.col("modified_at") > F.lit(mark).cast("timestamp"))
+    new = files.where((F.col("modified_at") > utc_timestamp(mark))
                       & landing.is_pdf_path(F.col("path")))
     return X.distinct_versions(X.parse_lines(X.with_lines(new), items=True))
 

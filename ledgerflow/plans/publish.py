@@ -142,13 +142,14 @@ def write_gold(spark: SparkSession, silver: dict[str, DataFrame], out: str,
 
 
 def _check_keys(g: dict[str, DataFrame]) -> None:
+    """Every non-null fact key must be found in its dimension (one job for all three)."""
     fact = g["gold_fact_invoices"]
-    missing = (
-        fact.where(F.col("vendor_id").isNotNull()).join(g["gold_dim_vendor"], "vendor_id", "left_anti").limit(1).count()
-        + fact.where(F.col("customer_id").isNotNull()).join(g["gold_dim_customer"], "customer_id", "left_anti").limit(1).count()
-        + fact.where(F.col("date_key").isNotNull()).join(g["gold_dim_date"], "date_key", "left_anti").limit(1).count()
-    )
-    if missing:
+    lost = [
+        fact.where(F.col(key).isNotNull()).join(g[dim], key, "left_anti").select(F.lit(key).alias("key"))
+        for key, dim in (("vendor_id", "gold_dim_vendor"), ("customer_id", "gold_dim_customer"),
+                         ("date_key", "gold_dim_date"))
+    ]
+    if lost[0].unionByName(lost[1]).unionByName(lost[2]).limit(1).count():
         raise RuntimeError("gold fact keys missing from their dimensions")
 
 
@@ -288,7 +289,7 @@ def read_mark(spark: SparkSession, out: str, default: str = DEFAULT_MARK):
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         row = None
-    return row[0] if row and row[0] is not None else dt.datetime.fromisoformat(default)
+    return row[0] if row and row[0] is not None else default
 
 
 def incremental_extract(spark: SparkSession, root: str, out: str) -> DataFrame | None:

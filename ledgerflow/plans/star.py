@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import blank_count, money_sum
+from ..functions.money import blank_count, money_sum, valid_date
 from ..operators import calendar as cal
 from ..operators import current as C
 from ..operators import gold as G
@@ -45,6 +45,7 @@ class Silver:
     customers: DataFrame
     invoices: DataFrame
     line_items: DataFrame
+    current: DataFrame | None = None  # the current headers the tables were built from
 
 
 def build_silver(header_log: DataFrame, item_log: DataFrame, match: str = "name") -> Silver:
@@ -57,12 +58,17 @@ def silver_from_current(cur: DataFrame, cur_items: DataFrame, match: str = "name
     vendors = S.silver_vendors(cur)
     customers = S.silver_customers(cur)
     return Silver(vendors, customers, S.silver_invoices(cur, vendors, customers, match),
-                  S.silver_line_items(cur_items))
+                  S.silver_line_items(cur_items), cur)
 
 
 def build_star(silver: Silver) -> Star:
-    # The calendar's bounds do not depend on the party joins (which may repeat rows).
-    spine = cal.date_spine(silver.invoices.select(F.col("invoice_date").alias("date")))
+    # The calendar's bounds do not depend on the party joins (which may repeat
+    # rows), so they are taken from the current headers when those are at hand.
+    if silver.current is not None:
+        dates = silver.current.select(valid_date(F.col("invoice_date")).alias("date"))
+    else:
+        dates = silver.invoices.select(F.col("invoice_date").alias("date"))
+    spine = cal.date_spine(dates)
     return Star(
         dim_date=cal.gold_dim_date(spine),
         dim_vendor=G.gold_dim_vendor(silver.vendors),
