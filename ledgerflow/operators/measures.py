@@ -309,3 +309,43 @@ def format_measures(inv: DataFrame) -> DataFrame:
         percent_text(F.col("avg_extraction_confidence"), 2).alias("avg_confidence_text"),
         F.date_format("first_date", "yyyy-MM-dd").alias("first_date_text"),
     )
+
+
+# ---- added reports ------------------------------------------------------------
+
+def vendor_spend_share_by_currency(inv: DataFrame) -> DataFrame:
+    """Each vendor's spend and its share of all spend in the same currency.
+
+    Amounts in different currencies are never added: the share's
+    denominator is the currency's own total. Vendor spend is one grouped
+    aggregation; currency totals are a second, much smaller one joined back.
+    """
+    cur = inv.withColumn("currency", F.coalesce("currency", F.lit("USD")))
+    per = (cur.groupBy("currency", "vendor_name")
+           .agg(total_spend(), F.count("total_amount").alias("_n"))
+           .where(F.col("_n") > 0).drop("_n"))
+    totals = per.groupBy("currency").agg(F.sum("total_spend").cast(MONEY_SUM).alias("currency_spend"))
+    share = F.when(F.col("currency_spend") != 0,
+                   F.col("total_spend").cast("double") / F.col("currency_spend").cast("double"))
+    return per.join(totals, "currency", "left").select(
+        "currency", "vendor_name", "total_spend", "currency_spend", share.alias("share"))
+
+
+def description_price_by_month(items: DataFrame, inv: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median unit price per description and invoice month, with the
+    change from the description's previous month with items.
+
+    Items take the month of their file's current invoice date. The median is
+    ``percentile_approx`` (rank error at most n / accuracy), merged map-side;
+    the window runs over one description's months, bounded by the calendar.
+    """
+    dated = items.select("file_name", "description", "unit_price").join(
+        inv.where(F.col("date").isNotNull()).select("file_name", "date"), "file_name", "inner")
+    g = dated.groupBy("description", F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.percentile_approx("unit_price", 0.5, accuracy).alias("median_unit_price"))
+    w = Window.partitionBy("description").orderBy("year", "month")
+    prev = F.lag("median_unit_price").over(w)
+    return g.select("description", "year", "month", "lines", "median_unit_price",
+                    F.when(prev.isNotNull() & (prev != 0),
+                           (F.col("median_unit_price") - prev) / prev).alias("change_from_previous"))

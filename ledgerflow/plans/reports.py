@@ -381,3 +381,26 @@ def summarize_measures(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.summarize import summarize
     from .star import load_star
     return summarize(load_star(spark, root), by=["vendor_name", "year"])
+
+
+# ---- added reports ------------------------------------------------------------
+
+def vendor_spend_share_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Each vendor's share of spend within its currency."""
+    return M.vendor_spend_share_by_currency(common.invoices(spark, root))
+
+
+VENDOR_SPEND_SHARE_BY_CURRENCY_SQL = _WITH_INV + """,
+p as (select coalesce(currency, 'USD') as currency, vendor_name,
+        cast(sum(total_amount) as decimal(28,2)) as total_spend
+      from inv group by 1, 2 having count(total_amount) > 0),
+t as (select currency, cast(sum(total_spend) as decimal(28,2)) as currency_spend from p group by 1)
+select p.currency, p.vendor_name, p.total_spend, t.currency_spend,
+  case when t.currency_spend <> 0 then cast(p.total_spend as double) / cast(t.currency_spend as double) end
+    as share
+from p join t on p.currency = t.currency"""
+
+
+def description_price_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Median unit price per description and month, with its change from the previous month."""
+    return M.description_price_by_month(common.latest_items(spark, root), common.invoices(spark, root))

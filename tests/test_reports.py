@@ -28,3 +28,25 @@ def test_dashboard_matches_visuals(spark, medium):
         return tuple((x is None, x or "") for x in t)
 
     assert sorted(got, key=key) == sorted(exp, key=key)
+
+
+def test_description_price_by_month_medians(spark, medium):
+    import math
+    from collections import defaultdict
+
+    from oracle import duck
+    from ledgerflow.plans.common import INVOICES_CTE, LATEST_ITEMS_CTE
+    rows = duck(medium).execute("with " + INVOICES_CTE + "," + LATEST_ITEMS_CTE + """
+        select i.description, year(c.date), month(c.date), i.unit_price
+        from items i join inv c on i.file_name = c.file_name where c.date is not null""").fetchall()
+    groups = defaultdict(list)
+    for d, y, m, p in rows:
+        groups[(d, y, m)].append(p)
+    got = {(r["description"], r["year"], r["month"]): r for r in R.description_price_by_month(spark, medium).collect()}
+    assert set(got) == set(groups)
+    for k, ps in groups.items():
+        ps.sort()
+        n = len(ps)
+        rank = math.ceil(0.5 * n)
+        lo, hi = ps[max(0, int(rank - 0.01 * n) - 1)], ps[min(n - 1, int(rank + 0.01 * n))]
+        assert got[k]["lines"] == n and lo <= got[k]["median_unit_price"] <= hi
