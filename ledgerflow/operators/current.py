@@ -36,13 +36,18 @@ def first_headers(headers: DataFrame) -> DataFrame:
 
 
 def latest_items(items: DataFrame) -> DataFrame:
-    """Items of each file's latest extracted_at among its item rows, one per line_number."""
-    w = Window.partitionBy("file_name")
-    latest = F.max(F.struct("extracted_at", "run_id")).over(w)
-    cur = (items.withColumn("_latest", latest)
-           .where((F.col("extracted_at") == F.col("_latest.extracted_at"))
-                  & (F.col("run_id") == F.col("_latest.run_id")))
-           .drop("_latest"))
+    """Items of each file's latest extracted_at among its item rows, one per line_number.
+
+    The latest (extracted_at, run_id) per file is a grouped maximum, reduced
+    map-side, so a file re-read in many runs does not land in one task; the
+    items are then matched to it (adaptive execution splits a skewed file's
+    partition of that join).
+    """
+    latest = items.groupBy("file_name").agg(F.max(F.struct("extracted_at", "run_id")).alias("_l"))
+    marks = latest.select("file_name", F.col("_l.extracted_at").alias("_at"), F.col("_l.run_id").alias("_run"))
+    cur = (items.join(marks, "file_name", "inner")
+           .where((F.col("extracted_at") == F.col("_at")) & (F.col("run_id") == F.col("_run")))
+           .drop("_at", "_run"))
     return _first(cur, ["file_name", "line_number"], [F.col("run_id")])
 
 
