@@ -166,12 +166,16 @@ def spread_documents(files: DataFrame) -> DataFrame:
     return files
 
 
-def with_lines(files: DataFrame) -> DataFrame:
-    """Landing rows of '.pdf' paths with ``file_name`` and ``lines``; content is dropped here."""
+def with_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Landing rows of '.pdf' paths with ``file_name`` and ``lines``; content is dropped here.
+
+    Blank lines (empty shown strings) only matter for the document text;
+    parsing gives the same result with or without them.
+    """
     pdfs = spread_documents(files.where(is_pdf_path(F.col("path"))))
     return (pdfs
             .select("path", "modified_at", file_name(F.col("path")).alias("file_name"),
-                    pdf.document_lines(F.col("content")).alias("lines")))
+                    pdf.document_lines(F.col("content"), keep_empty).alias("lines")))
 
 
 def parse_lines(df: DataFrame, items: bool = True) -> DataFrame:

@@ -188,3 +188,16 @@ def test_header_and_item_jobs_match_plain_parser(spark, medium):
             assert amounts[path][k] == h[k]
         n_items += len(its)
     assert len(items) == n_items
+
+
+def test_document_text_keeps_blank_lines(spark, medium):
+    import duckdb
+    from ledgerflow.sources.tables import table_path
+    cur = duckdb.sql(f"""select path, content from (select *, row_number() over
+        (partition by path order by modified_at desc) rn from '{table_path(medium, "invoice_files")}'
+        where suffix(path, '.pdf')) where rn = 1""").fetchall()
+    got = {r["path"]: r["text"] for r in D.extract_document_text(spark, medium).collect()}
+    assert len(got) == len(cur)
+    for path, content in cur:
+        assert got[path] == "\n".join(lines_of(bytes(content), keep_empty=True))
+    assert any("\n\n" in t for t in got.values())
