@@ -35,11 +35,9 @@ def month_spine(inv: DataFrame) -> DataFrame:
                     "month_start"))
 
 
-def gold_dim_date(spine: DataFrame) -> DataFrame:
-    """Calendar attributes: ISO week, full English month and day names, labels."""
-    d = F.col("date_key")
-    return spine.select(
-        d,
+def calendar_attributes(d) -> list:
+    """Calendar attribute columns of a date column (everything but the key)."""
+    return [
         F.year(d).alias("year"),
         F.quarter(d).alias("quarter"),
         F.month(d).alias("month_number"),
@@ -50,7 +48,13 @@ def gold_dim_date(spine: DataFrame) -> DataFrame:
         F.concat(F.lit("Q"), F.quarter(d).cast("string"), F.lit(" "), F.year(d).cast("string"))
         .alias("quarter_label"),
         F.concat(F.date_format(d, "MMM"), F.lit(" "), F.year(d).cast("string")).alias("month_label"),
-    )
+    ]
+
+
+def gold_dim_date(spine: DataFrame) -> DataFrame:
+    """Calendar attributes: ISO week, full English month and day names, labels."""
+    d = F.col("date_key")
+    return spine.select(d, *calendar_attributes(d))
 
 
 def calendar_month_order(dim_date: DataFrame) -> DataFrame:

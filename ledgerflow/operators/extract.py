@@ -160,8 +160,12 @@ def spread_documents(files: DataFrame) -> DataFrame:
     (the normal case for a large landing table) nothing changes and no
     shuffle is added.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        splits = files.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. a remote client) keep the input as is
+        return files
+    if splits < cores:
         return files.repartition(cores)
     return files
 

@@ -220,11 +220,18 @@ select data_quality_status, count(*) as invoices from fi group by 1"""
 # ---- star views -------------------------------------------------------------
 
 def star_invoices(star: Star) -> DataFrame:
-    """Invoice fact with vendor, customer and date attributes (left joins)."""
+    """Invoice fact with vendor and customer attributes (left joins) and date attributes.
+
+    The date dimension spans every day from the first to the last fact date
+    and its attributes are functions of the date, so they are computed on
+    the fact row instead of joined (a null date gets null attributes, as an
+    unmatched join would give).
+    """
+    d = F.col("date_key")
     return (star.fact_invoices
             .join(star.dim_vendor, "vendor_id", "left")
             .join(star.dim_customer, "customer_id", "left")
-            .join(star.dim_date, "date_key", "left"))
+            .select("*", *cal.calendar_attributes(d)))
 
 
 def star_line_items(star: Star, invoices: DataFrame | None = None) -> DataFrame:

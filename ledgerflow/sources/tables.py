@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..schemas import INPUT_SCHEMAS
+
 INPUT_TABLES = ("invoice_files", "invoice_truth", "extracted_headers", "extracted_items")
 
 
@@ -20,8 +22,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One of the input tables (or any ``<name>.parquet`` under ``root``)."""
-    return spark.read.parquet(table_path(root, name))
+    """One of the input tables (or any ``<name>.parquet`` under ``root``).
+
+    The four input tables are read with their declared schemas, so no job
+    is spent inferring them from file footers.
+    """
+    schema = INPUT_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
