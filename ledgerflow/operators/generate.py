@@ -62,15 +62,31 @@ def _pick(values: list, u: Column) -> Column:
 
 def generate_invoices(spark: SparkSession, n: int, seed: int = 42,
                       missing_rate: float = MISSING_TOTAL_RATE) -> DataFrame:
-    """``n`` invoices numbered INV-00001..; nested items, decimal money, totals and issues."""
-    ids = spark.range(1, n + 1).withColumnRenamed("id", "k")
+    """``n`` invoices numbered INV-00001..: parties, date, rate, currency, items,
+    totals, and the injected missing totals."""
+    k = F.col("k")
+
+    def party(pool, tag):
+        parties = F.array(*[F.struct(F.lit(a).alias("name"), F.lit(b).alias("address")) for a, b in pool])
+        return F.element_at(parties, (F.floor(draw(seed, k, tag) * len(pool)) + 1).cast("int"))
+
+    base = spark.range(1, n + 1).withColumnRenamed("id", "k").select(
+        "k",
+        F.format_string("INV-%05d", k).alias("invoice_number"),
+        F.date_format(F.date_add(F.lit("2025-01-01").cast("date"),
+                                 F.floor(draw(seed, k, "date") * 365).cast("int")), "yyyy-MM-dd")
+        .alias("invoice_date"),
+        party(VENDORS, "vendor").alias("vendor"), party(CUSTOMERS, "customer").alias("customer"),
+        _pick(TAX_RATES, draw(seed, k, "tax")).cast("int").alias("tax_rate_pct"),
+        _pick(CURRENCIES, draw(seed, k, "currency")).alias("currency"),
+    )
+    with_items = generate_line_items(base, seed)
+    return inject_missing_totals(invoice_totals(with_items), missing_rate, seed).drop("k")
+
+
+def generate_line_items(invoices: DataFrame, seed: int = 42) -> DataFrame:
+    """1-6 items per invoice: description, quantity 1-50, unit price 25.00-5000.00, line total."""
     k = F.col("k")
-    vendor = F.element_at(F.array(*[F.struct(F.lit(a).alias("name"), F.lit(b).alias("address"))
-                                    for a, b in VENDORS]),
-                          (F.floor(draw(seed, k, "vendor") * len(VENDORS)) + 1).cast("int"))
-    customer = F.element_at(F.array(*[F.struct(F.lit(a).alias("name"), F.lit(b).alias("address"))
-                                      for a, b in CUSTOMERS]),
-                            (F.floor(draw(seed, k, "customer") * len(CUSTOMERS)) + 1).cast("int"))
     n_items = (F.floor(draw(seed, k, "items") * 6) + 1).cast("int")
 
     def item(i):
@@ -83,28 +99,23 @@ def generate_invoices(spark: SparkSession, n: int, seed: int = 42,
             qty.alias("quantity"), price.alias("unit_price"),
             (price * qty).cast(MONEY).alias("line_total"))
 
-    base = ids.select(
-        "k",
-        F.format_string("INV-%05d", k).alias("invoice_number"),
-        F.date_format(F.date_add(F.lit("2025-01-01").cast("date"),
-                                 F.floor(draw(seed, k, "date") * 365).cast("int")), "yyyy-MM-dd")
-        .alias("invoice_date"),
-        vendor.alias("vendor"), customer.alias("customer"),
-        F.transform(F.sequence(F.lit(1), n_items), item).alias("line_items"),
-        _pick(TAX_RATES, draw(seed, k, "tax")).cast("int").alias("tax_rate_pct"),
-        _pick(CURRENCIES, draw(seed, k, "currency")).alias("currency"),
-        (draw(seed, k, "issue") < F.lit(missing_rate)).alias("has_issue"),
-    )
-    return invoice_totals(base).drop("k")
+    return invoices.withColumn("line_items", F.transform(F.sequence(F.lit(1), n_items), item))
+
+
+def inject_missing_totals(invoices: DataFrame, rate: float = MISSING_TOTAL_RATE, seed: int = 42) -> DataFrame:
+    """Marks about ``rate`` of the invoices ``has_issue`` and leaves their total out."""
+    issue = draw(seed, F.col("k"), "issue") < F.lit(rate)
+    return (invoices.withColumn("has_issue", issue)
+            .withColumn("total", F.when(~F.col("has_issue"), F.col("total"))))
 
 
 def invoice_totals(invoices: DataFrame) -> DataFrame:
-    """Subtotal (sum of item totals), tax (half up to cents) and total (null when has_issue)."""
+    """Subtotal (sum of item totals), tax (half up to cents) and total."""
     subtotal = F.aggregate("line_items", F.lit(0).cast(MONEY), lambda acc, it: (acc + it["line_total"]).cast(MONEY))
     with_sub = invoices.withColumn("subtotal", subtotal)
     tax = F.round(F.col("subtotal") * F.col("tax_rate_pct") / F.lit(100), 2).cast(MONEY)
     return (with_sub.withColumn("tax_amount", tax)
-            .withColumn("total", F.when(~F.col("has_issue"), (F.col("subtotal") + F.col("tax_amount")).cast(MONEY))))
+            .withColumn("total", (F.col("subtotal") + F.col("tax_amount")).cast(MONEY)))
 
 
 def invoice_metadata(invoices: DataFrame) -> DataFrame:

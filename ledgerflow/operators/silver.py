@@ -52,6 +52,17 @@ def lookup_party(df: DataFrame, parties: DataFrame, role: str, match: str = "nam
     return df.join(p, cond, "left").drop("_pn", "_pa")
 
 
+def default_currency(col: Column, default: str = "USD") -> Column:
+    """A missing currency line means the default currency; an empty value stays ''."""
+    return F.coalesce(col, F.lit(default))
+
+
+def invoice_flags(total: Column, status: Column) -> list[Column]:
+    """is_total_missing and is_extraction_failed; never null."""
+    return [total.isNull().alias("is_total_missing"),
+            status.eqNullSafe("FAILED").alias("is_extraction_failed")]
+
+
 def silver_invoices(cur_headers: DataFrame, vendors: DataFrame, customers: DataFrame,
                     match: str = "name") -> DataFrame:
     """Typed invoices with party keys and quality flags; no header is dropped."""
@@ -64,10 +75,9 @@ def silver_invoices(cur_headers: DataFrame, vendors: DataFrame, customers: DataF
         to_money(F.col("subtotal")).alias("subtotal"),
         to_money(F.col("tax_amount")).alias("tax_amount"),
         to_money(F.col("total")).alias("total_amount"),
-        F.coalesce(F.col("currency"), F.lit("USD")).alias("currency"),
+        default_currency(F.col("currency")).alias("currency"),
         "extraction_confidence", "extraction_status",
-        F.col("total").isNull().alias("is_total_missing"),
-        F.col("extraction_status").eqNullSafe("FAILED").alias("is_extraction_failed"),
+        *invoice_flags(F.col("total"), F.col("extraction_status")),
         F.col("extracted_at").alias("processed_at"),
     )
 

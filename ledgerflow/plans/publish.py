@@ -21,7 +21,8 @@ from ..operators import current as C
 from ..operators import extract as X
 from ..operators import measures as M
 from ..session import scratch_path
-from ..sources.tables import INPUT_TABLES, read_input, read_table, write_table
+from ..schemas import BRONZE_EXTRACTED_INVOICES
+from ..sources.tables import INPUT_TABLES, apply_schema, read_input, read_table, write_table
 from . import common
 from .documents import quarantine
 from .star import _FACT_CTE, _SILVER_INVOICES_CTE
@@ -56,7 +57,8 @@ def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.da
     parsed = X.stamp_extraction(X.parsed_current_documents(files, items=True), at)
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        headers = parsed.select("file_name", *X.HEADER_COLUMNS, "extracted_at")
+        headers = apply_schema(parsed.select("file_name", *X.HEADER_COLUMNS, "extracted_at"),
+                               BRONZE_EXTRACTED_INVOICES)
         items = X.explode_items(parsed, ["path", "file_name", "extracted_at"]).select(
             "path", "file_name", *X.ITEM_COLUMNS, "extracted_at")
         write_table(headers, out, BRONZE_HEADERS, fmt)

@@ -38,3 +38,7 @@ INPUT_SCHEMAS = {
     "extracted_headers": EXTRACTED_HEADERS,
     "extracted_items": EXTRACTED_ITEMS,
 }
+
+# The raw header table an extraction run writes (the log's columns without run_id).
+BRONZE_EXTRACTED_INVOICES = StructType(
+    [f for f in EXTRACTED_HEADERS.fields if f.name != "run_id"])
