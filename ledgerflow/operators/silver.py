@@ -40,7 +40,7 @@ def lookup_party(df: DataFrame, parties: DataFrame, role: str, match: str = "nam
     """Adds ``<role>_id`` by a left join on the party name.
 
     ``match="name"`` joins every party row with the same name, so a name
-    printed with two addresses yields two rows (the published behaviour);
+    printed with two addresses yields two rows (the default);
     ``match="name_address"`` also requires a null-safe equal address.
     A null name matches nothing and keeps one row with a null id.
     """
