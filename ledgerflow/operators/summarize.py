@@ -28,7 +28,12 @@ from .measures import attach_scalar
 INVOICE_MEASURES = ["total_spend", "invoice_count", "avg_invoice_amount", "invoices_with_issues",
                     "issue_rate", "avg_extraction_confidence", "failed_extractions", "total_tax"]
 ITEM_MEASURES = ["line_item_count", "total_line_item_spend"]
+TIME_MEASURES = ["spend_mom_change"]
 ALL_MEASURES = INVOICE_MEASURES + ITEM_MEASURES
+# Columns of the date dimension (filters on them do not restrict a time comparison's spend).
+DATE_COLUMNS = ["date_key", "year", "quarter", "month_number", "month_name", "week_of_year",
+                "day_of_month", "day_name", "quarter_label", "month_label"]
+MONTH_COLUMNS = ["year", "quarter", "month_number", "month_name", "quarter_label", "month_label"]
 
 # Measures whose own filter replaces the caller's on one column (rule 2).
 OWN_FILTER = {
@@ -89,6 +94,8 @@ def summarize(star, measures=None, by=(), filters=None) -> DataFrame:
 
     result = None
     inv_wanted = [m for m in measures if m in INVOICE_MEASURES]
+    if "spend_mom_change" in measures and not {"year", "month_number"} <= set(by_inv):
+        raise ValueError("spend_mom_change is shown by month: group by year and month_number")
     if inv_wanted:
         aggs = _invoice_aggs()
         plain = [m for m in aggs if not (m in OWN_FILTER and (OWN_FILTER[m][0] in by_inv
@@ -127,6 +134,42 @@ def summarize(star, measures=None, by=(), filters=None) -> DataFrame:
         else:
             result = join_on_keys(result, item_agg, by_inv, "full")
 
+    if "spend_mom_change" in measures:
+        mom = _mom_by(inv, by_inv, f_inv)
+        keys = [c for c in by_inv]
+        result = mom if result is None else join_on_keys(result, mom, keys, "full")
+
     out_measures = [m for m in measures if m in result.columns]
     any_value = reduce(lambda a, b: a | b, [F.col(m).isNotNull() for m in out_measures])
     return result.where(any_value).select(*by_inv, *by_item, *out_measures)
+
+
+def _mom_by(inv: DataFrame, by: list[str], filters: dict) -> DataFrame:
+    """Month-over-month change of spend for every group of ``by`` (which holds year and
+    month_number), with the model's time-comparison rules.
+
+    Spend ignores the caller's date filters and keeps the others. Each group
+    gets every month from its first month with invoices to the last month of
+    the calendar, so a month without spend after one with spend gives -1.0;
+    the window runs over one group's months, bounded by the calendar.
+    """
+    from pyspark.sql import Window
+
+    from .calendar import calendar_attributes
+    other = [c for c in by if c not in MONTH_COLUMNS]
+    scope = apply_filters(inv, {k: v for k, v in filters.items() if k not in DATE_COLUMNS})
+    dated = scope.where(F.col("date_key").isNotNull()).withColumn("ms", F.trunc("date_key", "month"))
+    monthly = dated.groupBy(*other, "ms").agg(money_sum(F.col("total_amount")).alias("_spend"))
+    spans = monthly.groupBy(*other).agg(F.min("ms").alias("_first"))
+    last = dated.agg(F.max("ms").alias("_last"))
+    grid = attach_scalar(spans, last).select(
+        *other, F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("ms"))
+    series = join_on_keys(grid, monthly, other + ["ms"], "left")
+    w = Window.partitionBy(*other).orderBy("ms") if other else Window.orderBy("ms")
+    prev = F.lag("_spend").over(w)
+    change = (F.coalesce(F.col("_spend"), F.lit(0)) - prev).cast("double") / prev.cast("double")
+    mom = series.select(*other, "ms", F.when(prev != 0, change).alias("spend_mom_change"))
+    mom = mom.select("*", *calendar_attributes(F.col("ms")))
+    month_filters = {k: v for k, v in filters.items() if k in MONTH_COLUMNS}
+    mom = apply_filters(mom, month_filters)
+    return mom.select(*by, "spend_mom_change")

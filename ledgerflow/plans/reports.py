@@ -376,11 +376,13 @@ def preview_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return common.header_log(spark, root).select(*PREVIEW_COLUMNS).limit(n)
 
 
-def summarize_measures(spark: SparkSession, root: str) -> DataFrame:
-    """The general report query with its default shape: every measure by vendor and year."""
-    from ..operators.summarize import summarize
+def summarize_measures(spark: SparkSession, root: str, measures=None, by=("vendor_name", "year", "month_number"),
+                       filters=None) -> DataFrame:
+    """The general report query; by default all eleven measures by vendor and calendar month."""
+    from ..operators.summarize import ALL_MEASURES, summarize
     from .star import load_star
-    return summarize(load_star(spark, root), by=["vendor_name", "year"])
+    measures = measures or ALL_MEASURES + ["spend_mom_change"]
+    return summarize(load_star(spark, root), measures=measures, by=list(by), filters=filters)
 
 
 # ---- added reports ------------------------------------------------------------

@@ -109,3 +109,18 @@ def test_summarize_rules(spark, log):
     # A vendor filter restricts invoices, then their items.
     v1 = summarize(star, ["invoice_count", "total_line_item_spend"], filters={"vendor_name": "V1"}).first()
     assert v1["invoice_count"] == 3 and v1["total_line_item_spend"] == Decimal("100.00")
+
+
+def test_summarize_month_over_month(spark, log):
+    items = spark.createDataFrame([], "file_name string, invoice_number string, description string, "
+                                      "quantity double, unit_price double, line_total double, "
+                                      "line_number bigint, extracted_at timestamp, run_id bigint")
+    star = build_star(build_silver(log, items))
+    got = {(r["year"], r["month_number"]): r["spend_mom_change"] for r in
+           summarize(star, ["spend_mom_change"], by=["year", "month_number"]).collect()}
+    assert got == {(2025, 2): 0.5, (2025, 3): -1.0}
+    v1 = {(r["vendor_name"], r["month_number"]): r["spend_mom_change"] for r in
+          summarize(star, ["total_spend", "spend_mom_change"], by=["vendor_name", "year", "month_number"])
+          .collect()}
+    # V1: 100 in January, nothing in February (C has no total) -> -1.0; V2: 150 in February.
+    assert v1[("V1", 2)] == -1.0 and v1[("V2", 3)] == -1.0 and v1[("V1", 1)] is None
