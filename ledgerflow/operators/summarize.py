@@ -78,13 +78,22 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -
     return j.drop(*[f"_r_{k}" for k in keys])
 
 
-def summarize(star, measures=None, by=(), filters=None) -> DataFrame:
-    """Measures grouped by model columns, under dimension and item filters."""
+def summarize(star, measures=None, by=(), filters=None, materialize: bool = True) -> DataFrame:
+    """Measures grouped by model columns, under dimension and item filters.
+
+    With ``materialize`` the invoice view (fact with its attributes, one row
+    per invoice) is checkpointed once in the shared checkpoint folder, since
+    every measure family reads it.
+    """
     from ..plans.star import star_invoices, star_line_items
+    from ..session import checkpoint_root
 
     measures = list(measures or ALL_MEASURES)
     filters = dict(filters or {})
     inv = star_invoices(star)
+    if materialize:
+        checkpoint_root(inv.sparkSession)
+        inv = inv.checkpoint()
     inv_cols = set(inv.columns)
     by_inv = [c for c in by if c in inv_cols]
     by_item = [c for c in by if c not in inv_cols]
@@ -161,7 +170,7 @@ def _mom_by(inv: DataFrame, by: list[str], filters: dict) -> DataFrame:
     dated = scope.where(F.col("date_key").isNotNull()).withColumn("ms", F.trunc("date_key", "month"))
     monthly = dated.groupBy(*other, "ms").agg(money_sum(F.col("total_amount")).alias("_spend"))
     spans = monthly.groupBy(*other).agg(F.min("ms").alias("_first"))
-    last = dated.agg(F.max("ms").alias("_last"))
+    last = monthly.agg(F.max("ms").alias("_last"))
     grid = attach_scalar(spans, last).select(
         *other, F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("ms"))
     series = join_on_keys(grid, monthly, other + ["ms"], "left")
