@@ -25,16 +25,6 @@ def date_spine(inv: DataFrame) -> DataFrame:
     return rng.select(F.explode(F.sequence("first_date", "last_date")).alias("date_key"))
 
 
-def month_spine(inv: DataFrame) -> DataFrame:
-    """One row per calendar month from the first to the last valid date, gaps included."""
-    rng = invoice_date_range(inv).where(F.col("first_date").isNotNull())
-    months = F.sequence(F.trunc("first_date", "month"), F.trunc("last_date", "month"),
-                        F.expr("interval 1 month"))
-    return (rng.select(F.explode(months).alias("month_start"))
-            .select(F.year("month_start").alias("year"), F.month("month_start").alias("month"),
-                    "month_start"))
-
-
 def calendar_attributes(d) -> list:
     """Calendar attribute columns of a date column (everything but the key)."""
     return [

@@ -30,11 +30,6 @@ def current_headers(headers: DataFrame) -> DataFrame:
     return _first(headers, ["file_name"], [F.col("extracted_at").desc(), F.col("run_id").desc()])
 
 
-def first_headers(headers: DataFrame) -> DataFrame:
-    """One row per file_name: its header with the least extracted_at (then run_id)."""
-    return _first(headers, ["file_name"], [F.col("extracted_at").asc(), F.col("run_id").asc()])
-
-
 def latest_items(items: DataFrame) -> DataFrame:
     """Items of each file's latest extracted_at among its item rows, one per line_number.
 

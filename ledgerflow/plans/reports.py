@@ -8,7 +8,6 @@ tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import calendar as cal
 from ..operators import measures as M
