@@ -15,6 +15,7 @@ _WITH_CUR = "with " + CURRENT_HEADERS_CTE + "\n"
 
 
 def extraction_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Files per extraction status in the current extraction state."""
     return K.extraction_status_counts(common.current_headers(spark, root))
 
 
@@ -23,6 +24,7 @@ select extraction_status, count(*) as files from cur group by 1"""
 
 
 def generated_issue_count(spark: SparkSession, root: str) -> DataFrame:
+    """Generated invoices, those marked with an issue, and those whose total was left out."""
     return K.generated_issue_count(read_input(spark, root, "invoice_truth"))
 
 
@@ -33,6 +35,7 @@ from invoice_truth"""
 
 
 def duplicate_invoice_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice numbers carried by more than one current file, which would double count spend."""
     return K.duplicate_invoice_numbers(common.current_headers(spark, root))
 
 
@@ -43,6 +46,7 @@ group by 1 having count(distinct file_name) >= 2"""
 
 
 def vendor_address_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor names seen with more than one address, where a name-only join duplicates invoices."""
     return K.vendor_address_conflicts(common.current_headers(spark, root))
 
 
@@ -56,6 +60,7 @@ having count(distinct vendor_address) + max(case when vendor_address is null the
 
 
 def repeated_extraction_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Header rows that a retried run appended more than once."""
     return K.repeated_extraction_rows(common.header_log(spark, root))
 
 
@@ -64,6 +69,7 @@ select file_name, run_id, count(*) as copies from extracted_headers group by 1,
 
 
 def header_item_subtotal_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each current invoice's subtotal against the sum of its extracted item lines."""
     cur = common.current_headers(spark, root)
     return K.header_item_subtotal_check(cur, C.items_of_run(common.item_log(spark, root), cur))
 
@@ -77,6 +83,7 @@ from cur c left join pf on c.file_name = pf.file_name where c.subtotal is not nu
 
 
 def tax_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each current invoice's tax and total against its subtotal and tax rate."""
     return K.tax_consistency_check(common.current_headers(spark, root))
 
 
@@ -90,6 +97,7 @@ from e"""
 
 
 def orphan_line_items(spark: SparkSession, root: str) -> DataFrame:
+    """Current item lines without an invoice number or whose number is on no current header."""
     cur = common.current_headers(spark, root)
     return K.orphan_line_items(cur, C.items_of_run(common.item_log(spark, root), cur))
 
@@ -103,6 +111,7 @@ where invoice_number is null or invoice_number = ''
 
 
 def late_arriving_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Files first extracted more than 45 days after their invoice date (already reported months)."""
     return K.late_arriving_documents(common.header_log(spark, root))
 
 
@@ -121,6 +130,7 @@ from d where invoice_date is not null
 
 
 def extraction_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction run: header rows, files, outcomes and item rows."""
     return K.extraction_run_summary(common.header_log(spark, root), common.item_log(spark, root))
 
 
@@ -137,6 +147,7 @@ select r.*, coalesce(i.item_rows, 0) as item_rows from r left join i on r.run_id
 
 
 def status_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose outcome or total changed when a later run read them again."""
     return K.status_changes_between_runs(common.header_log(spark, root))
 
 
@@ -155,6 +166,7 @@ where n.runs >= 2 and (f.st is distinct from l.st or f.total is distinct from l.
 
 
 def vendor_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor names that differ only in case or spacing, grouped."""
     return K.vendor_name_variants(common.current_headers(spark, root))
 
 

@@ -20,14 +20,17 @@ ITEM_LOG_COLUMNS = [
 
 
 def header_log(spark: SparkSession, root: str) -> DataFrame:
+    """The extraction log of header rows."""
     return read_input(spark, root, "extracted_headers")
 
 
 def item_log(spark: SparkSession, root: str) -> DataFrame:
+    """The extraction log of item rows."""
     return read_input(spark, root, "extracted_items")
 
 
 def current_headers(spark: SparkSession, root: str) -> DataFrame:
+    """One header per file: its latest extraction."""
     return C.current_headers(header_log(spark, root))
 
 

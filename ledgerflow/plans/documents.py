@@ -20,6 +20,7 @@ from . import common
 
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file version written to the landing folder."""
     return read_input(spark, root, "invoice_files")
 
 
@@ -45,11 +46,13 @@ def extract_document_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_header_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The seven labelled text fields of each current invoice document."""
     parsed = X.parsed_current_documents(landed_files(spark, root), items=False)
     return parsed.select("path", "file_name", *X.HEADER_TEXT_COLUMNS)
 
 
 def parse_invoice_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Subtotal, tax rate, tax amount, total and extraction status of each current document."""
     parsed = X.parsed_current_documents(landed_files(spark, root), items=False)
     return parsed.select("path", *X.HEADER_AMOUNT_COLUMNS, *X.STATUS_COLUMNS)
 
@@ -74,6 +77,7 @@ def extract_headers_and_items(files: DataFrame, at=None) -> tuple[DataFrame, Dat
 
 
 def extracted_headers_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """One extracted header per current landed PDF, as an extraction run produces it."""
     return extract_headers_and_items(landed_files(spark, root))[0]
 
 

@@ -32,6 +32,7 @@ from inv group by vendor_name having count(total_amount) > 0"""
 
 
 def invoices_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard chart: invoices per customer name."""
     return M.invoices_by_customer(common.invoices(spark, root))
 
 
@@ -40,6 +41,7 @@ select customer_name, count(*) as invoice_count from inv group by customer_name"
 
 
 def kpi_total_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: total spend, tax included."""
     return M.kpi_total_spend(common.invoices(spark, root))
 
 
@@ -48,6 +50,7 @@ select cast(sum(total_amount) as decimal(28,2)) as total_spend from inv"""
 
 
 def kpi_invoice_count(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: number of invoices, partial and failed ones included."""
     return M.kpi_invoice_count(common.invoices(spark, root))
 
 
@@ -56,6 +59,7 @@ select cast(nullif(count(*), 0) as bigint) as invoice_count from inv"""
 
 
 def kpi_avg_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: mean of the invoice totals that are present."""
     return M.kpi_avg_invoice(common.invoices(spark, root))
 
 
@@ -64,6 +68,7 @@ select cast(round(avg(total_amount), 4) as decimal(22,4)) as avg_invoice_amount
 
 
 def kpi_issue_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard card: share of invoices with a missing total or a failed extraction."""
     return M.kpi_issue_rate(common.invoices(spark, root))
 
 
@@ -95,6 +100,7 @@ def refresh_invoice_dashboard(spark: SparkSession, root: str) -> DataFrame:
 # ---- measures by model columns ------------------------------------------
 
 def invoice_measures_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice measure per calendar month of the invoice date."""
     return M.invoice_measures_by_month(common.invoices(spark, root))
 
 
@@ -112,6 +118,7 @@ from inv group by 1, 2"""
 
 
 def issues_by_quality_status(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices per quality status, beside the issues measure that ignores that grouping."""
     return M.issues_by_quality_status(common.invoices(spark, root))
 
 
@@ -123,6 +130,7 @@ from inv group by 1"""
 
 
 def failed_by_extraction_status(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices per extraction status, beside the failures measure that ignores that grouping."""
     return M.failed_by_extraction_status(common.invoices(spark, root))
 
 
@@ -134,6 +142,7 @@ from inv group by 1"""
 
 
 def line_measures_by_description(spark: SparkSession, root: str) -> DataFrame:
+    """Item count and spend per description, beside invoice spend (items never filter invoices)."""
     return M.line_measures_by_description(common.latest_items(spark, root),
                                           common.invoices(spark, root))
 
@@ -146,6 +155,7 @@ from items group by description"""
 
 
 def invoice_column_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice fact's default column totals."""
     return M.invoice_column_summaries(common.invoices(spark, root))
 
 
@@ -158,6 +168,7 @@ from inv"""
 
 
 def line_column_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """The line-item fact's default column totals."""
     return M.line_column_summaries(common.latest_items(spark, root))
 
 
@@ -169,6 +180,7 @@ from items"""
 
 
 def spend_by_vendor_month(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices and spend per vendor and calendar month."""
     return M.spend_by_vendor_month(common.invoices(spark, root))
 
 
@@ -179,6 +191,7 @@ from inv group by 1, 2, 3"""
 
 
 def spend_by_currency_month(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices, spend and tax per currency and month (currencies are never mixed)."""
     return M.spend_by_currency_month(common.invoices(spark, root))
 
 
@@ -191,6 +204,7 @@ from inv group by 1, 2, 3"""
 
 
 def total_tax_by_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices, subtotal and tax per tax rate."""
     return M.total_tax_by_rate(common.invoices(spark, root))
 
 
@@ -202,6 +216,7 @@ from inv group by 1"""
 
 
 def top_vendors_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vendor names with the highest spend."""
     return M.top_vendors_by_spend(common.invoices(spark, root))
 
 
@@ -214,6 +229,7 @@ from s order by total_spend desc, vendor_name limit 10"""
 
 
 def top_descriptions_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The ten item descriptions with the highest line-item spend."""
     return M.top_descriptions_by_spend(common.latest_items(spark, root))
 
 
@@ -226,6 +242,7 @@ from s order by line_item_spend desc nulls last, description limit 10"""
 
 
 def spend_by_vendor_and_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices and spend for every vendor and customer pair that trade."""
     return M.spend_by_vendor_and_customer(common.invoices(spark, root))
 
 
@@ -236,6 +253,7 @@ from inv group by 1, 2"""
 
 
 def running_spend_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Daily and cumulative spend per vendor."""
     return M.running_spend_by_vendor(common.invoices(spark, root))
 
 
@@ -252,6 +270,7 @@ from d"""
 # ---- calendar and time comparisons ---------------------------------------
 
 def invoice_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """First and last valid invoice date."""
     return cal.invoice_date_range(common.invoices(spark, root))
 
 
@@ -260,6 +279,7 @@ select min(date) as first_date, max(date) as last_date from inv"""
 
 
 def gold_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension: every day from the first to the last valid invoice date."""
     return cal.gold_dim_date(cal.date_spine(common.invoices(spark, root)))
 
 
@@ -277,6 +297,7 @@ from d"""
 
 
 def calendar_month_order(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar's months in chronological order with their labels."""
     return cal.calendar_month_order(gold_dim_date(spark, root)).select(
         "year", "month_number", "month_name", "month_label", "sort_order")
 
@@ -293,6 +314,7 @@ from m"""
 
 
 def spend_mom_change(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month change in spend for every month of the calendar."""
     return cal.spend_mom_change(common.invoices(spark, root))
 
 
@@ -312,6 +334,7 @@ from j"""
 
 
 def spend_month_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Spend from the first of the month up to each calendar day."""
     return cal.spend_month_to_date(common.invoices(spark, root))
 
 
@@ -326,6 +349,7 @@ from d left join s on d.date_key = s.date_key"""
 
 
 def spend_previous_month(spark: SparkSession, root: str) -> DataFrame:
+    """For each calendar day, spend on the same day a month earlier."""
     return cal.spend_previous_month(common.invoices(spark, root))
 
 
@@ -342,6 +366,7 @@ from d left join s on s.date_key = cast(d.date_key - interval 1 month as date)""
 # ---- display and quick looks ---------------------------------------------------
 
 def format_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Headline measures as display strings ($1,234.50, 5.3%, 93.12%, yyyy-MM-dd)."""
     return M.format_measures(common.invoices(spark, root))
 
 

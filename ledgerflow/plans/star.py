@@ -64,6 +64,7 @@ def silver_from_current(cur: DataFrame, cur_items: DataFrame, match: str = "name
 def build_star(silver: Silver) -> Star:
     # The calendar's bounds do not depend on the party joins (which may repeat
     # rows), so they are taken from the current headers when those are at hand.
+    """The gold star (dimensions and facts) from silver tables."""
     if silver.current is not None:
         dates = silver.current.select(valid_date(F.col("invoice_date")).alias("date"))
     else:
@@ -93,6 +94,7 @@ def load_silver(spark: SparkSession, root: str, match: str = "name") -> Silver:
 
 
 def load_star(spark: SparkSession, root: str, match: str = "name") -> Star:
+    """The gold star built from a table root."""
     return build_star(load_silver(spark, root, match))
 
 
@@ -152,6 +154,7 @@ AUDIT_CTE = _FACT_CTE + "," + _SILVER_ITEMS_CTE + "," + _DIM_DATE_CTE
 
 
 def silver_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """The vendor dimension: distinct exact name and address pairs with stable keys."""
     return S.silver_vendors(common.current_headers(spark, root))
 
 
@@ -159,6 +162,7 @@ SILVER_VENDORS_SQL = "with " + _PARTIES_CTE + "\nselect * from sv"
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The customer dimension: distinct exact name and address pairs with stable keys."""
     return S.silver_customers(common.current_headers(spark, root))
 
 
@@ -166,6 +170,7 @@ SILVER_CUSTOMERS_SQL = "with " + _PARTIES_CTE + "\nselect * from sc"
 
 
 def silver_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Typed current invoices with party keys and quality flags."""
     return load_silver(spark, root).invoices
 
 
@@ -173,6 +178,7 @@ SILVER_INVOICES_SQL = "with " + _SILVER_INVOICES_CTE + "\nselect * from si"
 
 
 def silver_line_items(spark: SparkSession, root: str) -> DataFrame:
+    """Typed current item lines with the calculation-mismatch flag."""
     return S.silver_line_items(C.latest_items(common.item_log(spark, root)))
 
 
@@ -180,6 +186,7 @@ SILVER_LINE_ITEMS_SQL = "with " + _SILVER_ITEMS_CTE + "\nselect * from sli"
 
 
 def calculation_mismatch_items(spark: SparkSession, root: str) -> DataFrame:
+    """Current item lines whose total differs from quantity times price by more than a cent."""
     return S.calculation_mismatch_items(C.latest_items(common.item_log(spark, root)))
 
 
@@ -194,6 +201,7 @@ where quantity is not null and unit_price is not null and line_total is not null
 # ---- gold --------------------------------------------------------------------
 
 def gold_fact_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice fact, keyed by date, vendor and customer, with quality status."""
     return G.gold_fact_invoices(silver_invoices(spark, root))
 
 
@@ -201,6 +209,7 @@ GOLD_FACT_INVOICES_SQL = "with " + _FACT_CTE + "\nselect * from fi"
 
 
 def gold_fact_line_items(spark: SparkSession, root: str) -> DataFrame:
+    """The line-item fact."""
     return G.gold_fact_line_items(silver_line_items(spark, root))
 
 
@@ -210,6 +219,7 @@ select file_name, invoice_number, line_number, description, quantity, unit_price
 
 
 def quality_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice fact rows per data quality status."""
     return M.quality_status_counts(gold_fact_invoices(spark, root))
 
 
@@ -257,6 +267,7 @@ LINE_VIEW_COLUMNS = ["file_name", "line_number", "invoice_number", "description"
 
 
 def invoice_star_view(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice fact with its vendor, customer and date attributes."""
     return star_invoices(load_star(spark, root)).select(*INVOICE_VIEW_COLUMNS)
 
 
@@ -274,6 +285,7 @@ INVOICE_STAR_VIEW_SQL = "with " + _INVOICE_VIEW_CTE + "\nselect * from iv"
 
 
 def line_item_star_view(spark: SparkSession, root: str) -> DataFrame:
+    """Each item line with its invoice and, through it, vendor, customer and date."""
     star = load_star(spark, root)
     inv = star_invoices(star).select(*INVOICE_VIEW_COLUMNS)
     return star_line_items(star, inv).select(*LINE_VIEW_COLUMNS)
