@@ -22,7 +22,7 @@ from ..operators import extract as X
 from ..operators import measures as M
 from ..session import scratch_path
 from ..schemas import BRONZE_EXTRACTED_INVOICES
-from ..sources.tables import INPUT_TABLES, apply_schema, read_input, read_table, write_table
+from ..sources.tables import INPUT_TABLES, apply_schema, read_input, read_table, write_table, write_tables
 from . import common
 from .documents import quarantine
 from .star import _FACT_CTE, _SILVER_INVOICES_CTE
@@ -61,8 +61,7 @@ def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.da
                                BRONZE_EXTRACTED_INVOICES)
         items = X.explode_items(parsed, ["path", "file_name", "extracted_at"]).select(
             "path", "file_name", *X.ITEM_COLUMNS, "extracted_at")
-        write_table(headers, out, BRONZE_HEADERS, fmt)
-        write_table(items, out, BRONZE_ITEMS, fmt)
+        write_tables({BRONZE_HEADERS: headers, BRONZE_ITEMS: items}, out, fmt)
     finally:
         parsed.unpersist()
     return read_table(spark, out, BRONZE_HEADERS, fmt), read_table(spark, out, BRONZE_ITEMS, fmt)
@@ -88,8 +87,8 @@ def extract_invoice_documents(spark: SparkSession, root: str, out: str | None =
 def write_current_state(spark: SparkSession, header_log: DataFrame, item_log: DataFrame, out: str,
                         fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Writes the current header per file and its items once; every silver table starts from them."""
-    write_table(C.current_headers(header_log), out, "current_headers", fmt)
-    write_table(C.latest_items(item_log), out, "current_items", fmt)
+    write_tables({"current_headers": C.current_headers(header_log),
+                  "current_items": C.latest_items(item_log)}, out, fmt)
     return read_table(spark, out, "current_headers", fmt), read_table(spark, out, "current_items", fmt)
 
 
@@ -101,8 +100,7 @@ def write_silver(spark: SparkSession, header_log: DataFrame, item_log: DataFrame
     silver = silver_from_current(cur, cur_items, match)
     frames = {"silver_vendors": silver.vendors, "silver_customers": silver.customers,
               "silver_invoices": silver.invoices, "silver_line_items": silver.line_items}
-    for name, df in frames.items():
-        write_table(df, out, name, fmt)
+    write_tables(frames, out, fmt)
     return {name: read_table(spark, out, name, fmt) for name in frames}
 
 
@@ -136,8 +134,7 @@ def write_gold(spark: SparkSession, silver: dict[str, DataFrame], out: str,
     frames = {"gold_dim_date": star.dim_date, "gold_dim_vendor": star.dim_vendor,
               "gold_dim_customer": star.dim_customer, "gold_fact_invoices": star.fact_invoices,
               "gold_fact_line_items": star.fact_line_items}
-    for name, df in frames.items():
-        write_table(df, out, name, fmt)
+    write_tables(frames, out, fmt)
     stored = {name: read_table(spark, out, name, fmt) for name in frames}
     _check_keys(stored)
     return stored

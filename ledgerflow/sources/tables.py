@@ -48,6 +48,20 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     return path
 
 
+def write_tables(frames: dict[str, DataFrame], root: str, fmt: str = "parquet",
+                 parallel: int = 4) -> dict[str, str]:
+    """Replaces several independent tables, submitting up to ``parallel`` write jobs at once.
+
+    Spark runs jobs from different driver threads side by side, so small
+    tables do not leave the cluster idle while one large table is written.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write_table, df, root, name, fmt) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Declared column names, order and types; extra columns are dropped."""
     return df.to(schema)
