@@ -29,8 +29,9 @@ def duck(root: str):
 def pairs():
     """(name, job, sql) for every job in ledgerflow.plans with a matching NAME_SQL constant."""
     out = []
-    for info in pkgutil.iter_modules(ledgerflow.plans.__path__):
-        mod = importlib.import_module(f"ledgerflow.plans.{info.name}")
+    modules = [f"ledgerflow.plans.{info.name}" for info in pkgutil.iter_modules(ledgerflow.plans.__path__)]
+    for name in modules + ["ledgerflow.streaming.jobs"]:
+        mod = importlib.import_module(name)
         for attr in dir(mod):
             if attr.endswith("_SQL"):
                 fn = getattr(mod, attr[:-4].lower(), None)

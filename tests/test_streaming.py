@@ -80,7 +80,9 @@ def _duck(root):
     return con
 
 
-def test_arrivals_by_day(spark, medium):
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_arrivals_by_day(spark, request, which):
+    medium = request.getfixturevalue(which)
     got = S.stream_document_arrivals_by_day(spark, medium).collect()
     expected = _duck(medium).execute("""
         select (date '1970-01-01' + cast(floor(epoch(modified_at) / 86400) as integer)) as day,
@@ -89,7 +91,9 @@ def test_arrivals_by_day(spark, medium):
     compare(got, expected, ["day", "files", "pdf_files", "bytes"])
 
 
-def test_status_counts_by_run(spark, medium):
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_status_counts_by_run(spark, request, which):
+    medium = request.getfixturevalue(which)
     got = S.stream_status_counts_by_run(spark, medium).collect()
     expected = _duck(medium).execute("""
         select run_id, extraction_status, count(distinct file_name) as files
@@ -97,7 +101,9 @@ def test_status_counts_by_run(spark, medium):
     compare(got, expected, ["run_id", "extraction_status", "files"])
 
 
-def test_dedupe_resent_files(spark, medium):
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_dedupe_resent_files(spark, request, which):
+    medium = request.getfixturevalue(which)
     got = S.stream_dedupe_resent_files(spark, medium).collect()
     expected = _duck(medium).execute("""
         with v as (select distinct path, modified_at, content from invoice_files
