@@ -46,7 +46,7 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.datetime | None = None,
-                      fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+                      fmt: str = "parquet", counts: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Parses the current '.pdf' files once and writes the header and item tables.
 
     The parsed rows are persisted (memory and disk) for the two writes; a
@@ -61,7 +61,9 @@ def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.da
                                BRONZE_EXTRACTED_INVOICES)
         items = X.explode_items(parsed, ["path", "file_name", "extracted_at"]).select(
             "path", "file_name", *X.ITEM_COLUMNS, "extracted_at")
-        write_tables({BRONZE_HEADERS: headers, BRONZE_ITEMS: items}, out, fmt)
+        written = write_tables({BRONZE_HEADERS: headers, BRONZE_ITEMS: items}, out, fmt)
+        if counts is not None:
+            counts.update(written)
     finally:
         parsed.unpersist()
     return read_table(spark, out, BRONZE_HEADERS, fmt), read_table(spark, out, BRONZE_ITEMS, fmt)
@@ -85,22 +87,26 @@ def extract_invoice_documents(spark: SparkSession, root: str, out: str | None =
 
 
 def write_current_state(spark: SparkSession, header_log: DataFrame, item_log: DataFrame, out: str,
-                        fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+                        fmt: str = "parquet", counts: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Writes the current header per file and its items once; every silver table starts from them."""
-    write_tables({"current_headers": C.current_headers(header_log),
-                  "current_items": C.latest_items(item_log)}, out, fmt)
+    written = write_tables({"current_headers": C.current_headers(header_log),
+                            "current_items": C.latest_items(item_log)}, out, fmt)
+    if counts is not None:
+        counts.update(written)
     return read_table(spark, out, "current_headers", fmt), read_table(spark, out, "current_items", fmt)
 
 
 def write_silver(spark: SparkSession, header_log: DataFrame, item_log: DataFrame, out: str,
-                 match: str = "name", fmt: str = "parquet") -> dict[str, DataFrame]:
+                 match: str = "name", fmt: str = "parquet", counts: dict | None = None) -> dict[str, DataFrame]:
     """Silver tables from the extraction log, via the stored current state, so the
     log is shuffled once rather than once per silver table."""
-    cur, cur_items = write_current_state(spark, header_log, item_log, out, fmt)
+    cur, cur_items = write_current_state(spark, header_log, item_log, out, fmt, counts)
     silver = silver_from_current(cur, cur_items, match)
     frames = {"silver_vendors": silver.vendors, "silver_customers": silver.customers,
               "silver_invoices": silver.invoices, "silver_line_items": silver.line_items}
-    write_tables(frames, out, fmt)
+    written = write_tables(frames, out, fmt)
+    if counts is not None:
+        counts.update(written)
     return {name: read_table(spark, out, name, fmt) for name in frames}
 
 
@@ -113,7 +119,7 @@ def publish_silver_tables(spark: SparkSession, root: str, out: str | None = None
 
 def write_gold(spark: SparkSession, silver: dict[str, DataFrame], out: str,
                duplicates: DataFrame | None = None, on_duplicates: str = "stop",
-               fmt: str = "parquet") -> dict[str, DataFrame]:
+               fmt: str = "parquet", counts: dict | None = None) -> dict[str, DataFrame]:
     """Writes the gold star from stored silver tables.
 
     ``duplicates`` lists invoice numbers carried by several current files
@@ -134,7 +140,9 @@ def write_gold(spark: SparkSession, silver: dict[str, DataFrame], out: str,
     frames = {"gold_dim_date": star.dim_date, "gold_dim_vendor": star.dim_vendor,
               "gold_dim_customer": star.dim_customer, "gold_fact_invoices": star.fact_invoices,
               "gold_fact_line_items": star.fact_line_items}
-    write_tables(frames, out, fmt)
+    written = write_tables(frames, out, fmt)
+    if counts is not None:
+        counts.update(written)
     stored = {name: read_table(spark, out, name, fmt) for name in frames}
     _check_keys(stored)
     return stored
@@ -172,27 +180,19 @@ def documents_to_gold_star(spark: SparkSession, root: str, out: str | None = Non
                            on_duplicates: str = "report") -> DataFrame:
     """Whole chain: landed PDFs, raw extraction tables, silver, gold.
 
-    Returns the row count of every table written, from the stored tables.
+    Returns the row count of every table written, observed while writing.
     """
     out = _out(spark, out, "chain")
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    headers, items = extract_to_tables(spark, read_input(spark, root, "invoice_files"), out, at)
+    counts: dict[str, int] = {}
+    headers, items = extract_to_tables(spark, read_input(spark, root, "invoice_files"), out, at,
+                                       counts=counts)
     # One extraction run: give it a run id so the log-based silver step applies.
     header_log = headers.withColumn("run_id", F.lit(1).cast("bigint"))
     item_log = items.withColumn("run_id", F.lit(1).cast("bigint"))
-    silver = write_silver(spark, header_log, item_log, out)
-    gold = write_gold(spark, silver, out, K.duplicate_invoice_numbers(headers), on_duplicates)
-    tables = {BRONZE_HEADERS: headers, BRONZE_ITEMS: items, **silver, **gold}
-    return _row_counts(tables)
-
-
-def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    silver = write_silver(spark, header_log, item_log, out, counts=counts)
+    write_gold(spark, silver, out, K.duplicate_invoice_numbers(headers), on_duplicates, counts=counts)
+    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
 def audit_table_row_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -48,9 +48,20 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     return path
 
 
+def write_counted(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
+    """Replaces a table and returns its row count, observed while writing (no second pass)."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation(f"rows_{name}")
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, fmt)
+    return int(obs.get["rows"])
+
+
 def write_tables(frames: dict[str, DataFrame], root: str, fmt: str = "parquet",
-                 parallel: int = 4) -> dict[str, str]:
-    """Replaces several independent tables, submitting up to ``parallel`` write jobs at once.
+                 parallel: int = 4) -> dict[str, int]:
+    """Replaces several independent tables, submitting up to ``parallel`` write jobs at
+    once, and returns their row counts observed during the writes.
 
     Spark runs jobs from different driver threads side by side, so small
     tables do not leave the cluster idle while one large table is written.
@@ -58,7 +69,7 @@ def write_tables(frames: dict[str, DataFrame], root: str, fmt: str = "parquet",
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(write_table, df, root, name, fmt) for name, df in frames.items()}
+        futures = {name: pool.submit(write_counted, df, root, name, fmt) for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

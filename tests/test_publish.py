@@ -68,3 +68,10 @@ def test_incremental_extract_appends_once(spark, medium, scratch):
     assert publish.read_mark(spark, scratch) == mark
     stored = read_table(spark, scratch, publish.BRONZE_HEADERS)
     assert stored.count() == expected
+
+
+def test_chain_counts_match_written_tables(spark, small, scratch):
+    counts = {r["table_name"]: r["row_count"] for r in publish.documents_to_gold_star(spark, small, out=scratch).collect()}
+    assert set(publish.SILVER_TABLES + publish.GOLD_TABLES) <= set(counts)
+    for name, n in counts.items():
+        assert read_table(spark, scratch, name).count() == n, name
