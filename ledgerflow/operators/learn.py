@@ -1,15 +1,18 @@
 """A learned job: predict from an invoice's generated fields whether its total is left out.
 
-Logistic regression (Spark ML) on numeric and one-hot features. Rows are
-split into training and held-out sets by a hash of the invoice number, so
-the split is the same on every run and partitioning.
+Logistic regression (Spark ML, trained with distributed aggregation) on
+numeric features and hashed categorical features: the party pools grow with
+the data, so vendor and currency are hashed into a fixed number of features
+instead of building a vocabulary on the driver. Rows are split into training
+and held-out sets by a hash of the invoice number, so the split is the same
+on every run and partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +41,8 @@ def predict_missing_total(truth: DataFrame) -> DataFrame:
     and whether the row was held out from training."""
     feats = invoice_features(truth).fillna({"currency": "", "vendor_name": ""})
     stages = [
-        StringIndexer(inputCols=["currency", "vendor_name"], outputCols=["currency_ix", "vendor_ix"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["currency_ix", "vendor_ix"], outputCols=["currency_oh", "vendor_oh"],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC + ["currency_oh", "vendor_oh"], outputCol="features",
-                        handleInvalid="keep"),
+        FeatureHasher(inputCols=["currency", "vendor_name"], outputCol="parties", numFeatures=1 << 12),
+        VectorAssembler(inputCols=NUMERIC + ["parties"], outputCol="features", handleInvalid="keep"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(feats.where(F.col("split") == "train"))
