@@ -16,7 +16,7 @@ before the shuffle, so a hot vendor or description costs one partial row
 per map task, not a skewed reduce task. Whole-table values shown beside
 grouped rows (a measure whose own filter replaces the grouping, or invoice
 spend beside item groups) come from a global aggregate of exactly one row,
-attached by a broadcast join on a constant key.
+attached as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -64,12 +64,12 @@ def issue_rate(issues: Column, count: Column) -> Column:
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Adds the columns of a one-row global aggregate to every row of ``df``.
 
-    ``one_row`` must be an aggregate without grouping keys (exactly one row),
-    which is what makes the broadcast safe at any data size.
+    ``one_row`` must be an aggregate without grouping keys (exactly one row).
+    Each column becomes a scalar subquery: Spark computes the aggregate once
+    (merging subqueries over the same input) and uses the value as a
+    constant, so there is no join at all.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left")
-            .drop("_one"))
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 # ---- dashboard visuals -------------------------------------------------
