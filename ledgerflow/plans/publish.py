@@ -195,6 +195,15 @@ def documents_to_gold_star(spark: SparkSession, root: str, out: str | None = Non
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def audit_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each input table and of each silver and gold table built from them."""
     inputs = {name: read_input(spark, root, name) for name in INPUT_TABLES}
