@@ -180,7 +180,7 @@ def documents_to_gold_star(spark: SparkSession, root: str, out: str | None = Non
                            on_duplicates: str = "report") -> DataFrame:
     """Whole chain: landed PDFs, raw extraction tables, silver, gold.
 
-    Returns the row count of every table written, observed while writing.
+    Returns the row count of every table written.
     """
     out = _out(spark, out, "chain")
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

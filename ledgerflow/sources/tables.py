@@ -49,19 +49,20 @@ def write_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
 
 
 def write_counted(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> int:
-    """Replaces a table and returns its row count, observed while writing (no second pass)."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
+    """Replaces a table and returns its row count, read from the stored table.
 
-    obs = Observation(f"rows_{name}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name, fmt)
-    return int(obs.get["rows"])
+    Counting stored Parquet reads only file metadata. (Observed metrics would
+    avoid even that, but an observed session cannot serialize Spark ML models'
+    training summaries, so they are not used here.)
+    """
+    write_table(df, root, name, fmt)
+    return df.sparkSession.read.format(fmt).load(os.path.join(root, name)).count()
 
 
 def write_tables(frames: dict[str, DataFrame], root: str, fmt: str = "parquet",
                  parallel: int = 4) -> dict[str, int]:
     """Replaces several independent tables, submitting up to ``parallel`` write jobs at
-    once, and returns their row counts observed during the writes.
+    once, and returns their stored row counts.
 
     Spark runs jobs from different driver threads side by side, so small
     tables do not leave the cluster idle while one large table is written.
