@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,8 +16,8 @@ from ledgerflow.llm.logistic import fit_logistic, predict_logistic
 from ledgerflow.llm.text import fold, training_sample
 
 #: Bounds of the labelled sample from which terms and weights are learned.
-TRAIN_ROWS = 10_000
-TRAIN_CHARS = 40_000_000
+TRAIN_ROWS = 8_000
+TRAIN_CHARS = 20_000_000
 #: Shortest term, and the lengths from which one and two spelling errors are allowed.
 SHORTEST = 4
 ONE_ERROR, TWO_ERRORS = 6, 10
@@ -128,12 +127,42 @@ class FuzzyLexicon:
         return best
 
 
-def _without_copies(documents: list[set[str]]) -> list[set[str]]:
-    """One document of each set of near copies, told by their longest word, so that copies don't count as evidence."""
-    return list({max(words, key=lambda w: (len(w), w), default=""): words for words in documents}.values())
-
-
-def learn_terms(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
+class WordTable:
+    """The distinct words of each text as numbers, which takes a few bytes a word."""
+
+    def __init__(self, texts: Iterable[str | None]):
+        number: dict[str, int] = {}
+        self.documents = [np.array([number.setdefault(w, len(number)) for w in set(letters(t))], np.int64) for t in texts]
+        self.words = list(number)
+
+    def without_copies(self, labels: np.ndarray) -> list[int]:
+        """One document of each label and longest word, so that near copies don't count as evidence."""
+        order = sorted(range(len(self.words)), key=lambda k: (len(self.words[k]), self.words[k]))
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        return sorted({(y, rank[words].max() if len(words) else -1): k
+                       for k, (words, y) in enumerate(zip(self.documents, labels))}.values())
+
+    def count(self, labels: np.ndarray, chosen: list[int], length: int | None) -> dict[str, tuple[int, int]]:
+        """Toxic and clean documents with words that begin with each stem of ``length`` letters, or with each word."""
+        number: dict[str, int] = {}
+        if length is None:
+            stem = np.array([number.setdefault(f"{w}$", len(number)) if len(w) >= SHORTEST else -1 for w in self.words])
+        else:
+            stem = np.array([number.setdefault(w[:length], len(number)) if len(w) >= length else -1 for w in self.words])
+        if not number:
+            return {}
+        document = np.repeat(np.arange(len(chosen)), [len(self.documents[k]) for k in chosen])
+        stems = stem[np.concatenate([self.documents[k] for k in chosen])]
+        pairs = np.sort(document[stems >= 0] * len(number) + stems[stems >= 0])
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        toxic = labels[chosen][pairs // len(number)] == 1
+        inside = np.bincount(pairs[toxic] % len(number), minlength=len(number))
+        outside = np.bincount(pairs[~toxic] % len(number), minlength=len(number))
+        return {s: (int(inside[k]), int(outside[k])) for s, k in number.items() if inside[k]}
+
+
+def learn_terms(table: WordTable, labels: np.ndarray) -> list[str]:
     """Words, and beginnings of words, that mark toxic documents.
 
     A term is over twenty times as frequent in toxic documents as in clean
@@ -142,36 +171,34 @@ def learn_terms(toxic: list[set[str]], clean: list[set[str]]) -> list[str]:
     lengthened as long as it loses few documents; a term found only as a
     whole word ends in ``$``.
     """
-    toxic, clean = _without_copies(toxic), _without_copies(clean)
-
-    def stems(words: set[str]) -> set[str]:
-        return {w[:k] for w in words for k in range(SHORTEST, len(w) + 1)} | {f"{w}$" for w in words if len(w) >= SHORTEST}
-
-    inside = Counter(s for doc in toxic for s in stems(doc))
-    candidates = len(inside)
-    inside = Counter({s: n for s, n in inside.items() if n >= 3})
-    outside: Counter = Counter()
-    for doc in clean:
-        outside.update(inside.keys() & stems(doc))
-    rate = (len(toxic) + 1) / (len(toxic) + len(clean) + 2)
-
-    def marks(s: str) -> bool:
-        n, other = inside[s], outside[s]
+    chosen = table.without_copies(labels)
+    toxic = int((labels[chosen] == 1).sum())
+    clean = len(chosen) - toxic
+    rate = (toxic + 1) / (toxic + clean + 2)
+    candidates, seen = 1, {}
+    for length in [None, *range(SHORTEST, max(map(len, table.words), default=0) + 1)]:
+        counts = table.count(labels, chosen, length)
+        candidates += len(counts)
+        often = {s: c for s, c in counts.items() if c[0] >= 3}
+        seen |= often
+        if length is not None and not often:  # longer beginnings are no more frequent
+            break
+
+    def marks(n: int, other: int) -> bool:
         share = (n - 0.01) / (n + other)
         surprise = (n + other) * (share * math.log(share / rate) + (1 - share) * math.log((1 - share) / (1 - rate)))
-        return (n / (len(toxic) + 1) > 20 * other / (len(clean) + 1)) and surprise > math.log(candidates)
+        return n / (toxic + 1) > 20 * other / (clean + 1) and surprise > math.log(candidates)
 
-    precise = {s for s in inside if marks(s)}
     longer: dict[str, list[str]] = {}
-    for s in inside:
+    for s in seen:
         longer.setdefault(s[:-1], []).append(s)
     terms, covered = [], set()
-    for s in sorted(precise, key=lambda s: (len(s), s)):
+    for s in sorted((s for s, c in seen.items() if marks(*c)), key=lambda s: (len(s), s)):
         if any(s[:k] in covered for k in range(SHORTEST, len(s))):
             continue
         covered.add(s)
-        while more := [t for t in longer.get(s, ()) if inside[t] >= 0.95 * inside[s]]:
-            s = max(more, key=lambda t: (inside[t], t))
+        while more := [t for t in longer.get(s, ()) if seen[t][0] >= 0.95 * seen[s][0]]:
+            s = max(more, key=lambda t: (seen[t][0], t))
         terms.append(s)
     return terms
 
@@ -210,22 +237,25 @@ class ToxicityModel:
     """Lexicon, known harmless words and context weights, learned from labelled texts."""
 
     def __init__(self, texts: list[str], labels: np.ndarray):
-        words = [set(letters(t)) for t in texts]
-        toxic = [w for w, y in zip(words, labels) if y == 1]
-        clean = [w for w, y in zip(words, labels) if y == 0]
-        self.terms = learn_terms(toxic, clean)
-        self.harmless: set[str] = set()
+        table = WordTable(texts)
+        self.terms = learn_terms(table, labels)
         lexicon = FuzzyLexicon(self.terms)
+        matches = {k: m[0] for k, w in enumerate(table.words) if (m := lexicon.match(w))}
         # A near spelling that clean documents use as often is a word of its own.
-        seen, used = Counter(w for d in clean for w in d), Counter(w for d in toxic for w in d)
-        ratio = (len(toxic) + 1) / (len(clean) + 1)
-        self.harmless = {w for w in seen if (m := lexicon.match(w)) and used[w] <= 5 * ratio * seen[w]
-                         and (m[0] > 0 or used[w] <= ratio * seen[w])}
-        table = np.array([features(t, self.hits(w, lexicon)) for t, w in zip(texts, words)]).reshape(len(texts), 8)
-        self.weights = fit_logistic(table, np.asarray(labels, float))
+        seen, used = np.zeros((2, len(table.words)), np.int64)
+        for words, label in zip(table.documents, labels):
+            (used if label == 1 else seen)[words] += 1
+        ratio = (int((labels == 1).sum()) + 1) / (int((labels == 0).sum()) + 1)
+        own = {k for k, errors in matches.items() if seen[k] and used[k] <= (5 if errors else 1) * ratio * seen[k]}
+        self.harmless = {table.words[k] for k in own}
+        matching = np.zeros(len(table.words), bool)
+        matching[[k for k in matches if k not in own]] = True
+        rows = [features(t, {table.words[k]: matches[k] for k in words[matching[words]].tolist()})
+                for t, words in zip(texts, table.documents)]
+        self.weights = fit_logistic(np.array(rows).reshape(len(texts), 8), np.asarray(labels, float))
 
     def hits(self, words: set[str], lexicon: FuzzyLexicon) -> dict[str, int]:
-        return {w: m[0] for w in words if len(w) >= SHORTEST - 1 and (m := lexicon.match(w)) and w not in self.harmless}
+        return {w: m[0] for w in words if (m := lexicon.match(w)) and w not in self.harmless}
 
     def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
         """Scores in order. Texts are taken in blocks, whose distinct words are matched once."""
