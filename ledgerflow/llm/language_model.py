@@ -209,8 +209,11 @@ def mixture_weights(cells: pd.DataFrame, rounds: int = 100) -> np.ndarray:
 
     Each cell holds how many ``times`` a token of a ``bucket`` had its pair
     and word estimates at these ratios to the uniform one. Buckets with few
-    tokens lean on the weights of all buckets together.
+    tokens lean on the weights of all buckets together; without any cell the
+    uniform estimate stands alone.
     """
+    if not len(cells):
+        return np.tile([0.0, 0.0, 1.0], (64, 1))
     value = lambda steps: np.where(steps == NEVER, 0.0, np.exp2(np.maximum(steps, -8000) / FINE))
     parts = np.column_stack((value(cells["pair"].to_numpy()), value(cells["word"].to_numpy()), np.ones(len(cells))))
     times, bucket = cells["times"].to_numpy(float), cells["bucket"].to_numpy(np.int64)
