@@ -152,32 +152,14 @@ def invoice_number_lines(lines: Column) -> Column:
     return F.filter(indexed, lambda e: e["s"].startswith(TEXT_LABELS["invoice_number"]))
 
 
-def spread_documents(files: DataFrame) -> DataFrame:
-    """Spreads documents over all cores when the input has fewer splits than cores.
-
-    Parsing is CPU work per document. A landing table stored as a few large
-    row groups would otherwise be parsed by a few tasks; with many splits
-    (the normal case for a large landing table) nothing changes and no
-    shuffle is added.
-    """
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        splits = files.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. a remote client) keep the input as is
-        return files
-    if splits < cores:
-        return files.repartition(cores)
-    return files
-
-
 def with_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Landing rows of '.pdf' paths with ``file_name`` and ``lines``; content is dropped here.
 
     Blank lines (empty shown strings) only matter for the document text;
-    parsing gives the same result with or without them.
+    parsing gives the same result with or without them. Documents are parsed
+    by the tasks that read them, so their bytes never cross the network.
     """
-    pdfs = spread_documents(files.where(is_pdf_path(F.col("path"))))
-    return (pdfs
+    return (files.where(is_pdf_path(F.col("path")))
             .select("path", "modified_at", file_name(F.col("path")).alias("file_name"),
                     pdf.document_lines(F.col("content"), keep_empty).alias("lines")))
 

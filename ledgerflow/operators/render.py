@@ -20,7 +20,7 @@ from ..functions.money import MONEY
 def money_text(x: Column) -> Column:
     """Exactly two decimals, no separators, '-' when negative; '' when null."""
     as_dec = x.try_cast(MONEY).cast("string")
-    return F.coalesce(as_dec, F.format_string("%.2f", x), F.lit(""))
+    return F.when(x.isNull(), F.lit("")).otherwise(F.coalesce(as_dec, F.format_string("%.2f", x)))
 
 
 def quantity_text(q: Column) -> Column:

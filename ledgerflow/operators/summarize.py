@@ -22,8 +22,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import MEAN_4, blank_count, money_sum
+from ..functions.money import MEAN_4, blank_count, money_sum, to_money, valid_date
+from .calendar import calendar_attributes
+from .gold import data_quality_status
 from .measures import attach_scalar
+from .silver import default_currency, invoice_flags, surrogate_key
 
 INVOICE_MEASURES = ["total_spend", "invoice_count", "avg_invoice_amount", "invoices_with_issues",
                     "issue_rate", "avg_extraction_confidence", "failed_extractions", "total_tax"]
@@ -78,19 +81,36 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str) -
     return j.drop(*[f"_r_{k}" for k in keys])
 
 
-def summarize(star, measures=None, by=(), filters=None, materialize: bool = True) -> DataFrame:
+def invoice_rows(cur_headers: DataFrame) -> DataFrame:
+    """One row per current header with its own parties, typed amounts, quality status and date attributes."""
+    key = lambda role: F.when(F.col(f"{role}_name").isNotNull(), surrogate_key(
+        F.col(f"{role}_name"), F.col(f"{role}_address"))).alias(f"{role}_id")
+    typed = cur_headers.select(
+        "file_name", "invoice_number", valid_date(F.col("invoice_date")).alias("date_key"),
+        "vendor_name", "vendor_address", key("vendor"), "customer_name", "customer_address", key("customer"),
+        to_money(F.col("subtotal")).alias("subtotal"), to_money(F.col("tax_amount")).alias("tax_amount"),
+        to_money(F.col("total")).alias("total_amount"), default_currency(F.col("currency")).alias("currency"),
+        "extraction_confidence", "extraction_status", *invoice_flags(F.col("total"), F.col("extraction_status")))
+    return data_quality_status(typed).select("*", *calendar_attributes(F.col("date_key")))
+
+
+def summarize(invoices: DataFrame, items: DataFrame, measures=None, by=(), filters=None,
+              materialize: bool = True) -> DataFrame:
     """Measures grouped by model columns, under dimension and item filters.
 
+    ``invoices`` holds one row per current header (``invoice_rows``) and
+    ``items`` the typed current items; they meet on the file they were read
+    from, so each counts once whatever its number or its vendor's addresses.
+
     With ``materialize`` the invoice view (fact with its attributes, one row
     per invoice) is checkpointed once in the shared checkpoint folder, since
     every measure family reads it.
     """
-    from ..plans.star import star_invoices, star_line_items
     from ..session import checkpoint_root
 
     measures = list(measures or ALL_MEASURES)
     filters = dict(filters or {})
-    inv = star_invoices(star)
+    inv = invoices
     if materialize:
         checkpoint_root(inv.sparkSession)
         inv = inv.checkpoint()
@@ -117,20 +137,17 @@ def summarize(star, measures=None, by=(), filters=None, materialize: bool = True
             keys = [c for c in by_inv if c != col]
             scope = apply_filters(inv, {k: v for k, v in f_inv.items() if k != col})
             alt = scope.groupBy(*keys).agg(blank_count(cond()).alias(m))
-            base = join_on_keys(base, alt, keys, "left")
-        rate = F.when(F.col("invoices_with_issues").isNotNull(),
+            # A measure with its own filter may reach groups that the caller's filter leaves empty.
+            base = join_on_keys(base, alt, keys, "left" if col in by_inv else "full")
+        rate = F.when(F.col("_rows") == 0, F.lit(0.0)).when(F.col("invoices_with_issues").isNotNull(),
                       F.col("invoices_with_issues").cast("double") / F.col("_rows").cast("double"))
         result = base.withColumn("issue_rate", rate).drop("_rows")
         result = result.select(*by_inv, *inv_wanted)
 
     item_wanted = [m for m in measures if m in ITEM_MEASURES]
     if item_wanted or by_item:
-        if f_inv:
-            # Only items of the selected invoices pass an invoice-side filter.
-            lines = (star.fact_line_items.where(F.col("invoice_number").isNotNull())
-                     .join(selected, "invoice_number", "inner"))
-        else:
-            lines = star_line_items(star, inv)
+        # Only items of the selected invoices pass an invoice-side filter.
+        lines = items.drop("invoice_number").join(selected, "file_name", "inner" if f_inv else "left")
         lines = apply_filters(lines, f_item)
         item_agg = lines.groupBy(*by_inv, *by_item).agg(
             blank_count().alias("line_item_count"),
@@ -164,7 +181,6 @@ def _mom_by(inv: DataFrame, by: list[str], filters: dict) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    from .calendar import calendar_attributes
     other = [c for c in by if c not in MONTH_COLUMNS]
     scope = apply_filters(inv, {k: v for k, v in filters.items() if k not in DATE_COLUMNS})
     dated = scope.where(F.col("date_key").isNotNull()).withColumn("ms", F.trunc("date_key", "month"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import current as C
-from ..sources.tables import read_input
+from ..session import scratch_path
+from ..sources.tables import read_input, read_table, write_table
 
 # Columns of the extraction log tables.
 HEADER_LOG_COLUMNS = [
@@ -19,6 +20,14 @@ ITEM_LOG_COLUMNS = [
 ]
 
 
+def stored(df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    """Writes a table, replacing it, and returns what was stored; without ``out`` under the shared scratch folder."""
+    spark = df.sparkSession
+    out = out or scratch_path(spark, name)
+    write_table(df, out, name)
+    return read_table(spark, out, name)
+
+
 def header_log(spark: SparkSession, root: str) -> DataFrame:
     """The extraction log of header rows."""
     return read_input(spark, root, "extracted_headers")

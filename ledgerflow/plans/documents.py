@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..operators import current as C
 from ..operators import extract as X
-from ..operators import measures as M
 from ..operators import render as R
 from ..sources import landing
 from ..sources.tables import read_input
@@ -82,8 +81,8 @@ def extracted_headers_from_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_unreadable_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed file version extraction does not or cannot read, with the reason."""
-    return quarantine(landed_files(spark, root))
+    """Lists every landed file version that extraction does not or cannot read, with the reason, and stores the list."""
+    return common.stored(quarantine(landed_files(spark, root)), "quarantined_files")
 
 
 def quarantine(files: DataFrame) -> DataFrame:
@@ -118,14 +117,6 @@ def incremental_new_versions(files: DataFrame, mark) -> DataFrame:
     return X.distinct_versions(X.parse_lines(X.with_lines(new), items=True))
 
 
-def incremental_extract_new_files(spark: SparkSession, root: str,
-                                  w: str = "2025-07-01 00:00:00") -> DataFrame:
-    """Headers of the file versions landed after the high-water mark ``w``, with the new mark."""
-    parsed = incremental_new_versions(landed_files(spark, root), w)
-    out = parsed.select("path", "modified_at", "invoice_number", "total", "extraction_status")
-    return M.attach_scalar(out, parsed.agg(F.max("modified_at").alias("new_mark")))
-
-
 def render_invoice_text(spark: SparkSession, root: str) -> DataFrame:
     """Each current extracted invoice laid out as document lines."""
     cur = common.current_headers(spark, root)

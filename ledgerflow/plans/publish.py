@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,13 @@ from ..operators import current as C
 from ..operators import extract as X
 from ..operators import measures as M
 from ..session import scratch_path
-from ..schemas import BRONZE_EXTRACTED_INVOICES
+from ..schemas import BRONZE_EXTRACTED_INVOICES, BRONZE_RUN
 from ..sources.tables import INPUT_TABLES, apply_schema, read_input, read_table, write_table, write_tables
 from . import common
 from .documents import quarantine
 from .star import _FACT_CTE, _SILVER_INVOICES_CTE
 from .star import AUDIT_CTE as _AUDIT_CTE
-from .star import build_silver, build_star, silver_from_current
+from .star import build_star, load_silver, silver_from_current
 
 log = logging.getLogger(__name__)
 
@@ -53,20 +54,31 @@ def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.da
     lost executor's blocks are recomputed from the scan. ``extracted_at`` is
     the run's start, one value for both tables.
     """
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    parsed = X.stamp_extraction(X.parsed_current_documents(files, items=True), at)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    written = _write_run(X.parsed_current_documents(files, items=True), out, "full", at, fmt)
+    if counts is not None:
+        counts.update(written)
+    return (read_table(spark, out, f"{BRONZE_HEADERS}/run=full", fmt).select(BRONZE_EXTRACTED_INVOICES.names),
+            read_table(spark, out, f"{BRONZE_ITEMS}/run=full", fmt))
+
+
+def _write_run(parsed: DataFrame, out: str, run: str, at: dt.datetime | None = None,
+               fmt: str = "parquet") -> dict[str, int]:
+    """Writes one extraction run to the raw tables and returns the rows of each.
+
+    Every run, full or incremental, is a ``run=`` partition of both tables. A
+    run that is repeated replaces its partition.
+    """
+    at = at or dt.datetime.now(dt.timezone.utc)
+    parsed = X.stamp_extraction(parsed.drop("lines"), at).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        headers = apply_schema(parsed.select("file_name", *X.HEADER_COLUMNS, "extracted_at"),
-                               BRONZE_EXTRACTED_INVOICES)
-        items = X.explode_items(parsed, ["path", "file_name", "extracted_at"]).select(
-            "path", "file_name", *X.ITEM_COLUMNS, "extracted_at")
-        written = write_tables({BRONZE_HEADERS: headers, BRONZE_ITEMS: items}, out, fmt)
-        if counts is not None:
-            counts.update(written)
+        stamped = apply_schema(parsed.select("file_name", *X.HEADER_COLUMNS, "extracted_at", "path", "modified_at"),
+                               BRONZE_RUN)
+        items = X.explode_items(parsed, ["path", "modified_at", "file_name", "extracted_at"]).select(
+            "path", "modified_at", "file_name", *X.ITEM_COLUMNS, "extracted_at")
+        written = write_tables({f"{BRONZE_HEADERS}/run={run}": stamped, f"{BRONZE_ITEMS}/run={run}": items}, out, fmt)
     finally:
         parsed.unpersist()
-    return read_table(spark, out, BRONZE_HEADERS, fmt), read_table(spark, out, BRONZE_ITEMS, fmt)
+    return {name.partition("/")[0]: rows for name, rows in written.items()}
 
 
 def extract_invoice_documents(spark: SparkSession, root: str, out: str | None = None,
@@ -183,7 +195,7 @@ def documents_to_gold_star(spark: SparkSession, root: str, out: str | None = Non
     Returns the row count of every table written.
     """
     out = _out(spark, out, "chain")
-    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = dt.datetime.now(dt.timezone.utc)
     counts: dict[str, int] = {}
     headers, items = extract_to_tables(spark, read_input(spark, root, "invoice_files"), out, at,
                                        counts=counts)
@@ -207,7 +219,7 @@ def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def audit_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each input table and of each silver and gold table built from them."""
     inputs = {name: read_input(spark, root, name) for name in INPUT_TABLES}
-    silver = build_silver(inputs["extracted_headers"], inputs["extracted_items"])
+    silver = load_silver(spark, root)
     star = build_star(silver)
     tables = {**inputs,
               "silver_vendors": silver.vendors, "silver_customers": silver.customers,
@@ -256,9 +268,11 @@ def merge_into_state(spark: SparkSession, state_root: str, header_batch: DataFra
     return f"current_headers/v{version}", f"current_items/v{version}"
 
 
-def merge_latest_extractions(spark: SparkSession, root: str) -> DataFrame:
-    """Current-state header table from the whole extraction log: one row per file."""
-    return merge_latest(None, common.header_log(spark, root)).select(*common.HEADER_LOG_COLUMNS)
+def merge_latest_extractions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merges the extraction log into the stored current state: one header per file, with its items."""
+    out = _out(spark, out, "current")
+    headers, _ = merge_into_state(spark, out, common.header_log(spark, root), common.item_log(spark, root), 0)
+    return read_table(spark, out, headers).select(*common.HEADER_LOG_COLUMNS)
 
 
 MERGE_LATEST_EXTRACTIONS_SQL = "with " + common.CURRENT_HEADERS_CTE + "\nselect * from cur"
@@ -300,29 +314,33 @@ def read_mark(spark: SparkSession, out: str, default: str = DEFAULT_MARK):
     return row[0] if row and row[0] is not None else default
 
 
-def incremental_extract(spark: SparkSession, root: str, out: str) -> DataFrame | None:
-    """Extracts the file versions landed after the stored mark and appends them.
+def incremental_extract(spark: SparkSession, root: str, out: str, mark=None) -> DataFrame | None:
+    """Extracts the file versions landed after the stored mark (or ``mark``) and appends them.
 
-    Headers and items of one run go to a partition named by the run's new
-    mark (overwritten on a retry, so a rerun after a failure adds nothing
-    twice); the new mark is stored only after both writes succeeded.
-    Returns the new headers, or None when nothing new has landed.
+    Headers and items become the partition of the raw tables that is named
+    after the old mark. The new mark is stored only after both writes
+    succeeded, so a retry replaces the same partition, also when more files
+    have landed since. Returns the new headers, or None when nothing new has
+    landed.
     """
-    from .documents import incremental_new_versions
-    mark = read_mark(spark, out)
+    from .documents import incremental_new_versions, utc_timestamp
+    mark = mark or read_mark(spark, out)
+    since = spark.range(1).select(F.date_format(F.to_utc_timestamp(
+        utc_timestamp(mark), spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    run = "after-" + re.sub(r"\D", "", since)
     parsed = incremental_new_versions(read_input(spark, root, "invoice_files"), mark)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        new_mark = parsed.agg(F.max("modified_at")).first()[0]
-        if new_mark is None:
-            return None
-        part = f"run_mark={new_mark.strftime('%Y%m%dT%H%M%S%f')}"
-        headers = parsed.select("path", "modified_at", "file_name", *X.HEADER_COLUMNS)
-        items = X.explode_items(parsed, ["path", "modified_at", "file_name"])
-        write_table(headers, out, f"{BRONZE_HEADERS}/{part}")
-        write_table(items, out, f"{BRONZE_ITEMS}/{part}")
-    finally:
-        parsed.unpersist()
-    mark_df = spark.createDataFrame([(new_mark,)], "mark timestamp")
-    write_table(mark_df, out, MARK_TABLE, mode="append")
-    return read_table(spark, out, f"{BRONZE_HEADERS}/{part}")
+    if not _write_run(parsed, out, run)[BRONZE_HEADERS]:
+        return None
+    headers = read_table(spark, out, f"{BRONZE_HEADERS}/run={run}")
+    write_table(headers.agg(F.max("modified_at").alias("mark")), out, MARK_TABLE, mode="append")
+    return headers
+
+
+def incremental_extract_new_files(spark: SparkSession, root: str, w=DEFAULT_MARK, out: str | None = None) -> DataFrame:
+    """Appends the files landed after the mark ``w`` to the raw tables; their headers, with the new mark."""
+    out = _out(spark, out, "incremental")
+    headers = incremental_extract(spark, root, out, w)
+    if headers is None:
+        headers = spark.createDataFrame([], BRONZE_RUN)
+    rows = headers.select("path", "modified_at", "invoice_number", "total", "extraction_status")
+    return M.attach_scalar(rows, headers.agg(F.max("modified_at").alias("new_mark")))

@@ -278,9 +278,9 @@ INVOICE_DATE_RANGE_SQL = _WITH_INV + """
 select min(date) as first_date, max(date) as last_date from inv"""
 
 
-def gold_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar dimension: every day from the first to the last valid invoice date."""
-    return cal.gold_dim_date(cal.date_spine(common.invoices(spark, root)))
+def gold_dim_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the calendar dimension: every day from the first to the last valid invoice date."""
+    return common.stored(cal.gold_dim_date(cal.date_spine(common.invoices(spark, root))), "gold_dim_date", out)
 
 
 GOLD_DIM_DATE_SQL = _WITH_INV + """,
@@ -403,10 +403,11 @@ def preview_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 def summarize_measures(spark: SparkSession, root: str, measures=None, by=("vendor_name", "year", "month_number"),
                        filters=None) -> DataFrame:
     """The general report query; by default all eleven measures by vendor and calendar month."""
-    from ..operators.summarize import ALL_MEASURES, summarize
-    from .star import load_star
+    from ..operators.silver import silver_line_items
+    from ..operators.summarize import ALL_MEASURES, invoice_rows, summarize
     measures = measures or ALL_MEASURES + ["spend_mom_change"]
-    return summarize(load_star(spark, root), measures=measures, by=list(by), filters=filters)
+    return summarize(invoice_rows(common.current_headers(spark, root)),
+                     silver_line_items(common.latest_items(spark, root)), measures=measures, by=list(by), filters=filters)
 
 
 # ---- added reports ------------------------------------------------------------

@@ -79,23 +79,24 @@ def build_star(silver: Silver) -> Star:
     )
 
 
-def load_silver(spark: SparkSession, root: str, match: str = "name") -> Silver:
+def load_silver(spark: SparkSession, root: str, match: str = "name", items: bool = True) -> Silver:
     """Silver tables from a table root.
 
     The current state of the log (one header per file, its items) is
     selected once and checkpointed in the session's shared checkpoint
     folder; the dimensions and facts all start from it, so the log is
-    shuffled once instead of once per table.
+    shuffled once instead of once per table. Callers that need no items
+    leave out ``items``; the item log is then not read.
     """
     checkpoint_root(spark)
     cur = C.current_headers(common.header_log(spark, root)).checkpoint()
-    items = C.latest_items(common.item_log(spark, root)).checkpoint()
-    return silver_from_current(cur, items, match)
+    latest = C.latest_items(common.item_log(spark, root))
+    return silver_from_current(cur, latest.checkpoint() if items else latest, match)
 
 
-def load_star(spark: SparkSession, root: str, match: str = "name") -> Star:
+def load_star(spark: SparkSession, root: str, match: str = "name", items: bool = True) -> Star:
     """The gold star built from a table root."""
-    return build_star(load_silver(spark, root, match))
+    return build_star(load_silver(spark, root, match, items))
 
 
 # ---- silver ----------------------------------------------------------------
@@ -153,33 +154,33 @@ dd as (select cast(unnest(generate_series(lo, hi, interval 1 day)) as date) as d
 AUDIT_CTE = _FACT_CTE + "," + _SILVER_ITEMS_CTE + "," + _DIM_DATE_CTE
 
 
-def silver_vendors(spark: SparkSession, root: str) -> DataFrame:
-    """The vendor dimension: distinct exact name and address pairs with stable keys."""
-    return S.silver_vendors(common.current_headers(spark, root))
+def silver_vendors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the vendor dimension: distinct exact name and address pairs with stable keys."""
+    return common.stored(S.silver_vendors(common.current_headers(spark, root)), "silver_vendors", out)
 
 
 SILVER_VENDORS_SQL = "with " + _PARTIES_CTE + "\nselect * from sv"
 
 
-def silver_customers(spark: SparkSession, root: str) -> DataFrame:
-    """The customer dimension: distinct exact name and address pairs with stable keys."""
-    return S.silver_customers(common.current_headers(spark, root))
+def silver_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the customer dimension: distinct exact name and address pairs with stable keys."""
+    return common.stored(S.silver_customers(common.current_headers(spark, root)), "silver_customers", out)
 
 
 SILVER_CUSTOMERS_SQL = "with " + _PARTIES_CTE + "\nselect * from sc"
 
 
-def silver_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """Typed current invoices with party keys and quality flags."""
-    return load_silver(spark, root).invoices
+def silver_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the typed current invoices with party keys and quality flags."""
+    return common.stored(load_silver(spark, root, items=False).invoices, "silver_invoices", out)
 
 
 SILVER_INVOICES_SQL = "with " + _SILVER_INVOICES_CTE + "\nselect * from si"
 
 
-def silver_line_items(spark: SparkSession, root: str) -> DataFrame:
-    """Typed current item lines with the calculation-mismatch flag."""
-    return S.silver_line_items(C.latest_items(common.item_log(spark, root)))
+def silver_line_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the typed current item lines with the calculation-mismatch flag."""
+    return common.stored(S.silver_line_items(C.latest_items(common.item_log(spark, root))), "silver_line_items", out)
 
 
 SILVER_LINE_ITEMS_SQL = "with " + _SILVER_ITEMS_CTE + "\nselect * from sli"
@@ -200,17 +201,18 @@ where quantity is not null and unit_price is not null and line_total is not null
 
 # ---- gold --------------------------------------------------------------------
 
-def gold_fact_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """The invoice fact, keyed by date, vendor and customer, with quality status."""
-    return G.gold_fact_invoices(silver_invoices(spark, root))
+def gold_fact_invoices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the invoice fact, keyed by date, vendor and customer, with quality status."""
+    return common.stored(G.gold_fact_invoices(load_silver(spark, root, items=False).invoices), "gold_fact_invoices", out)
 
 
 GOLD_FACT_INVOICES_SQL = "with " + _FACT_CTE + "\nselect * from fi"
 
 
-def gold_fact_line_items(spark: SparkSession, root: str) -> DataFrame:
-    """The line-item fact."""
-    return G.gold_fact_line_items(silver_line_items(spark, root))
+def gold_fact_line_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the line-item fact."""
+    items = S.silver_line_items(C.latest_items(common.item_log(spark, root)))
+    return common.stored(G.gold_fact_line_items(items), "gold_fact_line_items", out)
 
 
 GOLD_FACT_LINE_ITEMS_SQL = "with " + _SILVER_ITEMS_CTE + """
@@ -220,7 +222,7 @@ select file_name, invoice_number, line_number, description, quantity, unit_price
 
 def quality_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Invoice fact rows per data quality status."""
-    return M.quality_status_counts(gold_fact_invoices(spark, root))
+    return M.quality_status_counts(G.gold_fact_invoices(load_silver(spark, root, items=False).invoices))
 
 
 QUALITY_STATUS_COUNTS_SQL = "with " + _FACT_CTE + """
@@ -268,7 +270,7 @@ LINE_VIEW_COLUMNS = ["file_name", "line_number", "invoice_number", "description"
 
 def invoice_star_view(spark: SparkSession, root: str) -> DataFrame:
     """The invoice fact with its vendor, customer and date attributes."""
-    return star_invoices(load_star(spark, root)).select(*INVOICE_VIEW_COLUMNS)
+    return star_invoices(load_star(spark, root, items=False)).select(*INVOICE_VIEW_COLUMNS)
 
 
 _INVOICE_VIEW_CTE = _FACT_CTE + "," + _DIM_DATE_CTE + """,

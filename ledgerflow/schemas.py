@@ -42,3 +42,7 @@ INPUT_SCHEMAS = {
 # The raw header table an extraction run writes (the log's columns without run_id).
 BRONZE_EXTRACTED_INVOICES = StructType(
     [f for f in EXTRACTED_HEADERS.fields if f.name != "run_id"])
+
+# The same with the file version that was read, as both kinds of extraction run store it.
+BRONZE_RUN = StructType([*BRONZE_EXTRACTED_INVOICES.fields, StructField("path", StringType()),
+                         StructField("modified_at", TimestampType())])

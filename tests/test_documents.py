@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import pdf
 from ledgerflow.operators import extract as X
 from ledgerflow.plans import documents as D
-from plain_parser import lines_of, parse
 
 BASE = [
     "INVOICE", "",
@@ -152,13 +151,14 @@ def test_unreadable_files_fail(parsed):
 def test_rendered_documents_round_trip(spark, medium):
     """Rendering then extracting gives back the kept lines, blank ones dropped."""
     texts = {r["file_name"]: list(r["lines"]) for r in D.render_invoice_text(spark, medium).collect()}
-    docs = D.render_invoice_documents(spark, medium).collect()
+    docs = D.render_invoice_documents(spark, medium).withColumn(
+        "read", pdf.document_lines(F.col("content"), False)).collect()
     assert len(docs) == len(texts)
     for d in docs:
         content = bytes(d["content"])
         lines = texts[d["file_name"]]
         kept = [l.strip() for l in lines[: pdf.MAX_LINES] if l.strip()]
-        assert [l for l in lines_of(content) if l] == kept
+        assert [l for l in d["read"] if l] == kept
         assert d["truncated"] == (len(lines) > pdf.MAX_LINES)
         text = content.decode("latin-1")
         offsets = [int(x) for x in re.findall(r"(\d{10}) 00000 n", text)]
@@ -170,34 +170,49 @@ def test_rendered_documents_round_trip(spark, medium):
         assert f"/Length {len(body)} " in text
 
 
-def test_header_and_item_jobs_match_plain_parser(spark, medium):
-    headers = {r["path"]: r for r in D.parse_header_fields(spark, medium).collect()}
-    amounts = {r["path"]: r for r in D.parse_invoice_amounts(spark, medium).collect()}
-    items = D.parse_invoice_line_items(spark, medium).collect()
-    import duckdb
-    from ledgerflow.sources.tables import table_path
-    cur = duckdb.sql(f"""select path, content from (select *, row_number() over
-        (partition by path order by modified_at desc) rn from '{table_path(medium, "invoice_files")}'
-        where suffix(path, '.pdf')) where rn = 1""").fetchall()
-    n_items = 0
-    for path, content in cur:
-        h, its = parse(lines_of(bytes(content)))
-        for k in X.HEADER_TEXT_COLUMNS:
-            assert headers[path][k] == h[k]
-        for k in X.HEADER_AMOUNT_COLUMNS + X.STATUS_COLUMNS:
-            assert amounts[path][k] == h[k]
-        n_items += len(its)
-    assert len(items) == n_items
-
-
-def test_document_text_keeps_blank_lines(spark, medium):
-    import duckdb
-    from ledgerflow.sources.tables import table_path
-    cur = duckdb.sql(f"""select path, content from (select *, row_number() over
-        (partition by path order by modified_at desc) rn from '{table_path(medium, "invoice_files")}'
-        where suffix(path, '.pdf')) where rn = 1""").fetchall()
-    got = {r["path"]: r["text"] for r in D.extract_document_text(spark, medium).collect()}
-    assert len(got) == len(cur)
-    for path, content in cur:
-        assert got[path] == "\n".join(lines_of(bytes(content), keep_empty=True))
-    assert any("\n\n" in t for t in got.values())
+@pytest.fixture()
+def landed(spark, scratch):
+    """A table root with made-up files: a document and its correction, a resent copy, and unreadable ones."""
+    def document(lines):
+        shown = "\n".join(f"({line.replace('(', chr(92) + '(').replace(')', chr(92) + ')')}) Tj" for line in lines)
+        return f"%PDF-1.4\nstream\nBT\n{shown}\nET\nendstream\n%%EOF".encode("latin-1")
+
+    late = _replace(BASE, "Total Amount: 190.62", "Total Amount: MISSING")
+    files = [("/in/a.pdf", "2025-07-02 10:00:00", document(_drop(BASE, "Invoice Number"))),
+             ("/in/a.pdf", "2025-07-03 10:00:00", document(BASE)),
+             ("/in/b.pdf", "2025-06-01 00:00:00", document(late)),
+             ("/in/empty.pdf", "2025-07-01 10:00:00", b""), ("/in/cut.pdf", "2025-07-01 11:00:00", b"%PDF-1.4"),
+             ("/in/a.xml", "2025-07-01 12:00:00", document(BASE))]
+    rows = [(p, dt.datetime.fromisoformat(t + "+00:00"), len(c), bytearray(c)) for p, t, c in files]
+    spark.createDataFrame(rows, "path string, modified_at timestamp, size bigint, content binary") \
+        .write.parquet(f"{scratch}/invoice_files.parquet")
+    return scratch
+
+
+def test_jobs_read_the_current_version_of_each_document(spark, landed):
+    text = {r["path"]: r["text"] for r in D.extract_document_text(spark, landed).collect()}
+    assert text == {"/in/a.pdf": "\n".join(BASE), "/in/empty.pdf": "", "/in/cut.pdf": "",
+                    "/in/b.pdf": "\n".join(_replace(BASE, "Total Amount: 190.62", "Total Amount: MISSING"))}
+    head = {r["path"]: r for r in D.parse_header_fields(spark, landed).collect()}["/in/a.pdf"]
+    assert (head["invoice_number"], head["invoice_date"], head["currency"]) == ("INV-00001", "2025-03-14", "EUR")
+    assert (head["vendor_name"], head["customer_address"]) == ("Harbor Supply", "2 Hill Rd")
+    amounts = {r["path"]: r for r in D.parse_invoice_amounts(spark, landed).collect()}
+    a, b = amounts["/in/a.pdf"], amounts["/in/b.pdf"]
+    assert (a["subtotal"], a["tax_rate_pct"], a["tax_amount"], a["total"]) == (176.5, 8, 14.12, 190.62)
+    assert a["extraction_status"] == "SUCCESS" and b["total"] is None
+    assert amounts["/in/cut.pdf"]["extraction_status"] == "FAILED"
+    items = [(r["description"], r["quantity"], r["unit_price"], r["line_total"], r["line_number"])
+             for r in D.parse_invoice_line_items(spark, landed).where("path = '/in/a.pdf'").collect()]
+    assert sorted(items) == [("Paper (A4)", 2.0, 50.0, 100.0, 1), ("Toner", 3.0, 25.5, 76.5, 2)]
+
+
+def test_files_set_aside(spark, landed):
+    got = {(r["path"], r["modified_at"].day, r["reason"]) for r in D.quarantine_unreadable_files(spark, landed).collect()}
+    assert got == {("/in/a.pdf", 2, "superseded"), ("/in/empty.pdf", 1, "empty"), ("/in/cut.pdf", 1, "no_text"),
+                   ("/in/a.xml", 1, "not_pdf")}
+
+
+def test_null_amounts_are_printed_as_nothing(spark):
+    from ledgerflow.operators.render import money_text
+    row = spark.sql("select cast(null as double) as a, 12.5D as b, -3D as c").select(*map(money_text, map(F.col, "abc"))).first()
+    assert tuple(row) == ("", "12.50", "-3.00")

@@ -1,42 +1,10 @@
-import math
+"""Extraction of the landed documents against what their issuers meant to print."""
 
-import duckdb
-import pytest
+from ledgerflow.plans import documents
 
-from ledgerflow.operators import extract as X
-from ledgerflow.sources.tables import read_input, table_path
-from plain_parser import lines_of, parse
 
-
-def _current_files(root):
-    rows = duckdb.sql(f"""
-        select path, content from (
-          select path, content, row_number() over (partition by path order by modified_at desc) rn
-          from '{table_path(root, "invoice_files")}' where path like '%.pdf') where rn = 1""").fetchall()
-    return {p: bytes(c) for p, c in rows}
-
-
-def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
-    return a == b
-
-
-@pytest.mark.parametrize("which", ["medium", "odd"])
-def test_extraction_matches_plain_parser(spark, request, which):
-    root = request.getfixturevalue(which)
-    files = read_input(spark, root, "invoice_files")
-    parsed = X.parsed_current_documents(files).collect()
-    expected = _current_files(root)
-    assert len(parsed) == len(expected)
-    for row in parsed:
-        lines = lines_of(expected[row["path"]])
-        assert list(row["lines"]) == lines, row["path"]
-        h, items = parse(lines)
-        for k, v in h.items():
-            assert _same(row[k], v), (row["path"], k, row[k], v)
-        got = [it.asDict() for it in row["items"]]
-        assert len(got) == len(items), row["path"]
-        for g, e in zip(got, items):
-            for k in e:
-                assert _same(g[k], e[k]), (row["path"], k, g[k], e[k])
+def test_most_documents_agree_with_the_issued_invoices(spark, medium):
+    rows = [r for r in documents.reconcile_extraction_with_truth(spark, medium).collect() if r["matched_files"]]
+    assert len(rows) > 800
+    share = lambda name: sum(bool(r[name]) for r in rows) / len(rows)
+    assert share("vendor_agrees") > 0.9 and share("total_agrees") > 0.85

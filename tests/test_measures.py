@@ -15,9 +15,10 @@ import pytest
 from ledgerflow.operators import calendar as cal
 from ledgerflow.operators import current as C
 from ledgerflow.operators import measures as M
-from ledgerflow.operators.summarize import summarize
+from ledgerflow.plans import common, reports
+from ledgerflow.operators.silver import silver_line_items
+from ledgerflow.operators.summarize import invoice_rows, summarize
 from ledgerflow.plans.common import HEADER_LOG_COLUMNS
-from ledgerflow.plans.star import build_silver, build_star
 
 SCHEMA = ("file_name string, invoice_number string, invoice_date string, currency string, "
           "vendor_name string, vendor_address string, customer_name string, customer_address string, "
@@ -96,31 +97,46 @@ def test_summarize_rules(spark, log):
          ("b.pdf", "B", "Paper", 1.0, 150.0, 150.0, 1, T0, 1)],
         "file_name string, invoice_number string, description string, quantity double, unit_price double, "
         "line_total double, line_number bigint, extracted_at timestamp, run_id bigint")
-    star = build_star(build_silver(log, items))
+    star = invoice_rows(C.current_headers(log)), silver_line_items(C.latest_items(items))
     # Rule 2: grouped by quality status, the issues measure ignores the grouping.
     by_q = {r["data_quality_status"]: r for r in
-            summarize(star, ["invoice_count", "invoices_with_issues"], by=["data_quality_status"]).collect()}
+            summarize(*star, ["invoice_count", "invoices_with_issues"], by=["data_quality_status"]).collect()}
     assert by_q["Clean"]["invoices_with_issues"] == 2 and by_q["Has Issues"]["invoices_with_issues"] == 2
     # Rule 3: grouped by an item column, invoice spend repeats on every row.
     by_d = {r["description"]: r for r in
-            summarize(star, ["total_spend", "line_item_count"], by=["description"]).collect()}
+            summarize(*star, ["total_spend", "line_item_count"], by=["description"]).collect()}
     assert {r["total_spend"] for r in by_d.values()} == {Decimal("300.00")}
     assert by_d["Paper"]["line_item_count"] == 2
     # A vendor filter restricts invoices, then their items.
-    v1 = summarize(star, ["invoice_count", "total_line_item_spend"], filters={"vendor_name": "V1"}).first()
+    v1 = summarize(*star, ["invoice_count", "total_line_item_spend"], filters={"vendor_name": "V1"}).first()
     assert v1["invoice_count"] == 3 and v1["total_line_item_spend"] == Decimal("100.00")
+    nothing = summarize(*star, ["invoice_count", "issue_rate"], filters={"vendor_name": "nobody"}).first()
+    assert nothing["invoice_count"] is None and nothing["issue_rate"] == 0.0
 
 
 def test_summarize_month_over_month(spark, log):
     items = spark.createDataFrame([], "file_name string, invoice_number string, description string, "
                                       "quantity double, unit_price double, line_total double, "
                                       "line_number bigint, extracted_at timestamp, run_id bigint")
-    star = build_star(build_silver(log, items))
+    star = invoice_rows(C.current_headers(log)), silver_line_items(C.latest_items(items))
     got = {(r["year"], r["month_number"]): r["spend_mom_change"] for r in
-           summarize(star, ["spend_mom_change"], by=["year", "month_number"]).collect()}
+           summarize(*star, ["spend_mom_change"], by=["year", "month_number"]).collect()}
     assert got == {(2025, 2): 0.5, (2025, 3): -1.0}
     v1 = {(r["vendor_name"], r["month_number"]): r["spend_mom_change"] for r in
-          summarize(star, ["total_spend", "spend_mom_change"], by=["vendor_name", "year", "month_number"])
+          summarize(*star, ["total_spend", "spend_mom_change"], by=["vendor_name", "year", "month_number"])
           .collect()}
     # V1: 100 in January, nothing in February (C has no total) -> -1.0; V2: 150 in February.
     assert v1[("V1", 2)] == -1.0 and v1[("V2", 3)] == -1.0 and v1[("V1", 1)] is None
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_summaries_count_every_invoice_and_item_once(spark, request, which):
+    root = request.getfixturevalue(which)
+    total = reports.summarize_measures(spark, root, ["total_spend", "invoice_count", "line_item_count"], by=[]).first()
+    assert total["total_spend"] == reports.kpi_total_spend(spark, root).first()[0]
+    assert total["invoice_count"] == reports.kpi_invoice_count(spark, root).first()[0]
+    assert total["line_item_count"] == common.latest_items(spark, root).count()
+    vendors = reports.summarize_measures(spark, root, ["total_spend", "invoice_count", "line_item_count"],
+                                         by=["vendor_name"]).collect()
+    for measure in ("total_spend", "invoice_count", "line_item_count"):
+        assert sum(row[measure] or 0 for row in vendors) == total[measure]

@@ -1,7 +1,9 @@
 """Plan checks: parsing stays in the scan stage, scans read only needed columns,
 and the current-state selection reduces rows before its shuffle."""
 
-from ledgerflow.plans import documents, reports
+import re
+
+from ledgerflow.plans import documents, reports, star
 
 
 def _plan(df):
@@ -12,11 +14,17 @@ def _plan(df):
 def test_extraction_has_no_python_and_no_bytes_in_shuffles(spark, medium):
     plan = _plan(documents.parse_invoice_line_items(spark, medium))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # Every exchange above the parse carries parsed rows; only the optional
-    # spreading of a single-split input may move the raw landing rows.
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning" in line:
-            assert "content" not in line
+    # Details of each operator follow the tree: what an exchange takes in must be parsed rows.
+    df = documents.parse_invoice_line_items(spark, medium)
+    details = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = [part for part in details.split("\n\n") if re.match(r"\(\d+\) Exchange", part)]
+    assert exchanges and not any("content" in part for part in exchanges)
+
+
+def test_header_queries_read_no_items(spark, medium):
+    for job in (star.quality_status_counts, star.invoice_star_view):
+        assert "line_total" not in _plan(job(spark, medium))
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, medium):

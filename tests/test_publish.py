@@ -1,11 +1,15 @@
 """Publishing jobs: written tables, reruns, stable keys, the duplicate stop and the merge."""
 
+import datetime as dt
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import current as C
 from ledgerflow.plans import common, publish
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_input, read_table
 
 
 def test_publish_gold_writes_star_and_reruns_cleanly(spark, small, scratch):
@@ -58,16 +62,48 @@ def test_merge_is_order_independent_and_idempotent(spark, medium, scratch):
 
 
 def test_incremental_extract_appends_once(spark, medium, scratch):
-    from ledgerflow.plans import documents
+    full = publish.extract_invoice_documents(spark, medium, out=scratch).count()
     first = publish.incremental_extract(spark, medium, scratch)
-    assert first is not None and first.count() > 0
-    expected = documents.incremental_extract_new_files(spark, medium).count()
-    assert first.count() == expected
+    new = read_input(spark, medium, "invoice_files").where(
+        "modified_at > timestamp'2025-07-01 00:00:00+00:00' and path like '%.pdf'").select("path", "modified_at").distinct()
+    assert first.count() == new.count() > 0
     mark = publish.read_mark(spark, scratch)
     assert publish.incremental_extract(spark, medium, scratch) is None
     assert publish.read_mark(spark, scratch) == mark
+    assert read_table(spark, scratch, publish.BRONZE_HEADERS).count() == full + new.count()
+
+
+def test_retried_incremental_run_finds_each_version_once(spark, medium, scratch, monkeypatch):
+    files = read_input(spark, medium, "invoice_files")
+    files.where("modified_at < timestamp'2025-10-01 00:00:00+00:00'").write.parquet(f"{scratch}/in/invoice_files.parquet")
+
+    def half(frames, out, fmt):
+        for name, df in frames.items():
+            if publish.BRONZE_ITEMS in name:
+                raise OSError("the item write fails")
+            publish.write_table(df, out, name, fmt)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "write_tables", half)
+        with pytest.raises(OSError):
+            publish.incremental_extract(spark, f"{scratch}/in", scratch)
+    assert publish.read_mark(spark, scratch) == publish.DEFAULT_MARK
+    publish.incremental_extract(spark, medium, scratch)  # more files have landed
     stored = read_table(spark, scratch, publish.BRONZE_HEADERS)
-    assert stored.count() == expected
+    assert stored.count() == stored.select("path", "modified_at").distinct().count() > 0
+
+
+def test_run_time_does_not_depend_on_the_zone_of_the_machine(spark, small, scratch):
+    at = dt.datetime(2025, 5, 1, 12, tzinfo=dt.timezone.utc)
+    zone = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "America/New_York"
+        time.tzset()
+        stored = publish.extract_invoice_documents(spark, small, out=scratch, at=at)
+        assert {r[0] for r in stored.select(F.unix_seconds("extracted_at")).distinct().collect()} == {int(at.timestamp())}
+    finally:
+        os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+        time.tzset()
 
 
 def test_chain_counts_match_written_tables(spark, small, scratch):
