@@ -12,6 +12,8 @@ from ledgerflow.session import checkpoint_root, scratch_path
 MAX_REPETITION = 2.0
 #: Ranges of shuffled order in which tokens are summed to find the end of a partial pass.
 RANGES = 4096
+#: Up to so many sources, about 100 bytes each, the plan is sent to all tasks.
+SENT_SOURCES = 100_000
 
 
 def token_count(text_col: Column) -> Column:
@@ -139,11 +141,14 @@ def realise_mixture(documents: DataFrame, plan: DataFrame, *, id_col: str = "doc
     Columns of these names are replaced. Each pass over a source is a new
     permutation of its documents. Sorted by ``mix_position``, from 0 to 1, the
     rows hold the target weights from beginning to end. The documents are not
-    shuffled if the plan, one row a source, is small enough to broadcast.
+    shuffled if the plan has at most ``SENT_SOURCES`` rows; else they are joined
+    by source, where adaptive execution splits large sources.
     """
     added = ("mix_pass", "mix_position", "mix_weight")
     own = [c for c in documents.columns if c not in added]
     use = plan.select(F.struct("source", "weight", "passes", "whole", "cut").alias("mix_plan"))
+    if plan.limit(SENT_SOURCES + 1).count() <= SENT_SOURCES:
+        use = F.broadcast(use)
     joined = documents.select(F.struct(*own).alias("row")).join(
         use, F.col("row")[source_col].cast("string").eqNullSafe(F.col("mix_plan.source")))
     key, plan_row = _row_key(F.col("row")[id_col], F.col("row")[text_col]), F.col("mix_plan")
