@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..functions.text import WS
 from ..operators import checks as K
@@ -177,3 +178,37 @@ n as (select vendor_name,
       from cur where vendor_name is not null)
 select normalized_name, count(distinct vendor_name) as variants, count(*) as invoices
 from n group by 1 having count(distinct vendor_name) >= 2"""
+
+
+def extraction_latency_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Days that the files of each extraction run had waited since they landed.
+
+    Waits are ranked within their run by a sort, which can spill, so a run
+    over very many files needs no more memory than others.
+    """
+    files = (common.header_log(spark, root).groupBy("run_id", "file_name")
+             .agg(F.max("extracted_at").alias("extracted_at")))
+    landed = (read_input(spark, root, "extraction_reads").groupBy("run_id", "file_name")
+              .agg(F.max("landed_at").alias("landed_at")))
+    waits = files.join(landed, ["run_id", "file_name"], "left").withColumn(
+        "wait", (F.unix_micros("extracted_at") - F.unix_micros("landed_at")) / F.lit(86_400_000_000.0))
+    run = Window.partitionBy("run_id")
+    place, timed = F.col("place"), F.col("timed")
+    ranked = (waits.withColumn("timed", F.count("wait").over(run))
+              .withColumn("place", F.row_number().over(run.orderBy(F.asc_nulls_last("wait")))))
+    middle = F.when((2 * place >= timed) & (2 * place <= timed + 2), F.col("wait"))
+    return ranked.groupBy("run_id").agg(
+        F.max("extracted_at").alias("extracted_at"), F.count(F.lit(1)).alias("files"),
+        F.count("wait").alias("timed_files"), F.min("wait").alias("min_days"), F.avg(middle).alias("median_days"),
+        F.min(F.when(10 * place >= 9 * timed, F.col("wait"))).alias("p90_days"), F.max("wait").alias("max_days"))
+
+
+EXTRACTION_LATENCY_BY_RUN_SQL = """
+with files as (select run_id, file_name, max(extracted_at) as extracted_at from extracted_headers group by all),
+landed as (select run_id, file_name, max(landed_at) as landed_at from extraction_reads group by all),
+waits as (select run_id, extracted_at,
+            (epoch_us(extracted_at) - epoch_us(landed_at)) / 86400000000.0 as wait
+          from files left join landed using (run_id, file_name))
+select run_id, max(extracted_at) as extracted_at, count(*) as files, count(wait) as timed_files,
+  min(wait) as min_days, median(wait) as median_days, quantile_disc(wait, 0.9) as p90_days, max(wait) as max_days
+from waits group by run_id"""

@@ -13,7 +13,7 @@ import duckdb
 
 import ledgerflow.plans
 
-TABLES = ("invoice_files", "invoice_truth", "extracted_headers", "extracted_items")
+TABLES = ("invoice_files", "invoice_truth", "extracted_headers", "extracted_items", "extraction_reads")
 
 
 def duck(root: str):

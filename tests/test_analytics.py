@@ -161,3 +161,26 @@ def test_current_items_agree(spark, medium):
     by_run = C.items_of_run(items, C.current_headers(log)).select("file_name", "line_number", "run_id")
     latest = C.latest_items(items).select("file_name", "line_number", "run_id")
     assert by_run.exceptAll(latest).count() == 0 and latest.exceptAll(by_run).count() == 0
+
+
+def test_vendor_price_savings(spark, small):
+    import statistics
+    from collections import defaultdict
+
+    headers = {r["file_name"]: r for r in P.common.current_headers(spark, small).collect()}
+    lines, groups = {}, defaultdict(list)
+    for r in P.common.item_log(spark, small).collect():
+        head = headers[r["file_name"]]
+        if r["run_id"] == head["run_id"] and r["quantity"] > 0 and r["unit_price"] > 0 and head["vendor_name"] is not None:
+            lines[r["file_name"], r["line_number"]] = (r["description"].strip().lower(), head["currency"] or "USD",
+                                                       head["vendor_name"], r["quantity"], r["unit_price"])
+    for item, currency, vendor, quantity, price in lines.values():
+        groups[item, currency, vendor].append((quantity, price))
+    usual = {k: statistics.median(p for _, p in v) for k, v in groups.items() if len(v) >= 3}
+    got = {(r["item"], r["currency"], r["vendor_name"]): r for r in P.vendor_price_savings(spark, small).collect()}
+    assert got.keys() == usual.keys() and got
+    for k, r in got.items():
+        best = min(p for other, p in usual.items() if other[:2] == k[:2])
+        spend = sum(q * p for q, p in groups[k])
+        assert abs(r["usual_price"] - usual[k]) < 1e-9 and abs(r["best_price"] - best) < 1e-9
+        assert abs(r["saving"] - max(0, spend - best * sum(q for q, _ in groups[k]))) < 1e-6 * max(1, spend)
