@@ -113,6 +113,12 @@ def write_silver(spark: SparkSession, header_log: DataFrame, item_log: DataFrame
     """Silver tables from the extraction log, via the stored current state, so the
     log is shuffled once rather than once per silver table."""
     cur, cur_items = write_current_state(spark, header_log, item_log, out, fmt, counts)
+    return write_silver_of(spark, cur, cur_items, out, match, fmt, counts)
+
+
+def write_silver_of(spark: SparkSession, cur: DataFrame, cur_items: DataFrame, out: str,
+                    match: str = "name", fmt: str = "parquet", counts: dict | None = None) -> dict[str, DataFrame]:
+    """Silver tables from an already selected current state."""
     silver = silver_from_current(cur, cur_items, match)
     frames = {"silver_vendors": silver.vendors, "silver_customers": silver.customers,
               "silver_invoices": silver.invoices, "silver_line_items": silver.line_items}
@@ -179,15 +185,20 @@ def publish_gold_star(spark: SparkSession, root: str, out: str | None = None,
     Logs invoices per data quality status.
     """
     out = _out(spark, out, "star")
-    header_log = common.header_log(spark, root)
-    silver = write_silver(spark, header_log, common.item_log(spark, root), out)
-    dups = K.duplicate_invoice_numbers(read_table(spark, out, "current_headers"))
-    gold = write_gold(spark, silver, out, dups, on_duplicates)
+    gold = publish_star(spark, common.header_log(spark, root), common.item_log(spark, root), out, on_duplicates)
     for row in M.quality_status_counts(gold["gold_fact_invoices"]).collect():
         log.info("data quality %s: %d invoices", row["data_quality_status"], row["invoices"])
     return gold["gold_fact_invoices"]
 
 
+def publish_star(spark: SparkSession, header_log: DataFrame, item_log: DataFrame, out: str,
+                 on_duplicates: str = "report") -> dict[str, DataFrame]:
+    """Writes the current state, silver and gold of an extraction log; returns the gold tables."""
+    silver = write_silver(spark, header_log, item_log, out)
+    dups = K.duplicate_invoice_numbers(read_table(spark, out, "current_headers"))
+    return write_gold(spark, silver, out, dups, on_duplicates)
+
+
 def documents_to_gold_star(spark: SparkSession, root: str, out: str | None = None,
                            on_duplicates: str = "report") -> DataFrame:
     """Whole chain: landed PDFs, raw extraction tables, silver, gold.

@@ -74,6 +74,26 @@ def write_tables(frames: dict[str, DataFrame], root: str, fmt: str = "parquet",
         return {name: f.result() for name, f in futures.items()}
 
 
+def table_of_name(spark: SparkSession, root: str, name: str, database: str | None = None,
+                  fmt: str = "parquet") -> DataFrame:
+    """Lets a catalog name point to a stored table and reads the table by that name.
+
+    A name that exists is moved to the new files; the files it pointed to are
+    left alone, so queries that still read them go on. It must hold the same
+    columns.
+    """
+    full_name = f"{database}.{name}" if database else name
+    stored = read_table(spark, root, name, fmt)
+    if not spark.catalog.tableExists(full_name):
+        return spark.catalog.createTable(full_name, path=os.path.join(root, name), source=fmt)
+    if spark.table(full_name).dtypes != stored.dtypes:
+        raise ValueError(f"the catalog table {full_name} has other columns than the one to publish")
+    location = os.path.join(root, name).replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {full_name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(full_name)
+    return spark.table(full_name)
+
+
 def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Declared column names, order and types; extra columns are dropped."""
     return df.to(schema)
