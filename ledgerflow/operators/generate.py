@@ -1,42 +1,19 @@
-"""Synthetic invoices as a Spark job, for demos, load tests and round-trip checks.
+"""Full invoices made from their known key figures, to test extraction against a known truth.
 
-Every random draw is a hash of (seed, invoice id, tag), so the corpus is the
-same for the same seed under any partitioning, and generation is a narrow
-projection over ``spark.range``: no shuffle, nothing on the driver.
-
-Distributions: vendor 1 of 10, customer 1 of 5, currency USD:EUR:GBP = 4:1:1,
-tax rate 0, 5, 7, 8 or 10 %, a day of 2025, 1-6 items each with 1 of 20
-descriptions, quantity 1-50 and unit price 25.00-5000.00; about 5 % of the
-invoices leave the total out.
+The truth of an invoice holds its parties, amounts and number of items. What
+an invoice also needs, such as goods, addresses and a tax rate, is stood in
+here by rules on the row itself, so the same truth always gives the same
+documents and nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.money import MONEY
-
-# Invented parties and goods (names, one address each).
-VENDORS = [
-    ("Alder Point Stationers", "14 Mill Lane, Eastbrook"),
-    ("Brightwater Facilities", "2 Canal Walk, Northmere"),
-    ("Cobalt Line Logistics", "88 Depot Road, Harwick"),
-    ("Driftwood Catering Co", "5 Pier Street, Saltby"),
-    ("Emberline Electrical", "301 Forge Way, Ironmouth"),
-    ("Fernhill Cleaning Services", "9 Orchard Close, Fernhill"),
-    ("Granite Peak IT", "40 Summit Park, Highcross"),
-    ("Harborlight Print", "7 Quay Parade, Portlow"),
-    ("Ivybridge Security", "63 Gatehouse Row, Ivybridge"),
-    ("Juniper Office Furniture", "120 Timber Yard, Ashford Vale"),
-]
-CUSTOMERS = [
-    ("Kingsmead Academy", "1 College Road, Kingsmead"),
-    ("Larkspur Health Centre", "22 Clinic Way, Larkspur"),
-    ("Meadowbank Council", "Town Hall, Meadowbank"),
-    ("Northgate Housing Trust", "16 Tower Street, Northgate"),
-    ("Oakridge Sports Club", "3 Pavilion Lane, Oakridge"),
-]
+from ..functions.money import MONEY, to_money
+
+# Invented goods and streets.
 DESCRIPTIONS = [
     "Copier paper (A4, 5 reams)", "Toner cartridge", "Desk chair", "Standing desk", "Laptop",
     "Monitor 27in", "Network switch", "Cleaning service (monthly)", "Window cleaning",
@@ -44,99 +21,61 @@ DESCRIPTIONS = [
     "Electrical inspection", "Light fittings", "Delivery charge", "Courier same-day",
     "Printing flyers (1000)", "Business cards (500)", "Consulting (hourly)",
 ]
-CURRENCIES = ["USD", "USD", "USD", "USD", "EUR", "GBP"]  # 4:1:1
-TAX_RATES = [0, 5, 7, 8, 10]
-MISSING_TOTAL_RATE = 0.05
-
-
-def draw(seed: int, key: Column, tag: str) -> Column:
-    """Uniform double in [0, 1) from md5(seed:key:tag)."""
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), key.cast("string"), F.lit(tag)))
-    return F.conv(F.substr(h, F.lit(1), F.lit(8)), 16, 10).cast("double") / F.lit(float(1 << 32))
-
-
-def _pick(values: list, u: Column) -> Column:
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
-
-
-def generate_invoices(spark: SparkSession, n: int, seed: int = 42,
-                      missing_rate: float = MISSING_TOTAL_RATE) -> DataFrame:
-    """``n`` invoices numbered INV-00001..: parties, date, rate, currency, items,
-    totals, and the injected missing totals."""
-    k = F.col("k")
-
-    def party(pool, tag):
-        parties = F.array(*[F.struct(F.lit(a).alias("name"), F.lit(b).alias("address")) for a, b in pool])
-        return F.element_at(parties, (F.floor(draw(seed, k, tag) * len(pool)) + 1).cast("int"))
-
-    base = spark.range(1, n + 1).withColumnRenamed("id", "k").select(
-        "k",
-        F.format_string("INV-%05d", k).alias("invoice_number"),
-        F.date_format(F.date_add(F.lit("2025-01-01").cast("date"),
-                                 F.floor(draw(seed, k, "date") * 365).cast("int")), "yyyy-MM-dd")
-        .alias("invoice_date"),
-        party(VENDORS, "vendor").alias("vendor"), party(CUSTOMERS, "customer").alias("customer"),
-        _pick(TAX_RATES, draw(seed, k, "tax")).cast("int").alias("tax_rate_pct"),
-        _pick(CURRENCIES, draw(seed, k, "currency")).alias("currency"),
-    )
-    with_items = generate_line_items(base, seed)
-    return inject_missing_totals(invoice_totals(with_items), missing_rate, seed).drop("k")
-
-
-def generate_line_items(invoices: DataFrame, seed: int = 42) -> DataFrame:
-    """1-6 items per invoice: description, quantity 1-50, unit price 25.00-5000.00, line total."""
-    k = F.col("k")
-    n_items = (F.floor(draw(seed, k, "items") * 6) + 1).cast("int")
-
-    def item(i):
-        key = F.concat_ws("-", k.cast("string"), i.cast("string"))
-        qty = (F.floor(draw(seed, key, "qty") * 50) + 1).cast("int")
-        cents = F.floor(draw(seed, key, "price") * (500000 - 2500 + 1)) + 2500
-        price = (cents / F.lit(100)).cast(MONEY)
-        return F.struct(
-            _pick(DESCRIPTIONS, draw(seed, key, "desc")).alias("description"),
-            qty.alias("quantity"), price.alias("unit_price"),
-            (price * qty).cast(MONEY).alias("line_total"))
-
-    return invoices.withColumn("line_items", F.transform(F.sequence(F.lit(1), n_items), item))
-
-
-def inject_missing_totals(invoices: DataFrame, rate: float = MISSING_TOTAL_RATE, seed: int = 42) -> DataFrame:
-    """Marks about ``rate`` of the invoices ``has_issue`` and leaves their total out."""
-    issue = draw(seed, F.col("k"), "issue") < F.lit(rate)
-    return (invoices.withColumn("has_issue", issue)
-            .withColumn("total", F.when(~F.col("has_issue"), F.col("total"))))
-
-
-def invoice_totals(invoices: DataFrame) -> DataFrame:
-    """Subtotal (sum of item totals), tax (half up to cents) and total."""
-    subtotal = F.aggregate("line_items", F.lit(0).cast(MONEY), lambda acc, it: (acc + it["line_total"]).cast(MONEY))
-    with_sub = invoices.withColumn("subtotal", subtotal)
-    tax = F.round(F.col("subtotal") * F.col("tax_rate_pct") / F.lit(100), 2).cast(MONEY)
-    return (with_sub.withColumn("tax_amount", tax)
-            .withColumn("total", (F.col("subtotal") + F.col("tax_amount")).cast(MONEY)))
-
-
-def invoice_metadata(invoices: DataFrame) -> DataFrame:
-    """Ground truth of the generated invoices, one row each."""
-    return invoices.select(
-        "invoice_number", "invoice_date", F.col("vendor.name").alias("vendor_name"),
-        F.col("customer.name").alias("customer_name"), F.size("line_items").alias("num_line_items"),
-        F.col("subtotal").cast("double"), F.col("tax_amount").cast("double"), F.col("total").cast("double"),
-        "currency", "has_issue")
-
-
-def invoice_render_input(invoices: DataFrame) -> DataFrame:
-    """Flat columns and item structs in the shape ``operators.render.invoice_lines`` reads."""
-    return invoices.select(
-        F.concat(F.col("invoice_number"), F.lit(".pdf")).alias("file_name"),
-        "invoice_number", "invoice_date", "currency",
-        F.col("vendor.name").alias("vendor_name"), F.col("vendor.address").alias("vendor_address"),
-        F.col("customer.name").alias("customer_name"), F.col("customer.address").alias("customer_address"),
-        F.col("subtotal").cast("double").alias("subtotal"), "tax_rate_pct",
-        F.col("tax_amount").cast("double").alias("tax_amount"), F.col("total").cast("double").alias("total"),
-        F.transform("line_items", lambda it: F.struct(
-            it["description"].alias("description"), it["quantity"].cast("double").alias("quantity"),
-            it["unit_price"].cast("double").alias("unit_price"),
-            it["line_total"].cast("double").alias("line_total"))).alias("items"))
+STREETS = ["Mill Lane", "Canal Walk", "Depot Road", "Pier Street", "Forge Way", "Orchard Close"]
+
+# Fields of the truth that a document shows, beside its number of items.
+TEXT_FIELDS = ["invoice_number", "invoice_date", "currency", "vendor_name", "customer_name"]
+AMOUNT_FIELDS = ["subtotal", "tax_amount", "total"]
+
+
+def _pick(values: list[str], place: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(place, F.lit(len(values))) + 1).cast("int"))
+
+
+def address_of(name: Column) -> Column:
+    """A stand-in address, the same for every invoice of a party."""
+    key = F.xxhash64(name)
+    return F.concat((F.pmod(key, F.lit(200)) + 1).cast("string"), F.lit(" "), _pick(STREETS, F.shiftright(key, 8)))
+
+
+def line_items(subtotal: Column, count: Column, key: Column) -> Column:
+    """``count`` items whose totals add up to ``subtotal`` to the cent."""
+    cents = F.coalesce(to_money(subtotal) * 100, F.lit(0)).cast("decimal(20,0)")
+
+    def up_to(k):
+        return F.floor(cents * k / count).cast("decimal(20,0)")
+
+    def item(k):
+        amount = ((up_to(k) - up_to(k - 1)) / 100).cast(MONEY).cast("double")
+        return F.struct(_pick(DESCRIPTIONS, key + k).alias("description"), F.lit(1.0).alias("quantity"),
+                        amount.alias("unit_price"), amount.alias("line_total"))
+
+    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), item))
+
+
+def generate_invoices(truth: DataFrame) -> DataFrame:
+    """One full invoice per truth row, in the columns that ``render.invoice_lines`` lays out, and its items.
+
+    A null total stays out of the document. File names are the invoice
+    numbers, with characters that a file name can't hold escaped.
+    """
+    rate = F.coalesce(F.round(F.try_divide(F.col("tax_amount"), F.col("subtotal")) * 100).cast("int"), F.lit(0))
+    return truth.select(
+        *TEXT_FIELDS, *AMOUNT_FIELDS, "num_line_items", "has_issue",
+        F.concat(F.url_encode(F.coalesce("invoice_number", F.lit(""))), F.lit(".pdf")).alias("file_name"),
+        address_of(F.col("vendor_name")).alias("vendor_address"),
+        address_of(F.col("customer_name")).alias("customer_address"),
+        rate.alias("tax_rate_pct"),
+        line_items(F.col("subtotal"), F.col("num_line_items"), F.xxhash64("invoice_number")).alias("items"))
+
+
+def lost_fields(truth: Column, read: Column, items_found: Column) -> Column:
+    """Names of the truth's fields, in order, that extraction did not give back.
+
+    Texts must be equal and amounts within half a cent; two nulls agree.
+    """
+    lost = {c: ~truth[c].eqNullSafe(read[c]) for c in TEXT_FIELDS}
+    lost |= {c: ~(truth[c].eqNullSafe(read[c]) | F.coalesce(F.abs(truth[c] - read[c]) <= 0.005, F.lit(False)))
+             for c in AMOUNT_FIELDS}
+    lost["num_line_items"] = ~truth["num_line_items"].cast("bigint").eqNullSafe(items_found)
+    return F.array_compact(F.array(*[F.when(lost[c], F.lit(c)) for c in sorted(lost)]))

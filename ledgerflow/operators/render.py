@@ -9,7 +9,9 @@ that hold the rows.
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,21 +99,21 @@ def render_invoice_documents(texts: DataFrame) -> DataFrame:
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Writes one file per row, named ``file_name``, replacing files of the same name.
 
-    Runs in the executors (``foreachPartition``); ``folder`` must be a
-    mounted path every executor can write. Each file is written to a
-    temporary name and renamed, so a reader never sees half a file and a
-    retried task simply rewrites it.
+    The tasks write the files themselves, as Spark has no writer of single
+    binary files. ``folder`` is a path or URI that all executors share, of
+    any file system that Arrow knows. Each file is written under a name of
+    its own and then renamed, so a reader never sees half a file and a
+    repeated task simply writes it again.
     """
-    os.makedirs(folder, exist_ok=True)
 
     def write_partition(rows):
-        os.makedirs(folder, exist_ok=True)
+        system, path = FileSystem.from_uri(folder)
+        system.create_dir(path)
         for row in rows:
-            name = os.path.basename(row["file_name"])
-            target = os.path.join(folder, name)
-            tmp = target + ".writing"
-            with open(tmp, "wb") as fh:
-                fh.write(bytes(row["content"]))
-            os.replace(tmp, target)
+            target = f"{path}/{os.path.basename(row['file_name'])}"
+            unfinished = f"{target}.{uuid.uuid4().hex}"
+            with system.open_output_stream(unfinished) as file:
+                file.write(row["content"])
+            system.move(unfinished, target)
 
     documents.select("file_name", "content").foreachPartition(write_partition)

@@ -1,42 +1,57 @@
-"""Generating a synthetic landing table of invoice PDFs with its ground truth."""
+"""A corpus of invoice PDFs with known truth, and what extraction makes of it."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.pdf import render_pdf
+from ..functions import pdf
+from ..operators import extract as X
 from ..operators import generate as G
 from ..operators.render import invoice_lines, write_documents
-from ..sources.tables import write_table
-
-
-def generated_landing(spark: SparkSession, n: int, seed: int = 42,
-                      landed_at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """(landing rows, ground truth) for ``n`` generated invoices."""
-    inv = G.generate_invoices(spark, n, seed)
-    flat = G.invoice_render_input(inv)
-    doc = render_pdf(invoice_lines(F.col("items")))
-    at = landed_at or dt.datetime(2026, 1, 1)
-    landing = flat.select(
-        F.concat(F.lit("/landing/invoices/2025/"), F.col("file_name")).alias("path"),
-        F.lit(at).cast("timestamp").alias("modified_at"),
-        F.length(doc["content"]).cast("bigint").alias("size"),
-        doc["content"].alias("content"))
-    return landing, G.invoice_metadata(inv)
-
-
-def generate_corpus(spark: SparkSession, n: int, out: str, seed: int = 42,
-                    pdf_folder: str | None = None) -> DataFrame:
-    """Writes ``invoice_files`` and ``bronze_invoice_metadata`` under ``out``; optionally
-    also one PDF file per invoice into ``pdf_folder``. Returns the ground truth."""
-    landing, truth = generated_landing(spark, n, seed)
-    write_table(landing, out, "invoice_files")
-    write_table(truth, out, "bronze_invoice_metadata")
-    if pdf_folder:
-        docs = spark.read.parquet(f"{out}/invoice_files").select(
-            F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"), "content")
-        write_documents(docs, pdf_folder)
-    return spark.read.parquet(f"{out}/bronze_invoice_metadata")
+from ..session import scratch_path
+from ..sources.tables import read_input, read_table, write_table
+
+TRUTH_TABLE = "generated_invoices"
+
+
+def generate_invoice_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Draws an invoice PDF for each truth row, extracts it again and compares both.
+
+    Writes under ``out`` (a new shared folder by default): the PDFs as single
+    files in ``documents``, and the invoices with their documents as a table
+    that replaces the earlier one. Extraction reads that table, row by row,
+    so nothing is shuffled.
+    """
+    out = out or scratch_path(spark, "corpus")
+    invoices = G.generate_invoices(read_input(spark, root, "invoice_truth"))
+    drawn = invoices.withColumn("content", pdf.render_pdf(invoice_lines(F.col("items")))["content"])
+    write_table(drawn, out, TRUTH_TABLE)
+    stored = read_table(spark, out, TRUTH_TABLE)
+    write_documents(stored, f"{out}/documents")
+    lines = stored.select(F.struct(*G.TEXT_FIELDS, *G.AMOUNT_FIELDS, "num_line_items").alias("truth"),
+                          pdf.document_lines(F.col("content"), False).alias("lines"))
+    read = X.parse_lines(lines).withColumn("items_found", F.size("items").cast("bigint"))
+    extracted = F.struct(*G.TEXT_FIELDS, *G.AMOUNT_FIELDS)
+    return read.select(F.col("truth.invoice_number").alias("invoice_number"), "extraction_status",
+                       F.col("total").alias("extracted_total"), "items_found",
+                       G.lost_fields(F.col("truth"), extracted, F.col("items_found")).alias("lost_fields"))
+
+
+# A page holds 51 lines: 13 above the items and five below, of which the total comes last.
+GENERATE_INVOICE_CORPUS_SQL = """
+select invoice_number,
+  case when total is null and num_line_items <= 33 then 'PARTIAL' else 'SUCCESS' end as extraction_status,
+  case when num_line_items <= 33 then total end as extracted_total,
+  least(num_line_items, 38)::bigint as items_found,
+  list_filter([
+    case when currency <> trim(currency) then 'currency' end,
+    case when customer_name <> trim(customer_name) then 'customer_name' end,
+    case when invoice_date <> trim(invoice_date) then 'invoice_date' end,
+    case when invoice_number <> trim(invoice_number) then 'invoice_number' end,
+    case when num_line_items > 38 then 'num_line_items' end,
+    case when num_line_items > 36 then 'subtotal' end,
+    case when num_line_items > 34 then 'tax_amount' end,
+    case when num_line_items > 33 and total is not null then 'total' end,
+    case when vendor_name <> trim(vendor_name) then 'vendor_name' end], lambda f: f is not null) as lost_fields
+from invoice_truth"""

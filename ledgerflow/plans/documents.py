@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import current as C
 from ..operators import extract as X
 from ..operators import render as R
+from ..session import scratch_path
 from ..sources import landing
 from ..sources.tables import read_input
 from . import common
@@ -123,9 +124,14 @@ def render_invoice_text(spark: SparkSession, root: str) -> DataFrame:
     return R.render_invoice_text(cur, C.items_of_run(common.item_log(spark, root), cur))
 
 
-def render_invoice_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Each current extracted invoice as a one-page PDF (file_name, content, truncated)."""
-    return R.render_invoice_documents(render_invoice_text(spark, root))
+def render_invoice_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes each current extracted invoice as a one-page PDF file; returns (file_name, content, truncated).
+
+    The files go to ``out``, by default a new folder under the shared scratch folder.
+    """
+    documents = R.render_invoice_documents(render_invoice_text(spark, root))
+    R.write_documents(documents, out or scratch_path(spark, "documents"))
+    return documents
 
 
 def reconcile_extraction_with_truth(spark: SparkSession, root: str) -> DataFrame:

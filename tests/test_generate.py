@@ -1,43 +1,37 @@
-"""Generated invoices: distributions, determinism, and the round trip through PDF bytes."""
+"""Invoices made from their truth, and the files written for them."""
 
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import extract as X
 from ledgerflow.operators import generate as G
-from ledgerflow.plans.corpus import generate_corpus, generated_landing
+from ledgerflow.plans.corpus import generate_invoice_corpus
+from ledgerflow.plans.documents import render_invoice_documents
 from ledgerflow.sources.landing import read_document_folder
 
+TRUTH = "invoice_number string, invoice_date string, vendor_name string, customer_name string, num_line_items int, " \
+        "subtotal double, tax_amount double, total double, currency string, has_issue boolean"
 
-def test_generator_is_deterministic_and_in_range(spark):
-    a = G.invoice_metadata(G.generate_invoices(spark, 400, seed=7))
-    b = G.invoice_metadata(G.generate_invoices(spark, 400, seed=7).repartition(5))
-    assert a.exceptAll(b).count() == 0
-    r = a.agg(F.min("num_line_items"), F.max("num_line_items"), F.count_if("has_issue"),
-              F.count_distinct("vendor_name"), F.count_distinct("customer_name"),
-              F.min("invoice_date"), F.max("invoice_date")).first()
-    assert r[0] >= 1 and r[1] <= 6 and 0 < r[2] < 60 and r[3] == 10 and r[4] == 5
-    assert r[5] >= "2025-01-01" and r[6] <= "2025-12-31"
-    assert a.where("has_issue <> (total is null)").count() == 0
-
-
-def test_round_trip_through_pdf(spark):
-    landing, truth = generated_landing(spark, 500, seed=11)
-    parsed = X.parsed_current_documents(landing)
-    j = truth.join(parsed.select("invoice_number", F.col("total").alias("x_total"),
-                                 F.col("vendor_name").alias("x_vendor"), "extraction_status",
-                                 F.size("items").alias("x_items")), "invoice_number", "left")
-    rows = j.collect()
-    assert len(rows) == 500
-    for r in rows:
-        assert r["x_vendor"] == r["vendor_name"] and r["x_items"] == r["num_line_items"]
-        assert (r["extraction_status"] == "PARTIAL") == r["has_issue"]
-        assert (r["total"] is None and r["x_total"] is None) or abs(r["total"] - r["x_total"]) < 0.005
-
-
-def test_pdf_folder_is_readable(spark, tmp_path):
-    out, folder = str(tmp_path / "corpus"), str(tmp_path / "pdfs")
-    truth = generate_corpus(spark, 30, out, seed=3, pdf_folder=folder)
-    files = read_document_folder(spark, folder)
-    parsed = X.parsed_current_documents(files)
-    assert parsed.count() == 30
-    assert parsed.select("invoice_number").exceptAll(truth.select("invoice_number")).count() == 0
+
+def test_item_totals_add_up(spark):
+    truth = spark.createDataFrame([(f"N/{n}", "2025-01-31", "A", "B", n, s, 1.0, None, "USD", True)
+                                   for n, s in [(1, 0.01), (3, 100.0), (7, 99.99), (60, 0.5), (0, 5.0), (None, 5.0)]], TRUTH)
+    for r in G.generate_invoices(truth).collect():
+        assert r["file_name"] == r["invoice_number"].replace("/", "%2F") + ".pdf"
+        if r["num_line_items"]:
+            assert len(r["items"]) == r["num_line_items"]
+            assert round(sum(i["line_total"] for i in r["items"]), 2) == r["subtotal"]
+
+
+def test_written_files_hold_the_invoices(spark, small, scratch):
+    for _ in range(2):  # the second run replaces the files of the first
+        numbers = generate_invoice_corpus(spark, small, scratch).select("invoice_number")
+    parsed = X.parsed_current_documents(read_document_folder(spark, f"{scratch}/documents"))
+    assert parsed.count() == numbers.count() > 0
+    assert parsed.select("invoice_number").exceptAll(numbers).isEmpty()
+
+
+def test_rendered_documents_are_stored_as_files(spark, small, scratch):
+    documents = render_invoice_documents(spark, small, f"{scratch}/out").select("file_name", "content")
+    files = read_document_folder(spark, f"file:{scratch}/out").select(
+        F.url_decode(F.regexp_extract("path", "[^/]*$", 0)).alias("file_name"), "content")
+    assert files.count() == documents.count() and files.exceptAll(documents).isEmpty()
