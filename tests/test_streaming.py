@@ -111,3 +111,20 @@ def test_dedupe_resent_files(spark, request, which):
         select arg_min(path, (modified_at, path)) as path, min(modified_at) as modified_at, count(*) as copies
         from v group by content""").fetchall()
     compare(got, expected, ["path", "modified_at", "copies"])
+
+
+def test_kept_files_are_extracted_once_across_a_restart(spark, medium, dirs):
+    paths = _split(medium, "invoice_files", dirs["staged"], 4)
+    schema = read_input(spark, medium, "invoice_files").schema
+    for landed in (2, 4):
+        _land(paths, dirs["landing"], landed)
+        S.dedupe_stream(S.folder_stream(spark, dirs["landing"], schema, max_files=1), dirs["out"], dirs["ckpt"])
+        S.extract_kept_stream(spark, dirs["out"], dirs["ckpt"] + "-kept")
+    kept = S.read_stream_dedupe(spark, dirs["out"]).select("path", "modified_at")
+    columns = ["path", "modified_at", *X.HEADER_COLUMNS]
+    got = S.read_kept_headers(spark, dirs["out"]).select(*columns)
+    parsed = X.distinct_versions(X.parse_lines(X.with_lines(read_input(spark, medium, "invoice_files"))))
+    expected = parsed.join(kept, ["path", "modified_at"])
+    assert got.count() == kept.count() and got.exceptAll(expected.select(*columns)).isEmpty()
+    contents = spark.read.parquet(f"{dirs['out']}/kept_items")
+    assert contents.count() == expected.selectExpr("sum(size(items))").first()[0]
