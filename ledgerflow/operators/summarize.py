@@ -123,8 +123,6 @@ def summarize(invoices: DataFrame, items: DataFrame, measures=None, by=(), filte
 
     result = None
     inv_wanted = [m for m in measures if m in INVOICE_MEASURES]
-    if "spend_mom_change" in measures and not {"year", "month_number"} <= set(by_inv):
-        raise ValueError("spend_mom_change is shown by month: group by year and month_number")
     if inv_wanted:
         aggs = _invoice_aggs()
         plain = [m for m in aggs if not (m in OWN_FILTER and (OWN_FILTER[m][0] in by_inv
@@ -171,30 +169,31 @@ def summarize(invoices: DataFrame, items: DataFrame, measures=None, by=(), filte
 
 
 def _mom_by(inv: DataFrame, by: list[str], filters: dict) -> DataFrame:
-    """Month-over-month change of spend for every group of ``by`` (which holds year and
-    month_number), with the model's time-comparison rules.
+    """Month-over-month change of spend for every group of ``by``, with the model's time-comparison rules.
 
-    Spend ignores the caller's date filters and keeps the others. Each group
-    gets every month from its first month with invoices to the last month of
-    the calendar, so a month without spend after one with spend gives -1.0;
-    the window runs over one group's months, bounded by the calendar.
+    A group's months are those of its year, quarter and so on, or the whole
+    calendar. The spend of the last of them is compared with that of all of
+    them moved back by one month. A group without spend in its last month
+    after earlier spend gives -1.0. Spend ignores the caller's date filters,
+    which choose the months instead, and keeps the others.
     """
-    from pyspark.sql import Window
-
+    periods = [c for c in by if c in MONTH_COLUMNS]
     other = [c for c in by if c not in MONTH_COLUMNS]
+    if set(other) & set(DATE_COLUMNS):
+        raise ValueError("spend_mom_change compares months: group by months or longer periods")
     scope = apply_filters(inv, {k: v for k, v in filters.items() if k not in DATE_COLUMNS})
     dated = scope.where(F.col("date_key").isNotNull()).withColumn("ms", F.trunc("date_key", "month"))
     monthly = dated.groupBy(*other, "ms").agg(money_sum(F.col("total_amount")).alias("_spend"))
-    spans = monthly.groupBy(*other).agg(F.min("ms").alias("_first"))
-    last = monthly.agg(F.max("ms").alias("_last"))
-    grid = attach_scalar(spans, last).select(
-        *other, F.explode(F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("ms"))
-    series = join_on_keys(grid, monthly, other + ["ms"], "left")
-    w = Window.partitionBy(*other).orderBy("ms") if other else Window.orderBy("ms")
-    prev = F.lag("_spend").over(w)
-    change = (F.coalesce(F.col("_spend"), F.lit(0)) - prev).cast("double") / prev.cast("double")
-    mom = series.select(*other, "ms", F.when(prev != 0, change).alias("spend_mom_change"))
-    mom = mom.select("*", *calendar_attributes(F.col("ms")))
-    month_filters = {k: v for k, v in filters.items() if k in MONTH_COLUMNS}
-    mom = apply_filters(mom, month_filters)
-    return mom.select(*by, "spend_mom_change")
+    span = inv.agg(F.trunc(F.min("date_key"), "month").alias("lo"), F.trunc(F.max("date_key"), "month").alias("hi"))
+    months = (span.where(F.col("lo").isNotNull())
+              .select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("ms"))
+              .select("ms", *calendar_attributes(F.col("ms"))))
+    months = apply_filters(months, {k: v for k, v in filters.items() if k in MONTH_COLUMNS}).select("ms", *periods)
+    last = months.groupBy(*periods).agg(F.max("ms").alias("ms"))
+    now = monthly.join(last, "ms").withColumnRenamed("_spend", "_now")
+    before = monthly.withColumn("ms", F.add_months("ms", 1)).join(months, "ms").withColumnRenamed("_spend", "_before")
+    both = (now.unionByName(before, allowMissingColumns=True).groupBy(*by)
+            .agg(money_sum(F.col("_now")).alias("_now"), money_sum(F.col("_before")).alias("_before")))
+    change = (F.coalesce(F.col("_now"), F.lit(0)) - F.col("_before")).cast("double")
+    return both.select(*by, F.when(F.col("_before") != 0, F.try_divide(change, F.col("_before").cast("double")))
+                       .alias("spend_mom_change"))

@@ -15,7 +15,7 @@ import pytest
 from ledgerflow.operators import calendar as cal
 from ledgerflow.operators import current as C
 from ledgerflow.operators import measures as M
-from ledgerflow.plans import common, reports
+from ledgerflow.plans import common, history, reports
 from ledgerflow.operators.silver import silver_line_items
 from ledgerflow.operators.summarize import invoice_rows, summarize
 from ledgerflow.plans.common import HEADER_LOG_COLUMNS
@@ -140,3 +140,12 @@ def test_summaries_count_every_invoice_and_item_once(spark, request, which):
                                          by=["vendor_name"]).collect()
     for measure in ("total_spend", "invoice_count", "line_item_count"):
         assert sum(row[measure] or 0 for row in vendors) == total[measure]
+
+
+@pytest.mark.parametrize("grain,by", [("all", []), ("year", ["year"]), ("quarter", ["year", "quarter"]), ("month", ["year", "month_number"])])
+def test_change_is_the_same_as_in_the_period_report(spark, small, grain, by):
+    got = reports.summarize_measures(spark, small, ["spend_mom_change"], by=["vendor_name", *by])
+    expected = history.spend_change_by_vendor_and_period(spark, small).where(
+        f"scope = 'vendor' and grain = '{grain}' and change is not null")
+    assert sorted((str(r[0]), round(r[-1], 9)) for r in got.collect()) == sorted(
+        (str(r["vendor_name"]), round(r["change"], 9)) for r in expected.collect())
