@@ -69,20 +69,25 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, learn:
     """Texts and 0/1 labels of a bounded sample of the labelled documents, collected.
 
     ``learn`` says which label rows may be used; rows with a null label or id
-    are left out. The sample takes whole documents in the order of a hash of
-    their id until either bound is met, so it is the same on every run.
-    Returns columns ``text`` and ``label``.
+    are left out, and a document with both labels counts as 1. The sample
+    takes whole documents in the order of a hash of their id until either
+    bound is met, so it is the same on every run. Of rows that repeat an id
+    the one with the shortest text is taken, however many there are. Texts
+    longer than a sixteenth of ``max_chars`` are left out, as a few of them
+    would use up the sample. Returns columns ``text`` and ``label``.
     """
-    order = F.xxhash64(F.col("doc_id"), F.lit(17))
     picked = (labels.where(learn & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
-              .select("doc_id", F.col(label).cast("int").alias("label"), order.alias("place"))
-              .dropDuplicates(["doc_id"])
+              .groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+              .withColumn("place", F.xxhash64("doc_id", F.lit(17)))
               .orderBy("place", "doc_id").limit(max_rows))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sizes = (texts.select("doc_id", F.length("text").alias("chars"))
-             .join(F.broadcast(picked), "doc_id").drop("label")
-             .withColumn("total", F.sum("chars").over(Window.orderBy("place", "doc_id")
-                                                      .rowsBetween(Window.unboundedPreceding, 0)))
-             .where(F.col("total") <= max_chars).select("doc_id").distinct())
-    rows = texts.join(F.broadcast(picked.join(sizes, "doc_id")), "doc_id")
-    return rows.orderBy("place", "doc_id", "text").select("text", "label").toPandas()
+    version = F.struct(F.length("text").alias("chars"), F.xxhash64("text").alias("hash"))
+    # At most one small row for each picked document from here on.
+    versions = (texts.select("doc_id", version.alias("version")).join(F.broadcast(picked), "doc_id")
+                .groupBy("doc_id", "label", "place").agg(F.min("version").alias("version"))
+                .where(F.col("version.chars") <= max_chars // 16))
+    upto = F.sum("version.chars").over(Window.orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    chosen = versions.withColumn("upto", upto).where(F.col("upto") <= max_chars).drop("upto")
+    rows = (texts.withColumn("version", version).join(F.broadcast(chosen), ["doc_id", "version"])
+            .dropDuplicates(["doc_id"]).select("place", "doc_id", "text", "label").toPandas())
+    return rows.sort_values(["place", "doc_id"], ignore_index=True)[["text", "label"]]
