@@ -117,7 +117,8 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFra
     Both tables hold an integer id and a vector of whole numbers. Returns
     ``(query_id, rank, vec_id, score)``, ties going to the smaller id; a query
     gets all rows if there are fewer than ``k``. Rows with the query's id don't
-    count for it. Null vectors, null ids and vectors with null or non-finite
+    count for it. Repeated rows are ranked one by one; of queries that share an
+    id the one with the least vector is searched for. Null vectors, null ids and vectors with null or non-finite
     components take no part. Vectors of unequal length meet on their common
     components.
 
@@ -135,7 +136,7 @@ def top_inner_products(spark: SparkSession, vectors: DataFrame, queries: DataFra
     longest = rows.agg(F.max(norm)).first()[0] or 0.0
     schema = "query_id bigint, vec_id bigint, score bigint"
     spark.createDataFrame([], schema).write.parquet(f"{path}/block=0")
-    for number, block in enumerate(_query_blocks(shape(queries)), 1):
+    for number, block in enumerate(_query_blocks(shape(queries).groupBy("id").agg(F.min("vector"))), 1):
         ids = np.array([row[0] for row in block], np.int64)
         matrix = as_matrix([row[1] for row in block], max(len(row[1]) for row in block))
         shared = spark.sparkContext.broadcast((ids, matrix, _kth_scores(spark, rows, ids, matrix, k, longest)))

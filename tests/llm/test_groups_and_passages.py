@@ -84,6 +84,13 @@ def test_nearest_vectors(spark, count):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_repeated_vectors(spark):
+    rows = spark.createDataFrame([(1, [2.0, 1.0])] * 2 + [(1, [5.0, 5.0])] + [(2, [1.0, 0.0])] * 2 + [(3, [1.0, 0.0])],
+                                 "vec_id bigint, embedding array<double>")
+    got = nearest.top_inner_products(spark, rows, rows.where("vec_id = 1"), 5).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 2), (1, 2, 2, 2), (1, 3, 3, 2)]
+
+
 def test_shards(spark, odd_documents, scratch):
     rows = sharding.shard_documents(spark, odd_documents, shards=3, map_path=scratch)
     got = rows.collect()
