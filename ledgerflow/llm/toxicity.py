@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,12 +21,14 @@ TRAIN_ROWS = 8_000
 TRAIN_CHARS = 20_000_000
 #: Shortest term, and the lengths from which one and two spelling errors are allowed.
 SHORTEST = 4
-ONE_ERROR, TWO_ERRORS = 6, 10
+ONE_ERROR, TWO_ERRORS = 4, 10
 THRESHOLD = 0.5
 #: Characters on each side of a match in which quotation marks and other matches count.
 CONTEXT = 80
 
 _WORD = re.compile(r"[^\W\d_]+")
+_RUN = re.compile(r"[^\W_]+")
+_MIXED = re.compile(r"(?<![^\W_])(?:[^\W\d_]+\d|\d+[^\W\d_])[^\W_]*")
 _OPENING, _CLOSING = "\"“„«‘", "\"”“»’"
 
 
@@ -34,6 +37,11 @@ def letters(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if isinstance(text, str) else []
 
 
+def mixed_words(text: str | None) -> list[str]:
+    """Lower-case words of letters and digits, in which a digit may stand for a letter."""
+    return _MIXED.findall(text.lower()) if isinstance(text, str) else []
+
+
 def allowed_errors(term: str) -> int:
     return 0 if len(term) < ONE_ERROR else 1 if len(term) < TWO_ERRORS else 2
 
@@ -45,15 +53,15 @@ class FuzzyLexicon:
     word. A state of the intersection is a set of trie nodes, each with the
     errors made on the way. States and their successors are worked out when
     first needed and kept, so that a word mostly costs one lookup for each
-    letter until no term can match any more.
+    letter until no term can match any more. Terms in ``exact`` allow no errors.
     """
 
-    def __init__(self, terms: Iterable[str]):
+    def __init__(self, terms: Iterable[str], exact: Iterable[str] = ()):
         self.children: list[dict[str, int]] = [{}]
         self.limit = [0]  # the most errors allowed by any term below a node
         self.term: list[str | None] = [None]
         for term in sorted(terms):
-            node, errors = 0, allowed_errors(term.rstrip("$"))
+            node, errors = 0, 0 if term in exact else allowed_errors(term.rstrip("$"))
             self.limit[0] = max(self.limit[0], errors)
             for letter in term:
                 if letter not in self.children[node]:
@@ -128,13 +136,24 @@ class FuzzyLexicon:
 
 
 class WordTable:
-    """The distinct words of each text as numbers, which takes a few bytes a word."""
+    """The distinct words of each text as numbers, which takes a few bytes a word.
+
+    Words with digits are added after the terms are learned: they can match a
+    term, but are none themselves.
+    """
 
     def __init__(self, texts: Iterable[str | None]):
         number: dict[str, int] = {}
         self.documents = [np.array([number.setdefault(w, len(number)) for w in set(letters(t))], np.int64) for t in texts]
         self.words = list(number)
 
+    def add_mixed(self, texts: Iterable[str | None]) -> None:
+        """Add the words with digits, once the terms are learned."""
+        number = {w: k for k, w in enumerate(self.words)}
+        self.documents = [np.concatenate((own, np.array([number.setdefault(w, len(number)) for w in set(mixed_words(t))], np.int64)))
+                          for own, t in zip(self.documents, texts)]
+        self.words = list(number)
+
     def without_copies(self, labels: np.ndarray) -> list[int]:
         """One document of each label and longest word, so that near copies don't count as evidence."""
         order = sorted(range(len(self.words)), key=lambda k: (len(self.words[k]), self.words[k]))
@@ -203,6 +222,32 @@ def learn_terms(table: WordTable, labels: np.ndarray) -> list[str]:
     return terms
 
 
+def crowded_terms(terms: list[str], words: list[str], seen: np.ndarray, used: np.ndarray, ratio: float) -> set[str]:
+    """Terms among so many ordinary words that a new near spelling is likely one more of these.
+
+    Near spellings found in a single clean document tell how often a new text
+    brings up another. A term must be over twenty times as frequent in toxic
+    documents for its near spellings to count. ``seen`` and ``used`` count the
+    clean and the toxic documents with each word, ``ratio`` is toxic to clean.
+    """
+    lexicon = FuzzyLexicon(terms)
+    exact, fresh = Counter(), Counter()
+    for k, word in enumerate(words):
+        if found := lexicon.match(word):
+            if found[0] == 0:
+                exact[found[1]] += int(used[k])
+            elif seen[k] == 1 and used[k] <= 1:
+                fresh[found[1]] += 1
+    return {t for t in terms if exact[t] <= 20 * ratio * fresh[t]}
+
+
+def matching_words(text: str, hits: dict[str, int]) -> Iterator[re.Match]:
+    """Words in ``hits`` in order; a word with digits counts as a whole if none of its parts of letters matches."""
+    for run in _RUN.finditer(text):
+        parts = [part for part in _WORD.finditer(text, *run.span()) if part[0] in hits]
+        yield from parts or ([run] if run[0] in hits else [])
+
+
 def context_counts(text: str, hits: dict[str, int]) -> np.ndarray:
     """Counts of matches by kind: exact, misspelled, quoted, and near another match.
 
@@ -212,9 +257,8 @@ def context_counts(text: str, hits: dict[str, int]) -> np.ndarray:
     """
     exact = wrong = quoted = together = 0
     last = None
-    for found in _WORD.finditer(text.lower()) if hits else ():
-        if (errors := hits.get(found[0])) is None:
-            continue
+    for found in matching_words(text.lower(), hits) if hits else ():
+        errors = hits[found[0]]
         before = text[max(0, found.start() - CONTEXT):found.start()].rpartition("\n")[2]
         after = text[found.end():found.end() + CONTEXT].partition("\n")[0]
         opened = max(map(before.rfind, _OPENING)) >= 0 and before.count('"') % 2 + sum(
@@ -229,7 +273,13 @@ def context_counts(text: str, hits: dict[str, int]) -> np.ndarray:
 
 
 def features(text: str | None, hits: dict[str, int]) -> np.ndarray:
+    """Presence and amount of all plain matches, the misspelled among them, quoted ones and neighbours.
+
+    Misspelled matches are part of the first count, so they weigh as much as
+    exact ones unless the labelled texts show a difference.
+    """
     counts = context_counts(text or "", hits)
+    counts[0] += counts[1]
     return np.concatenate((counts > 0, np.log1p(counts)))
 
 
@@ -239,19 +289,30 @@ class ToxicityModel:
     def __init__(self, texts: list[str], labels: np.ndarray):
         table = WordTable(texts)
         self.terms = learn_terms(table, labels)
-        lexicon = FuzzyLexicon(self.terms)
-        matches = {k: m[0] for k, w in enumerate(table.words) if (m := lexicon.match(w))}
-        # A near spelling that clean documents use as often is a word of its own.
+        table.add_mixed(texts)
         seen, used = np.zeros((2, len(table.words)), np.int64)
         for words, label in zip(table.documents, labels):
             (used if label == 1 else seen)[words] += 1
         ratio = (int((labels == 1).sum()) + 1) / (int((labels == 0).sum()) + 1)
-        own = {k for k, errors in matches.items() if seen[k] and used[k] <= (5 if errors else 1) * ratio * seen[k]}
-        self.harmless = {table.words[k] for k in own}
-        matching = np.zeros(len(table.words), bool)
-        matching[[k for k in matches if k not in own]] = True
-        rows = [features(t, {table.words[k]: matches[k] for k in words[matching[words]].tolist()})
-                for t, words in zip(texts, table.documents)]
+        self.exact = crowded_terms(self.terms, table.words, seen, used, ratio)
+        lexicon = FuzzyLexicon(self.terms, self.exact)
+        matches = {k: m[0] for k, w in enumerate(table.words) if (m := lexicon.match(w))}
+        matching, most = np.zeros(len(table.words), bool), np.full(len(table.words), ratio)
+        matching[list(matches)] = True
+        most[[k for k, errors in matches.items() if errors]] *= 5
+
+        def harmless(words: np.ndarray, label: int | None = None) -> np.ndarray:
+            """A near spelling that clean documents use as often is a word of its own; one document can be left out."""
+            clean, toxic = seen[words] - (label == 0), used[words] - (label == 1)
+            return (clean > 0) & (toxic <= most[words] * clean)
+
+        every = np.flatnonzero(matching)
+        self.harmless = {table.words[k] for k in every[harmless(every)]}
+        rows = []
+        for text, words, label in zip(texts, table.documents, labels):
+            # Without its own document a word is judged as in a new text, so the weights allow for words never seen.
+            words = words[matching[words]]
+            rows.append(features(text, {table.words[k]: matches[k] for k in words[~harmless(words, label)].tolist()}))
         self.weights = fit_logistic(np.array(rows).reshape(len(texts), 8), np.asarray(labels, float))
 
     def hits(self, words: set[str], lexicon: FuzzyLexicon) -> dict[str, int]:
@@ -259,11 +320,11 @@ class ToxicityModel:
 
     def scores(self, texts: Iterable[str | None]) -> Iterator[float]:
         """Scores in order. Texts are taken in blocks, whose distinct words are matched once."""
-        lexicon = FuzzyLexicon(self.terms)
+        lexicon = FuzzyLexicon(self.terms, self.exact)
         texts = list(texts)
         for at in range(0, len(texts), 256):
             block = texts[at:at + 256]
-            words = [set(letters(t)) for t in block]
+            words = [{*letters(t), *mixed_words(t)} for t in block]
             hits = self.hits(set().union(*words), lexicon)
             table = np.array([features(t, {w: hits[w] for w in hits.keys() & own}) for t, own in zip(block, words)])
             yield from predict_logistic(table, self.weights).tolist()
