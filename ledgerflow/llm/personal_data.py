@@ -24,7 +24,7 @@ _PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?: ?(?:number|no\.?|nr\.?|#))? ?[:=#]? ?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+_NUMBER = re.compile(r"(?: ?(?i:number|no\.?|nr\.?|#))? ?[:=#]? ?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 _LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@[A-Za-z0-9.-]+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
@@ -40,13 +40,12 @@ def valid_iban(text: str) -> bool:
 
 
 def build_anchors() -> ahocorasick.Automaton:
-    """At-signs, plus signs, digits, schemes and the words that announce numbers."""
+    """At-signs, plus signs, digits, schemes and the words that announce numbers, in lower case."""
     anchors = ahocorasick.Automaton()
     for mark in ("@", "+", "://", *"0123456789"):
         anchors.add_word(mark, mark[0] if not mark.isdigit() else "0")
     for cue in CUES:
-        for written in (cue, cue.capitalize(), cue.upper()):
-            anchors.add_word(written, "cue")
+        anchors.add_word(cue, "cue")
     anchors.make_automaton()
     return anchors
 
@@ -64,7 +63,8 @@ def find_personal_data(text: str | None, anchors: ahocorasick.Automaton) -> list
     def add(kind: str, start: int, end: int) -> None:
         spans.append((kind, start, end))
 
-    for last, anchor in anchors.iter(text) if text else ():
+    # Only the dotted capital I has a longer lower case, which would shift the positions.
+    for last, anchor in anchors.iter(text.replace("\u0130", "i").lower()) if text else ():
         at = last
         if anchor == "0":
             if at >= ends["ip"]:
