@@ -14,9 +14,10 @@ FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-#: Runs that may be an encoded secret: long enough for the tests, with letters and digits.
-ENCODED = (r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z][A-Za-z+/_=-]*[0-9]|[+/_=-]*[0-9][0-9+/_=-]*[A-Za-z])"
-           r"[A-Za-z0-9+/_=-]{20,}+")
+#: Runs that may be an encoded secret: long enough for the tests, with letters and digits. Equals signs only
+#: pad the end, to 20 characters at least; one before more symbols parts a name from its value.
+ENCODED = (r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z][A-Za-z+/_-]*[0-9]|[+/_-]*[0-9][0-9+/_-]*[A-Za-z])"
+           r"(?:[A-Za-z0-9+/_-]{20,}+(?:=++(?![A-Za-z0-9+/_-]))?+|(?:[A-Za-z0-9+/_-]{19}=|[A-Za-z0-9+/_-]{18}==)=*+(?![A-Za-z0-9+/_-]))")
 #: Encodings, narrowest first: the strings that they write, and their symbols in order.
 ENCODINGS = {
     "hex": (r"^(?:[0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
