@@ -17,9 +17,7 @@ from ledgerflow.session import scratch_path
 BLOCK_BYTES = 6_000_000
 #: Keys counted together in one group.
 GROUP_KEYS = 1 << 20
-#: One in so many blocks serves to learn the mixture weights.
-HELD_OUT = 10
-#: Steps in which probability ratios are counted for that, to a doubling.
+#: Steps in which probability ratios are counted to learn the mixture weights, to a doubling.
 FINE = 8
 NEVER = -10_000
 
@@ -255,8 +253,8 @@ def language_model_scores(spark: SparkSession, documents: DataFrame, learn: Colu
     The model mixes three estimates of the next word: its share after the
     word before it, its share of all words, and an even share for each known
     word and for all unknown ones together. The mixture depends on how often
-    the word before was seen; it is learned on a tenth of the blocks, each
-    text judged by counts from which its own are deleted.
+    the word before was seen; it is learned from all training texts, each
+    judged by counts from which its own are deleted.
 
     Returns, under these names: ``doc_id``, ``learn``, ``n_tokens`` (words and
     one end), ``n_known`` (of them, those seen in training), ``base_score``
@@ -288,10 +286,7 @@ def language_model_scores(spark: SparkSession, documents: DataFrame, learn: Colu
     def together(some: DataFrame, sums: DataFrame, function, schema: str) -> DataFrame:
         return some.groupBy("block").cogroup(sums.groupBy("block")).applyInPandas(function, schema)
 
-    part = F.pmod(F.xxhash64("block"), F.lit(HELD_OUT))
-    tenth = part == blocks.agg(F.coalesce(F.min(part), F.lit(0))).first()[0]  # a part that has blocks
-    cells = together(blocks.where(tenth), answers.where(tenth),
-                     _deleted(tokens, types), "bucket bigint, pair bigint, word bigint, times bigint")
+    cells = together(blocks, answers, _deleted(tokens, types), "bucket bigint, pair bigint, word bigint, times bigint")
     # Ratios are counted in steps, so this stays a small table for any corpus.
     counted = cells.groupBy("bucket", "pair", "word").agg(F.sum("times").alias("times")).toPandas()
     scored = together(blocks, answers, _score("doc_id", tokens, types, mixture_weights(counted)),
