@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +72,10 @@ def edited_map(shard_of: list[int], sizes: dict[int, int], shards: int, toleranc
 
 
 def store_map(spark: SparkSession, path: str, version: int, shard_of: list[int]) -> None:
-    """Write one version of the slot-to-shard map; a version is never changed, a retry replaces it."""
+    """Write a new version of the slot-to-shard map; stored versions are never changed. One job may write at a time."""
     listed = F.split(F.lit(",".join(map(str, shard_of))), ",").cast("array<int>")
     (spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("slot", "shard"))
-     .write.mode("overwrite").parquet(f"{path}/version={version}"))
+     .write.mode("append").parquet(f"{path}/version={version}"))
 
 
 def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
@@ -82,6 +83,20 @@ def read_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     return spark.read.schema("slot int, shard int").parquet(f"{path}/version={version}")
 
 
+def latest_map(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """Number and shards by slot of the latest version under ``path``: 0 and an empty list if there is none."""
+    try:
+        stored = spark.read.schema("slot int, shard int, version int").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []
+    version = stored.agg(F.max("version")).first()[0]
+    if version is None:
+        return 0, []
+    return version, [row["shard"] for row in read_map(spark, path, version).orderBy("slot").collect()]
+
+
 def slot_sizes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
     """Bytes and records of each slot in use: ``(slot, bytes, records)``, at most one row a slot."""
     return (documents.select(slot_of(F.col(id_col), F.col(text_col), slots).alias("slot"),
@@ -95,18 +110,23 @@ def shard_documents(spark: SparkSession, documents: DataFrame, *, shards: int =
 
     Records are hashed into a fixed number of slots, the bytes of each slot
     are summed, and a map with near-equal bytes a shard is stored as version
-    1 under ``map_path`` (by default in the shared scratch folder). When data
-    or shards change later, ``edited_map`` gives the next version, which
-    moves few slots. Only the slot table, of fixed size, reaches the driver
-    and is broadcast; the documents themselves are not shuffled.
+    1 under ``map_path`` (by default in the shared scratch folder). If a map is
+    stored there already, its latest version is kept while it still balances
+    ``documents``; else the next version moves few slots. Only the slot table,
+    of fixed size, reaches the driver and is broadcast; the documents
+    themselves are not shuffled.
 
     Rows with a null id are spread by their text. Repeated rows share a slot.
     An empty table gives an empty result.
     """
     path = map_path or scratch_path(spark, "slot-map")
     sizes = {row["slot"]: row["bytes"] for row in slot_sizes(documents, id_col, text_col).collect()}
-    store_map(spark, path, 1, balanced_map(sizes, shards))
-    where = read_map(spark, path, 1).select(F.col("slot").alias("virtual_slot"), "shard")
+    version, stored = latest_map(spark, path) if map_path else (0, [])
+    shard_of = edited_map(stored, sizes, shards) if stored else balanced_map(sizes, shards)
+    if shard_of != stored:
+        version += 1
+        store_map(spark, path, version, shard_of)
+    where = read_map(spark, path, version).select(F.col("slot").alias("virtual_slot"), "shard")
     own = [c for c in documents.columns if c not in ("virtual_slot", "shard")]
     return (documents.select(*own, slot_of(F.col(id_col), F.col(text_col)).alias("virtual_slot"))
             .join(F.broadcast(where), "virtual_slot").select(*own, "virtual_slot", "shard"))

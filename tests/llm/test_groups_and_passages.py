@@ -132,3 +132,16 @@ def test_mixture(spark, documents, odd_documents):
     assert odd.select("doc_id", "text", "source").distinct().count() == 8
     assert odd.where("mix_position < 0 or mix_position > 1").count() == 0
     assert mixing.realise_mixture(rows.limit(0), mixing.plan_mixture(spark, rows.limit(0))).count() == 0
+
+
+def test_grown_documents_keep_most_slots_of_the_stored_map(spark, documents, scratch):
+    path = f"{scratch}/map"
+    rows = [(k, "word " * (k % 50)) for k in range(3000)]
+    shards = lambda table, n: {r["doc_id"]: r["shard"] for r in sharding.shard_documents(
+        spark, table, shards=n, map_path=path).select("doc_id", "shard").collect()}
+    first = shards(documents(rows), 4)
+    assert shards(documents(rows), 4) == first and sharding.latest_map(spark, path)[0] == 1
+    before = sharding.read_map(spark, path, 1).collect()
+    grown = shards(documents(rows + [(k, "word " * 40) for k in range(3000, 3600)]), 5)
+    assert set(grown.values()) == set(range(5)) and sum(grown[k] != first[k] for k in first) < 0.3 * len(first)
+    assert sharding.latest_map(spark, path)[0] == 2 and sharding.read_map(spark, path, 1).collect() == before
