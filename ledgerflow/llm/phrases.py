@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -20,14 +20,14 @@ SAMPLE_COUNT = 2
 #: Bits of the set of proposed phrases. A full set only means that more phrases are counted than need be.
 SLOTS = 1 << 26
 #: Bytes of text that are counted at a time in a task.
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 #: Characters that end a piece of text; no phrase reaches over them.
 _ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 
 
 def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    """Words of texts in order, with b"." between pieces, some megabytes at a time."""
+    """Words of texts in order, with b"." between pieces, about ``SLICE`` bytes at a time."""
     data = b".".join(texts).lower().translate(_ENDS)
     at = 0
     while at < len(data):
@@ -85,26 +85,36 @@ def _count_words(lang: str, tokens: list[bytes], most: int, proposed, frequent)
 def _pass(shared, most: int):
     """Count phrases in record batches of ``(lang, text)``; a row of size 0 has the number of words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         proposed, frequent = shared.value
+        for tokens in _slices(texts):
+            for size, names, times in _count_words(lang, tokens, most, proposed, frequent):
+                yield _rows(lang, size, names, times)
+                if size == 1 and frequent is None:
+                    yield _rows(lang, 0, pa.array([b""]), times.sum(keepdims=True))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, held = defaultdict(list), Counter()
         for batch in batches:
-            texts = defaultdict(list)
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                texts[lang].append(text)
-            for lang, own in texts.items():
-                for tokens in _slices(own):
-                    for size, names, times in _count_words(lang, tokens, most, proposed, frequent):
-                        rows = [(size, names.cast(pa.string()), times)]
-                        if size == 1 and frequent is None:
-                            rows.append((0, pa.array([""]), times.sum(keepdims=True)))
-                        for n, phrase, count_of in rows:
-                            yield pa.RecordBatch.from_arrays(
-                                [pa.array([lang] * len(phrase), pa.string()), pa.array(np.full(len(phrase), n, np.int32)),
-                                 phrase, pa.array(count_of.astype(np.int64))], ["lang", "size", "phrase", "times"])
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                texts[lang].append(text.as_py())
+                held[lang] += len(texts[lang][-1])
+                if held[lang] >= SLICE:
+                    held[lang] = 0
+                    yield from rows(lang, texts.pop(lang))
+        for lang in list(texts):
+            yield from rows(lang, texts.pop(lang))
 
     return count
 
 
+def _rows(lang: str, size: int, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    same = np.zeros(len(phrases), np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang]).take(pa.array(same)), pa.array(same + np.int32(size)), phrases.cast(pa.string()),
+         pa.array(times.astype(np.int64))], ["lang", "size", "phrase", "times"])
+
+
 def count_phrases(spark: SparkSession, documents: DataFrame, *, most_words: int = 3, least_count: int = 10,
                   text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Exact occurrences of all phrases of up to ``most_words`` words that occur ``least_count`` times in a language.
