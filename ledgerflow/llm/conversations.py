@@ -162,20 +162,35 @@ def _audit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The repaired transcript as rows: where each turn comes from (-1 if it is new) and its new role, if any."""
+    """The repaired transcript as rows: where each turn comes from and its new role, if any.
+
+    An inserted turn comes from nowhere; it gets a negative source of its own,
+    so that a join by source does not gather such turns in one task.
+    """
+    def rows(keys: list, edits: list[tuple]) -> pd.DataFrame:
+        place, source, role = map(np.concatenate, zip(*edits))
+        return pd.DataFrame({"key": np.repeat(np.array(keys, object), [len(e[0]) for e in edits]),
+                             "place": place, "source": source, "new_role": role})
+
     for batch in batches:
+        keys, found, held = [], [], 0
         for key, starts, sizes, audit in zip(batch["key"], batch["starts"], batch["sizes"], batch["audit"]):
-            rows = np.concatenate([np.arange(a, a + n) for a, n in zip(starts, sizes)])
             edits = np.frombuffer(audit.encode(), np.uint8)
-            uses = edits != ord("I")
-            source = np.full(len(edits), -1)
-            source[uses] = rows
+            source = -1 - starts[0] - np.arange(len(edits))
+            source[edits != ord("I")] = np.concatenate([np.arange(a, a + n) for a, n in zip(starts, sizes)])
             stays = edits != ord("D")
             edits, source = edits[stays], source[stays]
             # The form alternates to its end, an assistant's turn.
             role = np.where((len(edits) - np.arange(len(edits))) % 2 == 1, "assistant", "user").astype(object)
             role[edits == ord("K")] = None
-            yield pd.DataFrame({"key": key, "place": np.arange(1, len(edits) + 1), "source": source, "new_role": role})
+            keys.append(key)
+            found.append((np.arange(1, len(edits) + 1), source, role))
+            held += len(edits)
+            if held > 1 << 16:
+                yield rows(keys, found)
+                keys, found, held = [], [], 0
+        if keys:
+            yield rows(keys, found)
 
 
 class RepairedConversations(NamedTuple):
@@ -244,14 +259,13 @@ def repair_conversations(spark: SparkSession, conversations: DataFrame) -> Repai
     gaps = (rows.where("turn is not null").groupBy("key").agg(
         (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).cast("bigint").alias("gaps")))
     edits = audits.mapInPandas(_edits, "key string, place bigint, source bigint, new_role string")
-    old = (edits.where("source >= 0").join(rows.select(F.col("row").alias("source"), "role", "text"), "source")
-           .select("key", "place", F.coalesce("new_role", "role").alias("role"), "text"))
-    new = edits.where("source < 0").select("key", "place", F.col("new_role").alias("role"), F.lit("").alias("text"))
+    turns = (edits.join(rows.select(F.col("row").alias("source"), "role", "text"), "source", "left")
+             .select("key", "place", F.coalesce("new_role", "role").alias("role"), F.coalesce("text", F.lit("")).alias("text")))
     named = lambda df: df.select(F.col("key").cast(kind).alias("conv_id"), *[c for c in df.columns if c != "key"])
     return RepairedConversations(
         named(audits.join(gaps, audits["key"].eqNullSafe(gaps["key"]), "left").select(
             audits["key"], F.coalesce("gaps", F.lit(0)).alias("gaps"), "blank", "duplicate", "truncated", "illegal", "cost", "audit")),
-        named(old.unionByName(new)))
+        named(turns))
 
 
 def _digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
