@@ -18,10 +18,9 @@ LATIN_1 = "ISO-8859-1"
 # First content stream: 'stream' LF ... LF 'endstream' (dot matches LF).
 STREAM_PATTERN = r"(?s)stream\n(.+?)\nendstream"
 # A shown string: '(' text ')' then optional white space and 'Tj'; the text
-# stays on one line (only LF ends a line) and has at least one character.
+# stays on one line (only LF ends a line) and has at least one character, so a
+# blank line, drawn as '()', shows nothing.
 SHOW_PATTERN = r"(?d)\((.+?)\)" + WS + r"*Tj"
-# The same, also matching the empty string '()' that a blank line is drawn as.
-SHOW_PATTERN_WITH_EMPTY = r"(?d)\((.*?)\)" + WS + r"*Tj"
 
 # Text layout of a rendered page (points): left margin, first baseline, line step, size.
 PAGE_X, PAGE_TOP, LINE_STEP, FONT_SIZE = 50, 750, 14, 10
@@ -29,10 +28,8 @@ MAX_LINES = 51  # baselines 750, 736, ..., 50 fit on a 792 pt page
 
 
 def unescape(s: Column) -> Column:
-    """PDF string escapes: backslash first, then '(' and ')'."""
-    s = F.replace(s, F.lit("\\\\"), F.lit("\\"))
-    s = F.replace(s, F.lit("\\("), F.lit("("))
-    return F.replace(s, F.lit("\\)"), F.lit(")"))
+    """Text of a PDF string: a backslash before a backslash or bracket is dropped, in one pass from the left."""
+    return F.regexp_replace(s, r"\\([\\()])", "$1")
 
 
 def escape(s: Column) -> Column:
@@ -46,19 +43,14 @@ def content_stream(content: Column) -> Column:
     return F.regexp_extract(F.decode(content, LATIN_1), STREAM_PATTERN, 1)
 
 
-def shown_strings(content: Column, keep_empty: bool = False) -> Column:
-    """Raw (still escaped) strings of the Tj operations, in order.
-
-    By default an empty string '()' shows nothing and is skipped, so blank
-    lines vanish; with ``keep_empty`` it is kept as ''.
-    """
-    pattern = SHOW_PATTERN_WITH_EMPTY if keep_empty else SHOW_PATTERN
-    return F.regexp_extract_all(content_stream(content), F.lit(pattern), F.lit(1))
+def shown_strings(content: Column) -> Column:
+    """Raw (still escaped) strings of the Tj operations, in order."""
+    return F.regexp_extract_all(content_stream(content), F.lit(SHOW_PATTERN), F.lit(1))
 
 
-def document_lines(content: Column, keep_empty: bool = False) -> Column:
+def document_lines(content: Column) -> Column:
     """array<string>: the shown strings, unescaped and stripped."""
-    return F.transform(shown_strings(content, keep_empty), lambda s: strip(unescape(s)))
+    return F.transform(shown_strings(content), lambda s: strip(unescape(s)))
 
 
 # Fixed objects of a rendered document; object 4 (the content stream) is built per row.

@@ -125,6 +125,11 @@ def dashboard_visuals(inv: DataFrame) -> DataFrame:
     ).agg(total_spend(), F.count(F.lit(1)).alias("n"), F.count("total_amount").alias("n_totals"),
           avg_invoice_amount(), F.count_if("has_issues").alias("issues"), avg_extraction_confidence(),
           F.grouping_id().alias("gid"))
+    return unfold_visuals(g)
+
+
+def unfold_visuals(g: DataFrame) -> DataFrame:
+    """(visual, label, measure, value) rows of the measures in the groups of ``dashboard_visuals``."""
     # grouping_id bits follow the grouping columns: vendor (4), customer (2), status (1).
     overall, by_vendor, by_customer, by_status = 7, 3, 5, 6
 

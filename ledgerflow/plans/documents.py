@@ -38,10 +38,9 @@ select path, regexp_extract(path, '([^/]*)$', 1) as file_name, modified_at, size
 def extract_document_text(spark: SparkSession, root: str) -> DataFrame:
     """Shown text of each current '.pdf' file, lines joined with LF ('' when none).
 
-    Blank lines (drawn as empty strings) are kept as empty lines, so the
-    text keeps the document's layout.
+    A blank line is drawn as an empty string, which shows nothing and gives no line.
     """
-    lines = X.current_versions(X.with_lines(landed_files(spark, root), keep_empty=True))
+    lines = X.current_versions(X.with_lines(landed_files(spark, root)))
     return lines.select("path", "file_name", F.array_join("lines", "\n").alias("text"))
 
 

@@ -152,7 +152,7 @@ def test_rendered_documents_round_trip(spark, medium):
     """Rendering then extracting gives back the kept lines, blank ones dropped."""
     texts = {r["file_name"]: list(r["lines"]) for r in D.render_invoice_text(spark, medium).collect()}
     docs = D.render_invoice_documents(spark, medium).withColumn(
-        "read", pdf.document_lines(F.col("content"), False)).collect()
+        "read", pdf.document_lines(F.col("content"))).collect()
     assert len(docs) == len(texts)
     for d in docs:
         content = bytes(d["content"])
@@ -191,8 +191,9 @@ def landed(spark, scratch):
 
 def test_jobs_read_the_current_version_of_each_document(spark, landed):
     text = {r["path"]: r["text"] for r in D.extract_document_text(spark, landed).collect()}
-    assert text == {"/in/a.pdf": "\n".join(BASE), "/in/empty.pdf": "", "/in/cut.pdf": "",
-                    "/in/b.pdf": "\n".join(_replace(BASE, "Total Amount: 190.62", "Total Amount: MISSING"))}
+    shown = "\n".join(line for line in BASE if line)
+    assert text == {"/in/a.pdf": shown, "/in/empty.pdf": "", "/in/cut.pdf": "",
+                    "/in/b.pdf": shown.replace("Total Amount: 190.62", "Total Amount: MISSING")}
     head = {r["path"]: r for r in D.parse_header_fields(spark, landed).collect()}["/in/a.pdf"]
     assert (head["invoice_number"], head["invoice_date"], head["currency"]) == ("INV-00001", "2025-03-14", "EUR")
     assert (head["vendor_name"], head["customer_address"]) == ("Harbor Supply", "2 Hill Rd")
@@ -206,6 +207,14 @@ def test_jobs_read_the_current_version_of_each_document(spark, landed):
     assert sorted(items) == [("Paper (A4)", 2.0, 50.0, 100.0, 1), ("Toner", 3.0, 25.5, 76.5, 2)]
 
 
+def test_escapes_are_read_from_the_left(spark):
+    """An escaped backslash before a bracket leaves that bracket as it is."""
+    from ledgerflow.functions.pdf import unescape
+    written = {r"a\\(b": r"a\(b", r"\(A4\)": "(A4)", r"\\\)": "\\)", r"c:\\x\y": r"c:\x\y", r"\\\\(": r"\\("}
+    rows = spark.createDataFrame([(k,) for k in written], "s string").select("s", unescape(F.col("s")).alias("u")).collect()
+    assert {r["s"]: r["u"] for r in rows} == written
+
+
 def test_files_set_aside(spark, landed):
     got = {(r["path"], r["modified_at"].day, r["reason"]) for r in D.quarantine_unreadable_files(spark, landed).collect()}
     assert got == {("/in/a.pdf", 2, "superseded"), ("/in/empty.pdf", 1, "empty"), ("/in/cut.pdf", 1, "no_text"),
