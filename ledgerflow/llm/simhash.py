@@ -146,6 +146,23 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     return met.distinct().where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
 
 
+def _grouped_rows(spark: SparkSession, documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, text_hash, fingerprint, first)`` of each row; ``first`` is the (doc_id, text_hash) that leads its group."""
+    checkpoint_root(spark)
+    path = scratch_path(spark, "fingerprints")
+    (documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"),
+                      simhash(F.col(text_col)).alias("fingerprint")).write.parquet(path))
+    marked = spark.read.parquet(path)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    prints = marked.groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
+    linked = connected_components(spark, link_fingerprints(prints))
+    groups = (prints.join(linked, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    led = groups.groupBy("component").agg(F.min("first").alias("first"))
+    names = groups.select("fingerprint", "component").join(led, "component").select("fingerprint", "first")
+    return marked.join(names, "fingerprint").select("doc_id", "text_hash", "fingerprint", "first")
+
+
 def near_copy_groups(spark: SparkSession, documents: DataFrame, *, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked at three or fewer differing bits, directly or through others.
@@ -160,18 +177,8 @@ def near_copy_groups(spark: SparkSession, documents: DataFrame, *, id_col: str =
     Fingerprints are written to the shared scratch folder, so texts are read
     once and a lost executor only costs its part of the work.
     """
-    checkpoint_root(spark)
-    path = scratch_path(spark, "fingerprints")
-    (documents.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col)).alias("fingerprint"))
-     .write.parquet(path))
-    marked = spark.read.parquet(path)
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    linked = connected_components(spark, link_fingerprints(prints))
-    groups = (prints.join(linked, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
-    named = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = groups.join(named, "component").select("fingerprint", "component_id")
-    return marked.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped_rows(spark, documents, id_col, text_col).select(
+        "doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
@@ -181,17 +188,23 @@ def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each near-copy group, with its own columns.
+    """Keep one row of each near-copy group, with its own columns: the one with the least ``doc_id``.
 
-    Rows that repeat an id count as one document, of which one row stays.
-    Rows without an id cannot be told apart and stay.
+    Rows are told apart by id and text. So different texts under one id both
+    stay, unless they are near copies, and of rows that repeat id and text
+    one stays. Rows without an id only stay if no row of their group has one.
     """
-    groups = near_copy_groups(spark, documents).where(F.col("doc_id").isNotNull())
-    ids = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"),
-                                       F.max(F.col("doc_id") == F.col("component_id")).alias("stays")).checkpoint()
-    kept = documents.join(ids.where(~F.col("stays")).select("doc_id"), "doc_id", "left_anti").select(documents.columns)
-    repeated = ids.where("times > 1 and stays").select("doc_id")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    rows = (_grouped_rows(spark, documents, "doc_id", "text").groupBy("doc_id", "text_hash")
+            .agg(F.count(F.lit(1)).alias("times"), F.max(stays).alias("stays")).checkpoint())
+
+    def matched(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        k = keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+        return docs.join(k, docs["doc_id"].eqNullSafe(k["_id"]) & (F.xxhash64(docs["text"]) == k["_hash"]), how)
+
+    kept = matched(documents, rows.where(~F.col("stays")), "left_anti")
+    repeated = rows.where("times > 1 and stays")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(documents.columns).unionByName(once)
+    once = matched(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(kept, repeated, "left_anti").unionByName(once)

@@ -42,6 +42,16 @@ def test_every_pair_within_three_bits_is_linked(spark):
             assert root(signed(a)) == root(signed(b))
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    """Decided by row: texts that share an id are not copies of each other for that."""
+    a, b = " ".join(f"first{i}" for i in range(300)), " ".join(f"second{i}" for i in range(300))
+    near, c = a.replace("first299", "changed"), "without any id " * 5
+    rows = [(1, a), (5, a), (5, b), (6, near), (5, b), (None, b), (None, c), (None, c), (7, a + " "), (5, near)]
+    for order in (rows, rows[::-1]):
+        kept = simhash.one_of_each_group(spark, documents(order).repartition(3))
+        assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == [(1, a), (5, b), (None, c)]
+
+
 def test_near_copy_groups(spark, odd_documents):
     got = simhash.near_copy_groups(spark, odd_documents).collect()
     assert len(got) == 9
