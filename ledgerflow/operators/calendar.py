@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import MONEY_SUM, money_sum
+from .measures import attach_scalar
 
 
 def invoice_date_range(inv: DataFrame) -> DataFrame:
@@ -121,3 +122,59 @@ def spend_previous_month(inv: DataFrame) -> DataFrame:
     days = _days_of(daily).select("date_key", F.add_months("date_key", -1).alias("prev_day"))
     prev = daily.select(F.col("date_key").alias("prev_day"), F.col("spend").alias("prev_day_spend"))
     return days.join(prev, "prev_day", "left").select("date_key", "prev_day", "prev_day_spend")
+
+
+def date_selections(days: DataFrame) -> DataFrame:
+    """(grain, period_start, period_end): each day, each week from Monday, and the year up to each day.
+
+    Only days of the calendar in ``days`` are selected.
+    """
+    day = F.col("date_key")
+    span = days.agg(F.min("date_key").alias("first"))
+    single = days.select(F.lit("day").alias("grain"), day.alias("period_start"), day.alias("period_end"))
+    weeks = (days.groupBy(F.trunc("date_key", "week").alias("week"))
+             .agg(F.min("date_key").alias("period_start"), F.max("date_key").alias("period_end"))
+             .select(F.lit("week").alias("grain"), "period_start", "period_end"))
+    years = attach_scalar(days, span).select(F.lit("year_to_date").alias("grain"),
+                                             F.greatest(F.trunc("date_key", "year"), "first").alias("period_start"),
+                                             day.alias("period_end"))
+    return single.unionByName(weeks).unionByName(years)
+
+
+def spend_change_of_selections(inv: DataFrame) -> DataFrame:
+    """Month-over-month spend change of every day, week and year to date.
+
+    Spend from the start of the last selected day's month is compared with
+    the selected days moved back by one month. If several days are selected
+    and the last of them ends its month, the days moved back end theirs.
+
+    Sums up to each day are worked out once; the spend of any range is the
+    difference of two of them, so wide ranges cost no more than single days.
+    """
+    daily = (inv.where(F.col("date").isNotNull()).groupBy(F.col("date").alias("date_key"))
+             .agg(F.coalesce(money_sum(F.col("total_amount")), F.lit(0)).alias("spend"),
+                  F.count("total_amount").alias("totals")))
+    upto = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, 0)  # one row for each day
+    days = _days_of(daily)
+    sums = (days.join(daily, "date_key", "left")
+            .select("date_key", F.coalesce(F.sum("spend").over(upto), F.lit(0)).alias("spend"),
+                    F.coalesce(F.sum("totals").over(upto), F.lit(0)).alias("totals")))
+    start, end = F.col("period_start"), F.col("period_end")
+    back = F.add_months(end, -1)
+    selected = date_selections(days).withColumns({
+        "now_0": F.date_sub(F.trunc(end, "month"), 1), "now_1": end,
+        "before_0": F.date_sub(F.add_months(start, -1), 1),
+        "before_1": F.when((end == F.last_day(end)) & (start < end), F.last_day(back)).otherwise(back)})
+    for at in ("now_0", "now_1", "before_0", "before_1"):  # days before the calendar have no sums
+        selected = selected.join(sums.select(F.col("date_key").alias(at), F.struct("spend", "totals").alias(f"sum_{at}")), at, "left")
+
+    def spend(name):
+        part = lambda at, field: F.coalesce(F.col(f"sum_{name}_{at}")[field], F.lit(0))
+        return F.when(part(1, "totals") > part(0, "totals"), part(1, "spend") - part(0, "spend")).cast(MONEY_SUM)
+
+    current, previous = F.col("current_spend"), F.col("previous_spend")
+    change = F.try_divide((F.coalesce(current, F.lit(0)) - previous).cast("double"), previous.cast("double"))
+    return (selected.select("grain", "period_start", "period_end", spend("now").alias("current_spend"),
+                            spend("before").alias("previous_spend"))
+            .where(current.isNotNull() | previous.isNotNull())
+            .withColumn("change", F.when(previous != 0, change)))

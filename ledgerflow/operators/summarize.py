@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import MEAN_4, blank_count, money_sum, to_money, valid_date
@@ -168,32 +168,49 @@ def summarize(invoices: DataFrame, items: DataFrame, measures=None, by=(), filte
     return result.where(any_value).select(*by_inv, *by_item, *out_measures)
 
 
+def _days_compared(days: DataFrame, periods: list[str]) -> DataFrame:
+    """For the selected days of each period, the days to compare: (periods, day, is_now).
+
+    The spend of a period is that of its last selected day's month up to that
+    day. It is compared with the selected days moved back by one month. A run
+    of days that ends its month ends the month before as well.
+    """
+    own = Window.partitionBy(*periods)
+    day, last = F.col("_day"), F.col("_last")
+    marked = days.withColumns({"_last": F.max("_day").over(own), "_prior": F.lag("_day").over(own.orderBy("_day"))})
+    now = (marked.where(day == last)
+           .select(*periods, F.explode(F.sequence(F.trunc(last, "month"), last)).alias("day"), F.lit(True).alias("is_now")))
+    back = F.add_months(day, -1)
+    ends = (day == F.last_day(day)) & (F.col("_prior") == F.date_sub(day, 1))
+    before = marked.select(*periods, F.explode(F.sequence(back, F.when(ends, F.last_day(back)).otherwise(back))).alias("day"),
+                           F.lit(False).alias("is_now")).distinct()
+    return now.unionByName(before)
+
+
 def _mom_by(inv: DataFrame, by: list[str], filters: dict) -> DataFrame:
     """Month-over-month change of spend for every group of ``by``, with the model's time-comparison rules.
 
-    A group's months are those of its year, quarter and so on, or the whole
-    calendar. The spend of the last of them is compared with that of all of
-    them moved back by one month. A group without spend in its last month
-    after earlier spend gives -1.0. Spend ignores the caller's date filters,
-    which choose the months instead, and keeps the others.
+    The date columns among ``by`` and ``filters`` select days: single ones,
+    weeks, whole months or the whole calendar. ``_days_compared`` says which
+    days each selection is measured by and against. A group without spend
+    now but with earlier spend gives -1.0. Other filters hold for both sides.
     """
-    periods = [c for c in by if c in MONTH_COLUMNS]
-    other = [c for c in by if c not in MONTH_COLUMNS]
-    if set(other) & set(DATE_COLUMNS):
-        raise ValueError("spend_mom_change compares months: group by months or longer periods")
+    periods = [c for c in by if c in DATE_COLUMNS]
+    other = [c for c in by if c not in DATE_COLUMNS]
+    chosen = {k: v for k, v in filters.items() if k in DATE_COLUMNS}
     scope = apply_filters(inv, {k: v for k, v in filters.items() if k not in DATE_COLUMNS})
-    dated = scope.where(F.col("date_key").isNotNull()).withColumn("ms", F.trunc("date_key", "month"))
-    monthly = dated.groupBy(*other, "ms").agg(money_sum(F.col("total_amount")).alias("_spend"))
-    span = inv.agg(F.trunc(F.min("date_key"), "month").alias("lo"), F.trunc(F.max("date_key"), "month").alias("hi"))
-    months = (span.where(F.col("lo").isNotNull())
-              .select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("ms"))
-              .select("ms", *calendar_attributes(F.col("ms"))))
-    months = apply_filters(months, {k: v for k, v in filters.items() if k in MONTH_COLUMNS}).select("ms", *periods)
-    last = months.groupBy(*periods).agg(F.max("ms").alias("ms"))
-    now = monthly.join(last, "ms").withColumnRenamed("_spend", "_now")
-    before = monthly.withColumn("ms", F.add_months("ms", 1)).join(months, "ms").withColumnRenamed("_spend", "_before")
-    both = (now.unionByName(before, allowMissingColumns=True).groupBy(*by)
-            .agg(money_sum(F.col("_now")).alias("_now"), money_sum(F.col("_before")).alias("_before")))
+    daily = (scope.where(F.col("date_key").isNotNull()).groupBy(*other, F.col("date_key").alias("day"))
+             .agg(money_sum(F.col("total_amount")).alias("_spend")))
+    first, last = F.min("date_key"), F.max("date_key")
+    if {*periods, *chosen} <= set(MONTH_COLUMNS):  # the first and the last month count in full
+        first, last = F.trunc(first, "month"), F.last_day(last)
+    days = (inv.agg(first.alias("lo"), last.alias("hi")).where(F.col("lo").isNotNull())
+            .select(F.explode(F.sequence("lo", "hi")).alias("date_key"))
+            .select("date_key", *calendar_attributes(F.col("date_key"))))
+    days = apply_filters(days, chosen).select(F.col("date_key").alias("_day"), *periods)
+    spend = lambda of: money_sum(F.when(of, F.col("_spend")))
+    both = (daily.join(_days_compared(days, periods), "day").groupBy(*by)
+            .agg(spend(F.col("is_now")).alias("_now"), spend(~F.col("is_now")).alias("_before")))
     change = (F.coalesce(F.col("_now"), F.lit(0)) - F.col("_before")).cast("double")
     return both.select(*by, F.when(F.col("_before") != 0, F.try_divide(change, F.col("_before").cast("double")))
                        .alias("spend_mom_change"))

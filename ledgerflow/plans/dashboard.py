@@ -145,6 +145,6 @@ state as (
   from runs join extracted_headers on extracted_at <= run_at
   qualify row_number() over (partition by run_at, file_name order by extracted_at desc) = 1)
 select run_at, new_files, reread_files, count(*) as invoice_count, sum(amount) as total_spend,
-  round(sum(amount)::decimal(28,8) / count(amount), 4) as avg_invoice_amount,
+  ((sum(amount) * 20000)::hugeint + count(amount)) // (2 * count(amount)) / 10000 as avg_invoice_amount,
   nullif(count_if(has_issues), 0) / count(*) as issue_rate
 from state join files using (run_at) group by run_at, new_files, reread_files"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import money_sum, to_money, utc_date, valid_date
+from ..operators import calendar as D
 from ..operators import measures as M
 from . import common
 
@@ -81,6 +82,34 @@ select *, case when previous_spend <> 0
 from sums where current_spend is not null or previous_spend is not null"""
 
 
+def spend_change_for_date_selections(spark: SparkSession, root: str) -> DataFrame:
+    """Month-over-month spend change when a day, a week or the year up to a day is selected."""
+    return D.spend_change_of_selections(common.invoices(spark, root))
+
+
+SPEND_CHANGE_FOR_DATE_SELECTIONS_SQL = "with " + common.INVOICES_CTE + """,
+daily as (select date, sum(total_amount) as spend from inv where date is not null group by date),
+days as (select unnest(generate_series(min(date), max(date), interval 1 day))::date as day from daily),
+selections as (
+  select 'day' as grain, day as period_start, day as period_end from days
+  union all select 'week', min(day), max(day) from days group by date_trunc('week', day)
+  union all select 'year_to_date', greatest(date_trunc('year', day)::date, (select min(day) from days)), day from days),
+ranges as (
+  select *, (period_start - interval 1 month)::date as back_start,
+    case when period_end = last_day(period_end) and period_start < period_end
+      then last_day((period_end - interval 1 month)::date) else (period_end - interval 1 month)::date end as back_end
+  from selections),
+sums as (
+  select grain, period_start, period_end,
+    sum(spend) filter (date between date_trunc('month', period_end) and period_end)::decimal(28,2) as current_spend,
+    sum(spend) filter (date between back_start and back_end)::decimal(28,2) as previous_spend
+  from ranges join daily on date between least(back_start, date_trunc('month', period_end)::date) and period_end
+  group by all)
+select *, case when previous_spend <> 0
+  then (coalesce(current_spend, 0) - previous_spend)::double / previous_spend::double end as change
+from sums where current_spend is not null or previous_spend is not null"""
+
+
 def restated_months(header_log: DataFrame, close_after_days: int = 10) -> DataFrame:
     """Spend of each invoice month at its close, now, and what late files and corrections changed.
 

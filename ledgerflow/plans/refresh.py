@@ -9,9 +9,10 @@ from ..operators import checks as K
 from ..operators import current as C
 from ..session import scratch_path
 from ..sources.tables import read_table, write_tables
+from ..sources.versions import new_version, published_versions
 from . import common
 from .documents import utc_timestamp
-from .publish import merge_latest, publish_star, write_gold, write_silver_of
+from .publish import GOLD_TABLES, merge_latest, publish_star, write_gold, write_silver_of
 
 DEFAULT_SINCE = "2025-07-01 00:00:00"
 
@@ -84,3 +85,38 @@ select n.file_name,
   try_cast(try_cast(n.total as varchar) as decimal(18,2)) as new_total,
   case when n.total is null or n.extraction_status = 'FAILED' then 'Has Issues' else 'Clean' end as data_quality_status
 from new n left join old o on n.file_name = o.file_name"""
+
+
+YEAR_STARTS = ("2024-01-01 00:00:00", "2025-01-01 00:00:00", "2026-01-01 00:00:00")
+
+
+def publish_star_version(spark: SparkSession, out: str, header_log: DataFrame, item_log: DataFrame) -> str:
+    """Publish the star of a log as the next version under ``out``; returns the version's folder."""
+    with new_version(spark, out) as folder:
+        publish_star(spark, header_log, item_log, folder)
+    return folder
+
+
+def publish_star_versions(spark: SparkSession, root: str, limits: tuple[str, ...] = YEAR_STARTS,
+                          out: str | None = None) -> DataFrame:
+    """Publish the star as it stood at each time limit and as it is now; rows and money of every table in each version.
+
+    All of them are read back after the last publish.
+    """
+    out = out or scratch_path(spark, "star-versions")
+    headers, items = common.header_log(spark, root), common.item_log(spark, root)
+    as_of = {}
+    for limit in (*limits, None):
+        seen = F.lit(True) if limit is None else F.col("extracted_at") < utc_timestamp(limit)
+        as_of[publish_star_version(spark, out, headers.where(seen), items.where(seen))] = limit
+    amounts = {"gold_fact_invoices": "total_amount", "gold_fact_line_items": "line_total"}
+    found = None
+    for version, folder in published_versions(spark, out).orderBy("version").select("version", "folder").collect():
+        path = f"{out}/{folder}"
+        for name in GOLD_TABLES if path in as_of else ():
+            limit = F.lit(None).cast("timestamp") if as_of[path] is None else utc_timestamp(as_of[path])
+            amount = F.sum(amounts[name]) if name in amounts else F.lit(None)
+            rows = read_table(spark, path, name).agg(F.count(F.lit(1)).alias("row_count"), amount.cast("decimal(28,2)").alias("amount"))
+            rows = rows.select(F.lit(version).alias("version"), F.lit(name).alias("table_name"), limit.alias("as_of"), "row_count", "amount")
+            found = rows if found is None else found.unionByName(rows)
+    return found

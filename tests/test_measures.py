@@ -149,3 +149,28 @@ def test_change_is_the_same_as_in_the_period_report(spark, small, grain, by):
         f"scope = 'vendor' and grain = '{grain}' and change is not null")
     assert sorted((str(r[0]), round(r[-1], 9)) for r in got.collect()) == sorted(
         (str(r["vendor_name"]), round(r["change"], 9)) for r in expected.collect())
+
+
+def test_change_for_days_and_ranges_of_days(spark, small):
+    """Grouped by day, or with a week chosen by its dates, the change is that of the selection."""
+    selections = {(r["grain"], r["period_end"]): r for r in history.spend_change_for_date_selections(spark, small).collect()}
+    days = reports.summarize_measures(spark, small, ["spend_mom_change"], by=["date_key"]).collect()
+    assert {r["date_key"]: pytest.approx(r["spend_mom_change"]) for r in days} == {
+        end: r["change"] for (grain, end), r in selections.items() if grain == "day" and r["change"] is not None}
+    # One week in the middle of a month, one that ends with its month.
+    for end in (dt.date(2025, 5, 18), dt.date(2025, 8, 31)):
+        week = [end - dt.timedelta(n) for n in range(7)]
+        row = reports.summarize_measures(spark, small, ["spend_mom_change"], by=[], filters={"date_key": week}).first()
+        assert row["spend_mom_change"] == pytest.approx(selections["week", end]["change"])
+
+
+def test_written_out_change_of_selections(spark):
+    """100 on 10 March, 50 on 31 March, 30 on 30 April: made-up spend with known changes."""
+    inv = spark.createDataFrame([(dt.date(2025, 3, 10), Decimal(100)), (dt.date(2025, 3, 31), Decimal(50)),
+                                 (dt.date(2025, 4, 30), Decimal(30)), (None, Decimal(7))], "date date, total_amount decimal(18,2)")
+    got = {(r["grain"], r["period_end"].isoformat()): tuple(r)[3:] for r in cal.spend_change_of_selections(inv).collect()}
+    assert got["day", "2025-04-10"] == (None, Decimal(100), -1.0)
+    assert got["day", "2025-04-30"] == (Decimal(30), None, None)  # one day, so only 30 March is compared
+    assert got["week", "2025-04-30"] == (Decimal(30), Decimal(50), -0.4)  # 28 to 30 April against 28 to 31 March
+    assert got["year_to_date", "2025-04-30"] == (Decimal(30), Decimal(150), -0.8)
+    assert ("day", "2025-03-09") not in got
