@@ -152,15 +152,13 @@ def invoice_number_lines(lines: Column) -> Column:
     return F.filter(indexed, lambda e: e["s"].startswith(TEXT_LABELS["invoice_number"]))
 
 
-def with_lines(files: DataFrame) -> DataFrame:
-    """Landing rows of '.pdf' paths with ``file_name`` and ``lines``; content is dropped here.
+def with_lines(files: DataFrame, *keep: str) -> DataFrame:
+    """Landing rows of '.pdf' paths with ``file_name``, ``lines`` and the columns to ``keep``; content is dropped here.
 
-    Blank lines (empty shown strings) only matter for the document text;
-    parsing gives the same result with or without them. Documents are parsed
-    by the tasks that read them, so their bytes never cross the network.
+    Documents are parsed by the tasks that read them, so their bytes never cross the network.
     """
     return (files.where(is_pdf_path(F.col("path")))
-            .select("path", "modified_at", file_name(F.col("path")).alias("file_name"),
+            .select("path", "modified_at", *keep, file_name(F.col("path")).alias("file_name"),
                     pdf.document_lines(F.col("content")).alias("lines")))
 
 

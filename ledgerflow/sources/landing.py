@@ -7,6 +7,7 @@ PDF files can be read into the same shape with ``read_document_folder``.
 
 from __future__ import annotations
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,35 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_folder_stream(spark: SparkSession, folder: str, max_files: int = 10_000) -> DataFrame:
+    """Files ending '.pdf' in a folder and its subfolders as landing rows, as they arrive.
+
+    ``path`` is the path below the folder. Spark's file source passes over
+    empty files; ``empty_documents`` finds those.
+    """
+    files = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+             .option("pathGlobFilter", "*.pdf").option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", max_files).load(folder))
+    below = F.substring_index("path", _plain(folder), -1)
+    return files.select(below.alias("path"), F.col("modificationTime").alias("modified_at"), F.col("length").alias("size"), "content")
+
+
+def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty '.pdf' files below a folder, in the shape of ``document_folder_stream``.
+
+    Lists the folder as Spark's file source does for every batch.
+    """
+    system, path = FileSystem.from_uri(folder)
+    rows = [(f.path.removeprefix(path.rstrip("/")), f.mtime, 0, b"") for f in system.get_file_info(FileSelector(path, recursive=True))
+            if f.is_file and f.size == 0 and f.base_name.endswith(".pdf") and f.base_name[0] not in "._"]
+    return spark.createDataFrame(rows, "path string, modified_at timestamp, size bigint, content binary")
+
+
+def _plain(folder: str) -> str:
+    """A folder without scheme and host."""
+    return FileSystem.from_uri(folder)[1].rstrip("/")
+
+
 def latest_per_path(df: DataFrame) -> DataFrame:
     """Each path's row with the greatest modified_at (exact copies count once)."""
     w = Window.partitionBy("path").orderBy(F.col("modified_at").desc())

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow.operators import extract as X
-from ledgerflow.plans import reports
+from ledgerflow.plans import documents, reports
 from ledgerflow.sources.tables import read_input, table_path
 from ledgerflow.streaming import jobs as S
 from oracle import compare
@@ -128,3 +128,26 @@ def test_kept_files_are_extracted_once_across_a_restart(spark, medium, dirs):
     assert got.count() == kept.count() and got.exceptAll(expected.select(*columns)).isEmpty()
     contents = spark.read.parquet(f"{dirs['out']}/kept_items")
     assert contents.count() == expected.selectExpr("sum(size(items))").first()[0]
+
+
+def test_a_live_folder_is_read_once(spark, small, scratch):
+    """Files arrive in two parts, some of them empty or of another kind; a third start finds nothing new."""
+    rows = spark.read.parquet(f"{small}/invoice_files.parquet").dropDuplicates(["path"]).orderBy("path").limit(40).collect()
+    files = [(r["path"], bytes(r["content"])) for r in rows] + [("/new/empty.pdf", b""), ("/new/later.pdf", b""), ("/new/a.txt", b"x")]
+    folder, seen = f"{scratch}/landing", []
+    for part in (files[:20] + files[40:41], files[20:40] + files[41:], []):
+        for path, content in part:
+            os.makedirs(os.path.dirname(folder + path), exist_ok=True)
+            with open(folder + path, "wb") as f:
+                f.write(content)
+        S.extract_folder_stream(spark, folder, f"{scratch}/out", f"{scratch}/checkpoint")
+        seen.append(sorted(r["path"] for r in spark.read.parquet(f"{scratch}/out/headers").collect()))
+    pdfs = lambda part: sorted(path for path, _ in part if path.endswith(".pdf"))
+    assert seen == [pdfs(files[:20] + files[40:41]), pdfs(files), pdfs(files)]
+    table = spark.createDataFrame([(p, None, len(c), bytearray(c)) for p, c in files],
+                                  "path string, modified_at timestamp, size bigint, content binary")
+    headers, items = documents.extract_headers_and_items(table)
+    stored = spark.read.parquet(f"{scratch}/out/headers")
+    columns = [c for c in headers.columns if c != "extracted_at"]
+    assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, headers.select(columns).collect()))
+    assert spark.read.parquet(f"{scratch}/out/items").count() == items.count()
