@@ -64,12 +64,12 @@ def invoice_flags(total: Column, status: Column) -> list[Column]:
 
 
 def silver_invoices(cur_headers: DataFrame, vendors: DataFrame, customers: DataFrame,
-                    match: str = "name") -> DataFrame:
-    """Typed invoices with party keys and quality flags; no header is dropped."""
+                    match: str = "name", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed invoices with party keys, quality flags and the header columns to ``keep``; no header is dropped."""
     j = lookup_party(cur_headers, vendors, "vendor", match)
     j = lookup_party(j, customers, "customer", match)
     return j.select(
-        "invoice_number",
+        *keep, "invoice_number",
         valid_date(F.col("invoice_date")).alias("invoice_date"),
         "vendor_id", "vendor_name", "customer_id", "customer_name",
         to_money(F.col("subtotal")).alias("subtotal"),

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import calendar as D
 from ..operators import checks as K
 from ..operators import current as C
+from ..operators import gold as G
+from ..operators import silver as S
 from ..session import scratch_path
 from ..sources.tables import read_table, write_tables
-from ..sources.versions import new_version, published_versions
+from ..sources.versions import BucketedTables, new_version, published_versions
 from . import common
 from .documents import utc_timestamp
-from .publish import GOLD_TABLES, merge_latest, publish_star, write_gold, write_silver_of
+from .publish import GOLD_TABLES, merge_latest, publish_star
 
 DEFAULT_SINCE = "2025-07-01 00:00:00"
 
@@ -29,26 +32,61 @@ def header_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "file_name", change.alias("change"), "old_total", "new_total", "data_quality_status")
 
 
-def refresh_star(spark: SparkSession, out: str, header_batch: DataFrame, item_batch: DataFrame) -> DataFrame:
-    """Applies new log rows to the star published in ``out``; returns what changed per file.
+def refresh_star(spark: SparkSession, out: str, header_batch: DataFrame, item_batch: DataFrame, buckets: int = 64) -> DataFrame:
+    """Applies new log rows to the star kept in buckets under ``out``; returns what changed per file.
 
-    Reads the stored current state (one header per file) and the new rows,
-    never the older log. The merged state is stored aside first and replaces
-    the old one last, so a refresh that stopped while writing silver or gold
-    can be repeated, and the same rows applied twice change nothing. If it
-    stopped while replacing the state itself, publish the star anew.
+    Headers, items and both facts are dealt to buckets by file. Only buckets
+    with a file in the batch are merged and written, never the older log. A
+    party that appears or disappears can change the keys of other invoices
+    that print its name, so their buckets are written as well. Dimensions
+    are small and written whole.
+
+    Everything becomes visible at once, as the next version. So a refresh
+    that fails changes nothing, and the same rows applied twice change nothing
+    either. Without a star under ``out`` the batch makes the first one.
     """
-    old, old_items = read_table(spark, out, "current_headers"), read_table(spark, out, "current_items")
+    tables = BucketedTables(spark, out, buckets)
+    touched = tables.buckets_of(header_batch.select("file_name").union(item_batch.select("file_name")), "file_name")
+    old = tables.read("current_headers", header_batch, touched)
     headers = common.stored(merge_latest(old, header_batch), "merged_headers")
-    items = common.stored(C.latest_items(old_items.unionByName(item_batch)), "merged_items")
-    touched = headers.join(header_batch.select("file_name").distinct(), "file_name", "left_semi")
-    changes = common.stored(header_changes(old, touched), "star_changes")
-    silver = write_silver_of(spark, headers, items, out)
-    write_gold(spark, silver, out, K.duplicate_invoice_numbers(headers), "report")
-    write_tables({"current_headers": headers, "current_items": items}, out)
+    items = common.stored(C.latest_items(tables.read("current_items", item_batch, touched).unionByName(item_batch)), "merged_items")
+    new = headers.join(header_batch.select("file_name").distinct(), "file_name", "left_semi")
+    changes = common.stored(header_changes(old, new), "star_changes")
+
+    everything = tables.read("current_headers", header_batch, other_than=touched).unionByName(headers)
+    with new_version(spark, out) as folder:
+        write_tables({"gold_dim_vendor": S.silver_vendors(everything), "gold_dim_customer": S.silver_customers(everything),
+                      "gold_dim_date": D.gold_dim_date(D.date_spine(C.typed_invoices(everything))),
+                      "gold_duplicate_invoice_numbers": K.duplicate_invoice_numbers(everything)}, folder)
+        parties = {role: read_table(spark, folder, f"gold_dim_{role}") for role in ("vendor", "customer")}
+        rewritten = set(touched)
+        for role, now in parties.items():
+            before = read_table(spark, tables.folder, f"gold_dim_{role}") if tables.folder else now.limit(0)
+            moved = now.exceptAll(before).union(before.exceptAll(now)).select(f"{role}_name").distinct()
+            rewritten |= tables.buckets_of(everything.join(moved, f"{role}_name", "left_semi"), "file_name")
+        placed = lambda rows: rows.withColumn("bucket", tables.bucket("file_name"))
+        invoices = placed(everything).where(F.col("bucket").isin(rewritten))
+        facts = G.data_quality_status(S.silver_invoices(invoices, parties["vendor"], parties["customer"], keep=("bucket",))
+                                      .withColumnRenamed("invoice_date", "date_key"))
+        tables.write(folder, "gold_fact_invoices", facts.select(*G.FACT_INVOICE_COLUMNS, "bucket"), rewritten)
+        tables.write(folder, "gold_fact_line_items", placed(G.gold_fact_line_items(S.silver_line_items(items))), touched)
+        tables.write(folder, "current_headers", placed(headers), touched)
+        tables.write(folder, "current_items", placed(items), touched)
+        tables.write_parts(folder)
     return changes
 
 
+def read_star(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The five gold tables of the latest version that ``refresh_star`` completed."""
+    tables = BucketedTables(spark, out)
+    star = {name: read_table(spark, tables.folder, name) for name in GOLD_TABLES if name.startswith("gold_dim")}
+    for name in ("gold_fact_invoices", "gold_fact_line_items"):
+        paths = {folder for (table, _), folder in tables.parts.items() if table == name}
+        like = read_table(spark, f"{out}/{min(paths)}", name).drop("bucket") if paths else read_table(spark, tables.folder, name)
+        star[name] = tables.read(name, like)
+    return star
+
+
 def refresh_gold_star_incrementally(spark: SparkSession, root: str, t: str = DEFAULT_SINCE,
                                     out: str | None = None) -> DataFrame:
     """Applies the runs extracted from ``t`` on to the star in ``out``.
@@ -60,7 +98,7 @@ def refresh_gold_star_incrementally(spark: SparkSession, root: str, t: str = DEF
     is_new = F.col("extracted_at") >= utc_timestamp(t)
     if out is None:
         out = scratch_path(spark, "star")
-        publish_star(spark, headers.where(~is_new), items.where(~is_new), out)
+        refresh_star(spark, out, headers.where(~is_new), items.where(~is_new))
     return refresh_star(spark, out, headers.where(is_new), items.where(is_new))
 
 

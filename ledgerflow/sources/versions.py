@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table, write_table
@@ -52,3 +52,53 @@ def new_version(spark: SparkSession, root: str) -> Iterator[str]:
     line = spark.range(1).select(F.lit(last + 1).alias("version"), F.lit(folder).alias("folder"),
                                  F.current_timestamp().alias("published_at"))
     write_table(line, root, LOG, mode="append")
+
+
+# ---- tables in buckets ---------------------------------------------------------
+
+PARTS = "parts"
+PARTS_SCHEMA = "table_name string, bucket int, folder string"
+
+
+class BucketedTables:
+    """Tables dealt to buckets by a key, of which a new version only writes those that changed.
+
+    The table ``parts`` of each version says in which version's folder the
+    files of every bucket lie. Buckets that a version leaves alone keep their
+    files, and it reads them where they are. One task writes a bucket, so
+    there should be enough of them for one to be small.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root, buckets
+        self.folder = version_folder(spark, root)
+        #: Folder of each (table, bucket); at most ``buckets`` entries for each table.
+        self.parts = {} if self.folder is None else {
+            (r["table_name"], r["bucket"]): r["folder"] for r in read_table(spark, self.folder, PARTS).collect()}
+
+    def bucket(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame, key: str) -> set[int]:
+        """The buckets that rows fall into."""
+        return {r[0] for r in rows.select(self.bucket(key)).distinct().collect()}
+
+    def read(self, name: str, like: DataFrame, only: set[int] | None = None, other_than: set[int] = frozenset()) -> DataFrame:
+        """Rows of a table, or of some of its buckets; with the columns of ``like``, also when there are none."""
+        paths = [os.path.join(self.root, folder, name, f"bucket={b}") for (table, b), folder in self.parts.items()
+                 if table == name and (only is None or b in only) and b not in other_than]
+        return self.spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
+
+    def write(self, folder: str, name: str, rows: DataFrame, replaced: set[int]) -> None:
+        """Write the ``replaced`` buckets of a table, dealt by the column ``bucket``, to the new version's folder."""
+        write_table(rows.repartition("bucket"), folder, name, partition_by=["bucket"])
+        filled = {r[0] for r in rows.sparkSession.read.schema(rows.schema).parquet(os.path.join(folder, name))
+                  .select("bucket").distinct().collect()}
+        kept = {k: v for k, v in self.parts.items() if k[0] != name or k[1] not in replaced}
+        self.parts = kept | {(name, b): os.path.basename(folder) for b in filled}
+
+    def write_parts(self, folder: str) -> None:
+        """Complete a version: say where the files of all its buckets are."""
+        lines = [(name, bucket, place) for (name, bucket), place in sorted(self.parts.items())]
+        write_table(self.spark.createDataFrame(lines, PARTS_SCHEMA), folder, PARTS)
+        self.folder = folder

@@ -1,8 +1,12 @@
 """Refreshing a published star, and tables published by name."""
 
+from pyspark.sql import functions as F
+
+from ledgerflow.operators import current as C
 from ledgerflow.plans import catalog, common, publish, refresh
 from ledgerflow.plans.documents import utc_timestamp
 from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.versions import BucketedTables
 
 
 def same_rows(a, b):
@@ -13,17 +17,42 @@ def test_refreshed_star_equals_a_full_publish(spark, small, scratch):
     full, grown = f"{scratch}/full", f"{scratch}/grown"
     publish.publish_gold_star(spark, small, out=full)
     headers, items = common.header_log(spark, small), common.item_log(spark, small)
-    early = headers["extracted_at"] < utc_timestamp(refresh.DEFAULT_SINCE)
-    publish.publish_star(spark, headers.where(early), items.where(items["extracted_at"] < utc_timestamp(refresh.DEFAULT_SINCE)), grown)
-    assert not same_rows(read_table(spark, full, "gold_fact_invoices"), read_table(spark, grown, "gold_fact_invoices"))
+    early = F.col("extracted_at") < utc_timestamp(refresh.DEFAULT_SINCE)
+    refresh.refresh_star(spark, grown, headers.where(early), items.where(early))
+    assert not same_rows(read_table(spark, full, "gold_fact_invoices"), refresh.read_star(spark, grown)["gold_fact_invoices"])
     for applied in range(2):
         changes = refresh.refresh_gold_star_incrementally(spark, small, out=grown)
+        star = refresh.read_star(spark, grown)
         for name in publish.GOLD_TABLES:
-            assert same_rows(read_table(spark, full, name), read_table(spark, grown, name)), name
+            assert same_rows(read_table(spark, full, name), star[name]), name
         kinds = {r["change"] for r in changes.select("change").distinct().collect()}
         assert "added" in kinds if applied == 0 else kinds == {"unchanged"}
 
 
+def test_a_refresh_only_writes_buckets_that_changed(spark, small, scratch):
+    """One file is read again without items; then a vendor's second address changes other invoices of that vendor."""
+    headers, items = common.header_log(spark, small), common.item_log(spark, small)
+    refresh.refresh_star(spark, scratch, headers, items, buckets=60)
+    before = BucketedTables(spark, scratch, 60)
+    of_vendor = headers.groupBy("vendor_name").agg(F.count_distinct("file_name").alias("n")).where("n > 2 and vendor_name is not null")
+    vendor = of_vendor.orderBy("n").first()["vendor_name"]
+    again = C.current_headers(headers).where(F.col("vendor_name") == vendor).orderBy("file_name").limit(1)
+    for years, column, value in ((9, "total", F.lit(1.0)), (10, "vendor_address", F.lit("9 New Road"))):
+        batch = again.withColumns({column: value, "extracted_at": F.col("extracted_at") + F.make_interval(years=F.lit(years))})
+        refresh.refresh_star(spark, scratch, batch, items.limit(0), buckets=60)
+        headers = headers.unionByName(batch)
+        after = BucketedTables(spark, scratch, 60)
+        moved = {name: {b for (table, b), folder in after.parts.items() if table == name and before.parts.get((name, b)) != folder}
+                 for name in ("current_headers", "gold_fact_invoices", "gold_fact_line_items")}
+        assert len(moved["current_headers"]) == 1 and moved["gold_fact_line_items"] <= moved["current_headers"] <= moved["gold_fact_invoices"]
+        before = after
+    assert 1 < len(moved["gold_fact_invoices"]) < 50
+    whole = publish.publish_star(spark, headers, items, f"{scratch}/whole")
+    star = refresh.read_star(spark, scratch)
+    for name in publish.GOLD_TABLES:
+        assert same_rows(whole[name], star[name]), name
+
+
 def test_tables_are_published_by_name(spark, small, medium):
     first = catalog.publish_catalog_tables(spark, medium).collect()
     second = catalog.publish_catalog_tables(spark, small)
