@@ -26,55 +26,72 @@ def source_tokens(rows: DataFrame) -> DataFrame:
     return rows.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents"))
 
 
-def _measures(sources: DataFrame, exponents: list[float], budget: float | None) -> list[dict]:
+def _measures(sources: DataFrame, tokens: int, exponents: list[float], budget: float | None) -> list[dict]:
     """Entropy and highest repetition of the weights at each exponent, from one aggregation."""
-    total = F.sum("tokens").over(Window.partitionBy())
-    share = sources.where("tokens > 0").withColumn("share", F.col("tokens") / total)
+    share = sources.where("tokens > 0").withColumn("share", F.col("tokens") / F.lit(max(1, tokens)))
     columns = []
     for k, a in enumerate(exponents):
         power = F.pow("share", F.lit(a))
         columns += [F.sum(power).alias(f"sum{k}"), F.sum(power * F.log("share")).alias(f"log{k}"),
                     F.max(F.pow("share", F.lit(a - 1))).alias(f"most{k}"),
                     F.min(F.pow("share", F.lit(a - 1))).alias(f"least{k}")]
-    row = share.agg(F.sum("tokens").alias("tokens"), *columns).first()
+    row = share.agg(*columns).first()
     out = []
     for k, a in enumerate(exponents):
-        if not row["tokens"]:
+        if not tokens:
             out.append({"entropy": 0.0, "repetition": 1.0, "budget": 0.0, "sum": 1.0, "tokens": 0})
             continue
         norm = row[f"sum{k}"]
         # Passes over a source are budget * weight / tokens; without a budget the least is one.
-        own = budget if budget is not None else row["tokens"] * norm / row[f"least{k}"]
+        own = budget if budget is not None else tokens * norm / (row[f"least{k}"] or 1e-300)
         out.append({"entropy": math.log(norm) - a * row[f"log{k}"] / norm, "budget": own, "sum": norm,
-                    "repetition": own * row[f"most{k}"] / norm / row["tokens"], "tokens": row["tokens"]})
+                    "repetition": own * row[f"most{k}"] / norm / tokens, "tokens": tokens})
     return out
 
 
 def find_exponent(sources: DataFrame, *, budget: float | None = None, max_repetition: float | None = MAX_REPETITION,
                   target_entropy: float | None = None, rounds: int = 8) -> tuple[float, dict]:
-    """Exponent of the source shares, between 0 (all sources equal) and 1 (as they are), and its measures.
-
-    Bisection for the flattest mixture whose entropy (in nats) is at most
-    ``target_entropy`` and that passes over no source more than
-    ``max_repetition`` times. Entropy and repetition both fall as the exponent
-    grows. Each round measures 15 exponents in one aggregation, which is four
-    halvings of the interval. If even 1 breaks a limit, the shares stay as
-    they are.
+    """Exponent of the source shares and the measures of the mixture it gives.
+
+    0 makes all sources equal, 1 leaves the shares as they are, and more
+    favours large sources. Bisection finds the flattest mixture whose entropy
+    (in nats) is at most ``target_entropy`` and that passes over no source
+    more than ``max_repetition`` times. Entropy falls as the exponent grows.
+    Repetition is least at 1. Each round measures 15 exponents in one
+    aggregation, which is four halvings of the interval.
+
+    Raises ``ValueError`` if no exponent keeps both limits: the budget needs
+    more repetition even for the shares as they are, several largest sources
+    are equal, or the target asks for too much of the largest one.
     """
-    def too_flat(m: dict) -> bool:
-        return ((max_repetition is not None and m["repetition"] > max_repetition * (1 + 1e-12))
-                or (target_entropy is not None and m["entropy"] > target_entropy + 1e-12))
-
-    first = _measures(sources, [0.0], budget)[0]
-    if not too_flat(first):
-        return 0.0, first
-    low, high = 0.0, 1.0
+    tokens = sources.agg(F.sum("tokens")).first()[0] or 0
+    measures = lambda exponents: _measures(sources, tokens, exponents, budget)
+    repeats = lambda m: max_repetition is not None and m["repetition"] > max_repetition * (1 + 1e-12)
+    mixed = lambda m: target_entropy is not None and m["entropy"] > target_entropy + 1e-12
+
+    flat, natural = measures([0.0, 1.0])
+    if repeats(natural):
+        raise ValueError(f"{budget:.0f} tokens need {natural['repetition']:.2f} passes over {tokens} tokens, "
+                         f"more than {max_repetition}")
+    if not repeats(flat) and not mixed(flat):
+        return 0.0, flat
+    low, high, too_flat = 0.0, 1.0, lambda m: repeats(m) or mixed(m)
+    if mixed(natural):
+        steeper = [2.0 ** k for k in range(1, 9)]
+        reached = [e for e, m in zip(steeper, measures(steeper)) if not mixed(m)]
+        if not reached:
+            raise ValueError(f"no temperature brings the entropy of these sources down to {target_entropy}")
+        low, high, too_flat = reached[0] / 2, reached[0], mixed
     for _ in range(rounds):
         inner = [low + (high - low) * k / 16 for k in range(1, 16)]
-        flat = [too_flat(m) for m in _measures(sources, inner, budget)]
-        at = flat.index(False) if False in flat else 15
+        flags = [too_flat(m) for m in measures(inner)]
+        at = flags.index(False) if False in flags else 15
         low, high = ([low, *inner][at], [*inner, high][at])
-    return high, _measures(sources, [high], budget)[0]
+    found = measures([high])[0]
+    if repeats(found):
+        raise ValueError(f"an entropy of {target_entropy} takes {found['repetition']:.2f} passes over a source, "
+                         f"more than {max_repetition}")
+    return high, found
 
 
 def _row_key(id_col: Column, text_col: Column) -> Column:
@@ -96,7 +113,7 @@ def plan_mixture(spark: SparkSession, documents: DataFrame, *, budget_tokens: fl
     shuffled order at which the last, partial pass ends (0 if there is none).
     Without ``budget_tokens`` the budget is the least that passes over every
     source once, so no document is left out. A source without any token is
-    passed over once.
+    passed over once. ``find_exponent`` says which targets cannot be met.
 
     The order of a pass is a hash of the document and the number of the pass.
     Its end is found from token sums over ranges of that order and then in the

@@ -144,6 +144,25 @@ def test_mixture(spark, documents, odd_documents):
     assert mixing.realise_mixture(rows.limit(0), mixing.plan_mixture(spark, rows.limit(0))).count() == 0
 
 
+def test_mixture_meets_its_targets_or_says_so(spark):
+    """Entropy below that of the shares as they are, and budgets beyond the limit of repetition."""
+    table = lambda counts: spark.createDataFrame([(f"s{k}", n, 1) for k, n in enumerate(counts)],
+                                                 "source string, tokens bigint, documents bigint")
+    counts = [600, 300, 100]
+    entropy = lambda a: -sum(w * np.log(w) for w in np.power(counts, a) / np.power(counts, a).sum())
+    for target in (1.09, 0.95, 0.673, 0.3, 0.01):
+        exponent, at = mixing.find_exponent(table(counts), target_entropy=target, max_repetition=None)
+        assert abs(entropy(exponent) - target) < 1e-4 and abs(at["entropy"] - target) < 1e-4
+    exponent, at = mixing.find_exponent(table(counts), budget=1500.0, max_repetition=2.0)
+    weights = np.power(counts, exponent) / np.power(counts, exponent).sum()
+    assert abs((1500 * weights / counts).max() - 2) < 1e-4 and exponent < 1
+    for limits in ({"budget": 10_000.0}, {"target_entropy": 0.3, "max_repetition": 2.0}):
+        with pytest.raises(ValueError, match="passes over"):
+            mixing.find_exponent(table(counts), **limits)
+    with pytest.raises(ValueError, match="no temperature"):
+        mixing.find_exponent(table([500, 500, 1]), target_entropy=0.5)
+
+
 def test_grown_documents_keep_most_slots_of_the_stored_map(spark, documents, scratch):
     path = f"{scratch}/map"
     rows = [(k, "word " * (k % 50)) for k in range(3000)]
