@@ -30,7 +30,7 @@ def generate_invoice_corpus(spark: SparkSession, root: str, out: str | None = No
     stored = read_table(spark, out, TRUTH_TABLE)
     write_documents(stored, f"{out}/documents")
     lines = stored.select(F.struct(*G.TEXT_FIELDS, *G.AMOUNT_FIELDS, "num_line_items").alias("truth"),
-                          pdf.document_lines(F.col("content"), False).alias("lines"))
+                          pdf.document_lines(F.col("content")).alias("lines"))
     read = X.parse_lines(lines).withColumn("items_found", F.size("items").cast("bigint"))
     extracted = F.struct(*G.TEXT_FIELDS, *G.AMOUNT_FIELDS)
     return read.select(F.col("truth.invoice_number").alias("invoice_number"), "extraction_status",
