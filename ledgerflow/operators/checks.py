@@ -24,12 +24,18 @@ def generated_issue_count(truth: DataFrame) -> DataFrame:
 
 
 def duplicate_invoice_numbers(cur_headers: DataFrame) -> DataFrame:
-    """Numbers (non-null, not '') on the current headers of two or more files."""
-    numbered = cur_headers.where(F.col("invoice_number").isNotNull() & (F.col("invoice_number") != ""))
-    g = numbered.groupBy("invoice_number").agg(
-        F.count_distinct("file_name").alias("files"),
-        F.sort_array(F.collect_set("file_name")).alias("file_names"))
-    return g.where(F.col("files") >= 2)
+    """Numbers (non-null, not '') on the current headers of two or more files.
+
+    Most numbers are on one file, where the first name is the last. File names
+    are only gathered for the others.
+    """
+    numbered = (cur_headers.where(F.col("invoice_number").isNotNull() & (F.col("invoice_number") != ""))
+                .select("invoice_number", "file_name"))
+    repeated = (numbered.groupBy("invoice_number").agg(F.min("file_name").alias("first"), F.max("file_name").alias("last"))
+                .where(F.col("first") < F.col("last")).select("invoice_number"))
+    names = F.sort_array(F.collect_set("file_name"))
+    return (numbered.join(repeated, "invoice_number", "left_semi").groupBy("invoice_number").agg(names.alias("file_names"))
+            .select("invoice_number", F.size("file_names").cast("bigint").alias("files"), "file_names"))
 
 
 def vendor_address_conflicts(cur_headers: DataFrame) -> DataFrame:
