@@ -32,7 +32,7 @@ def header_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         "file_name", change.alias("change"), "old_total", "new_total", "data_quality_status")
 
 
-def refresh_star(spark: SparkSession, out: str, header_batch: DataFrame, item_batch: DataFrame, buckets: int = 64) -> DataFrame:
+def refresh_star(spark: SparkSession, out: str, header_batch: DataFrame, item_batch: DataFrame, buckets: int = 32) -> DataFrame:
     """Applies new log rows to the star kept in buckets under ``out``; returns what changed per file.
 
     Headers, items and both facts are dealt to buckets by file. Only buckets

@@ -58,6 +58,7 @@ def new_version(spark: SparkSession, root: str) -> Iterator[str]:
 
 PARTS = "parts"
 PARTS_SCHEMA = "table_name string, bucket int, folder string"
+COUNT = "number of buckets"
 
 
 class BucketedTables:
@@ -69,12 +70,15 @@ class BucketedTables:
     there should be enough of them for one to be small.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark, self.root, self.buckets = spark, root, buckets
         self.folder = version_folder(spark, root)
         #: Folder of each (table, bucket); at most ``buckets`` entries for each table.
         self.parts = {} if self.folder is None else {
             (r["table_name"], r["bucket"]): r["folder"] for r in read_table(spark, self.folder, PARTS).collect()}
+        for name, count in [key for key in self.parts if key[0] == COUNT]:  # tables keep the number they began with
+            self.buckets = count
+            del self.parts[name, count]
 
     def bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
@@ -99,6 +103,6 @@ class BucketedTables:
 
     def write_parts(self, folder: str) -> None:
         """Complete a version: say where the files of all its buckets are."""
-        lines = [(name, bucket, place) for (name, bucket), place in sorted(self.parts.items())]
+        lines = [(COUNT, self.buckets, ""), *((name, bucket, place) for (name, bucket), place in sorted(self.parts.items()))]
         write_table(self.spark.createDataFrame(lines, PARTS_SCHEMA), folder, PARTS)
         self.folder = folder

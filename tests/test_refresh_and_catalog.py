@@ -39,9 +39,9 @@ def test_a_refresh_only_writes_buckets_that_changed(spark, small, scratch):
     again = C.current_headers(headers).where(F.col("vendor_name") == vendor).orderBy("file_name").limit(1)
     for years, column, value in ((9, "total", F.lit(1.0)), (10, "vendor_address", F.lit("9 New Road"))):
         batch = again.withColumns({column: value, "extracted_at": F.col("extracted_at") + F.make_interval(years=F.lit(years))})
-        refresh.refresh_star(spark, scratch, batch, items.limit(0), buckets=60)
+        refresh.refresh_star(spark, scratch, batch, items.limit(0))  # goes on with 60 buckets
         headers = headers.unionByName(batch)
-        after = BucketedTables(spark, scratch, 60)
+        after = BucketedTables(spark, scratch)
         moved = {name: {b for (table, b), folder in after.parts.items() if table == name and before.parts.get((name, b)) != folder}
                  for name in ("current_headers", "gold_fact_invoices", "gold_fact_line_items")}
         assert len(moved["current_headers"]) == 1 and moved["gold_fact_line_items"] <= moved["current_headers"] <= moved["gold_fact_invoices"]
