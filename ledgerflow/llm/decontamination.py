@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,12 @@ from ledgerflow.llm.text import encode
 from ledgerflow.session import checkpoint_root
 
 WINDOW = 13
-#: Bytes of benchmark text searched for in one pass; a word of it takes some 200 bytes in each Python worker.
+#: Bytes of benchmark text searched for at a time; a word of it takes some 200 bytes in each Python worker.
 BLOCK_BYTES = 2 << 20
+#: Bytes of benchmark text, in blocks, that one pass over the documents searches for.
+PASS_BYTES = 64 << 20
+#: Characters of documents that are kept while one block after another is searched for in them.
+GATHERED_CHARS = 32 << 20
 
 # ASCII letters in lower case and digits stay, other ASCII parts words, all other bytes stay.
 _FOLD = bytes(b if b >= 128 or chr(b).isdigit() or chr(b).islower() else ord(chr(b).lower()) if chr(b).isalpha() else 32
@@ -34,7 +38,8 @@ class PassageSearch:
     blocks. ``shift`` says how far the search may move on after reading the
     block at the end of its window; a block that ends a passage has no entry
     there but a bucket, split by the passage's first words, whose passages
-    are then compared word by word.
+    are then compared word by word. ``places`` gives the passages of each
+    item in order; one that follows another brings only its last block.
     """
 
     def __init__(self, length: int, items: list[list[bytes]], places: list[tuple[int, int]]):
@@ -45,7 +50,7 @@ class PassageSearch:
         self.buckets: dict[tuple, dict[tuple, list[tuple[int, int]]]] = {}
         for item, at in places:
             words = items[item]
-            for k in range(self.jump):
+            for k in range(self.jump - 1 if at else 0, self.jump):
                 part = tuple(words[at + k:at + k + self.block])
                 self.shift[part] = min(self.shift.get(part, self.jump), self.jump - 1 - k)
             first = tuple(words[at:at + self.block])
@@ -93,20 +98,21 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, limit: int) -> Iterator[list[tuple]]:
-    rows, size = [], 0
-    for item, text in benchmark.select(F.col(id_col).cast("string"), text_col).toLocalIterator():
-        if rows and size + len(text or "") > limit:
-            yield rows
-            rows, size = [], 0
-        rows.append((item, text))
+def _blocks(rows: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
+    """Rows of (id, text) in blocks of at most ``limit`` characters; a longer text is a block of its own."""
+    block, size = [], 0
+    for item, text in rows:
+        if block and size + len(text or "") > limit:
+            yield block
+            block, size = [], 0
+        block.append((item, text))
         size += len(text or "")
-    yield rows
+    yield block
 
 
 def find_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, *,
                             text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-                            window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
+                            window: int = WINDOW, block_bytes: int = BLOCK_BYTES, pass_bytes: int = PASS_BYTES,
                             output_col: str = "benchmark_hits") -> DataFrame:
     """Add to each document where benchmark passages occur in it.
 
@@ -118,37 +124,60 @@ def find_benchmark_passages(spark: SparkSession, documents: DataFrame, benchmark
     item id marks words but names no item; an empty benchmark finds nothing.
     All other columns stay as they are.
 
-    The benchmark is read in blocks of at most ``block_bytes`` (a longer item
-    is a block of its own), each sent to the workers and searched for in all
-    documents, so any benchmark is searched whole in bounded memory.
+    The benchmark is searched for in blocks of at most ``block_bytes`` (a
+    longer item is a block of its own), one after another while a part of the
+    documents is in memory. So one pass over the documents does for up to
+    ``pass_bytes`` of benchmark. A longer one takes further passes, each over
+    a checkpoint of the last, and is searched whole in bounded memory as well.
     """
     checkpoint_root(spark)
     out = documents.withColumn(output_col, F.lit(None).cast(FOUND))
-    for number, rows in enumerate(_blocks(benchmark, item_id_col, item_text_col, block_bytes)):
+    items = benchmark.select(F.col(item_id_col).cast("string"), item_text_col).toLocalIterator()
+    for number, rows in enumerate(_blocks(items, pass_bytes)):
         if number:
             out = out.checkpoint()
-        out = out.withColumn(output_col, _search_udf(spark, rows, window)(F.col(text_col), F.col(output_col)))
+        search = _search_udf(spark, list(_blocks(rows, block_bytes)), window)
+        out = out.withColumn(output_col, search(F.col(text_col), F.col(output_col)))
     return out
 
 
-def _search_udf(spark: SparkSession, rows: list[tuple], window: int):
-    shared = spark.sparkContext.broadcast(rows)
+def _gathered(batches: Iterable[tuple[pd.Series, pd.DataFrame]], limit: int) -> Iterator[list[tuple]]:
+    """(text, earlier spans, earlier items) of batches put together until they hold ``limit`` characters."""
+    rows, size = [], 0
+    for texts, earlier in batches:
+        rows += zip(texts, earlier["spans"], earlier["items"])
+        size += sum(len(text or "") for text in texts)
+        if size >= limit:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
+
+
+def _search_udf(spark: SparkSession, blocks: list[list[tuple]], window: int):
+    shared = [spark.sparkContext.broadcast(rows) for rows in blocks]
 
     @F.pandas_udf(FOUND)
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        names = [name for name, _ in shared.value]
-        searches = build_searches([text for _, text in shared.value], window)
-        for texts, earlier in batches:
-            found = []
-            for text, spans, items in zip(texts, earlier["spans"], earlier["items"]):
-                words = search_words(text)
-                hits = [(at, at + s.length, item) for s in searches for at, item in s.find(words)]
-                own = {names[item] for _, _, item in hits if names[item] is not None}
-                had = [(x["start"], x["end"]) for x in spans] if spans is not None else []
-                merged = merge_spans([*had, *((start, end) for start, end, _ in hits)])
-                found.append((len(words), [{"start": a, "end": b} for a, b in merged],
-                              sorted(own | set(items if items is not None else ()))))
-            yield pd.DataFrame(found, columns=["words", "spans", "items"])
+        build = lambda block: build_searches([text for _, text in block.value], window)
+        searches = build(shared[0])
+        for rows in _gathered(batches, GATHERED_CHARS if len(shared) > 1 else 0):
+            sizes = [0] * len(rows)
+            spans = [[(x["start"], x["end"]) for x in had] if had is not None else [] for _, had, _ in rows]
+            items = [set(had if had is not None else ()) for _, _, had in rows]
+            for block in shared:
+                if len(shared) > 1:
+                    searches = None  # frees the last block before the next is built
+                    searches = build(block)
+                for k, (text, _, _) in enumerate(rows):
+                    words = search_words(text)
+                    sizes[k] = len(words)
+                    hits = [(at, at + s.length, item) for s in searches for at, item in s.find(words)]
+                    if hits:
+                        spans[k] = merge_spans([*spans[k], *((start, end) for start, end, _ in hits)])
+                        items[k] |= {name for item in {h[2] for h in hits} if (name := block.value[item][0]) is not None}
+            yield pd.DataFrame({"words": sizes, "spans": [[{"start": a, "end": b} for a, b in own] for own in spans],
+                                "items": [sorted(own) for own in items]})
 
     return search.asNondeterministic()  # evaluated once, also when a filter reads the result
 

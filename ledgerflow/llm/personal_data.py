@@ -24,7 +24,10 @@ _PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"(?: ?(?i:number|no\.?|nr\.?|#))? ?[:=#]? ?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+_SAID = re.compile(r"(?: ?(?i:number|no\.?|nr\.?|#))?(?: (?i:is|was|ist|est|es))? ?[:=]? ?#?")
+_NUMBER = re.compile(r"[A-Z]{0,2}[0-9](?:[ -]?[0-9]){5,}(?![A-Za-z0-9])")
+_GROUPS = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[ -](?:19|20)[0-9]{2})+|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]")
 _LOGIN = re.compile(r"://([^\s/@:]+:[^\s/@]+)@[A-Za-z0-9.-]+")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 
@@ -39,13 +42,32 @@ def valid_iban(text: str) -> bool:
     return bool(_IBAN.fullmatch(text)) and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
+def parse_account(text: str, at: int) -> tuple[str, int, int] | None:
+    """(kind, start, end) of the account or identity number that a cue ending at ``at`` announces.
+
+    An IBAN may be followed by more capitals and digits, so it ends at the
+    last gap up to which its check digits are right. Other numbers have 6 to
+    18 digits; years and dates are none.
+    """
+    start = _SAID.match(text, at).end()
+    if groups := _GROUPS.match(text, start):
+        ends = [start + gap.start() for gap in re.finditer(r"[ -]|$", groups[0])]
+        for end in reversed(ends):
+            if valid_iban(text[start:end].replace(" ", "").replace("-", "")):
+                return "iban", start, end
+    number = _NUMBER.match(text, start)
+    if number and sum(map(str.isdigit, number[0])) <= 18 and not _YEARS.fullmatch(number[0]):
+        return "account", start, number.end()
+    return None
+
+
 def build_anchors() -> ahocorasick.Automaton:
     """At-signs, plus signs, digits, schemes and the words that announce numbers, in lower case."""
     anchors = ahocorasick.Automaton()
     for mark in ("@", "+", "://", *"0123456789"):
         anchors.add_word(mark, mark[0] if not mark.isdigit() else "0")
     for cue in CUES:
-        anchors.add_word(cue, "cue")
+        anchors.add_word(cue, cue)
     anchors.make_automaton()
     return anchors
 
@@ -98,12 +120,12 @@ def find_personal_data(text: str | None, anchors: ahocorasick.Automaton) -> list
         elif anchor == ":":
             if login := _LOGIN.match(text, at - 2):
                 add("login", *login.span(1))
-        elif at >= ends["account"] and (number := _NUMBER.match(text, at + 1)):
-            compact = number[1].replace(" ", "").replace("-", "")
-            kind = "iban" if valid_iban(compact) else "account"
-            if kind == "iban" or 6 <= sum(c.isdigit() for c in compact) == len(compact) <= 18:
-                add(kind, *number.span(1))
-                ends["account"] = number.end()
+        elif at >= ends["account"]:
+            # Short cues must begin a word ("Taliban" is none); long ones may end one, as in "Bankkonto".
+            inside = len(anchor) <= 4 and text[max(at - len(anchor), 0):at - len(anchor) + 1].isalnum()
+            if not inside and (number := parse_account(text, at + 1)):
+                add(*number)
+                ends["account"] = number[2]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

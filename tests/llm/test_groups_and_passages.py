@@ -70,9 +70,9 @@ def test_benchmark_passages(spark, documents, odd_documents):
                                   "item_id bigint, text string")
     rows = documents([(1, "x " + " ".join(words[3:17]) + " y"), (2, " ".join(words[3:15])), (3, "a short ITEM; short item"),
                       (4, None), (5, "no-name-here")])
-    for block in (dc.BLOCK_BYTES, 1):  # the same with one block for each item
-        got = {r["doc_id"]: r for r in dc.contamination(dc.find_benchmark_passages(
-            spark, rows, items, block_bytes=block)).collect()}
+    # The same with one block, and with one pass, for each item.
+    for limits in ({}, {"block_bytes": 1}, {"block_bytes": 1, "pass_bytes": 1}):
+        got = {r["doc_id"]: r for r in dc.contamination(dc.find_benchmark_passages(spark, rows, items, **limits)).collect()}
         assert {k: (r["n_words"], r["n_hit"], r["benchmark_hits"]["items"]) for k, r in got.items()} == {
             1: (16, 14, ["7"]), 2: (12, 0, []), 3: (5, 4, ["8"]), 4: (0, 0, []), 5: (3, 3, [])}
     kept = dc.without_benchmark(spark, rows, items)
@@ -80,6 +80,32 @@ def test_benchmark_passages(spark, documents, odd_documents):
     assert dc.without_benchmark(spark, odd_documents, items.limit(0)).count() == 9
 
 
+def test_passages_in_random_texts(spark, documents, monkeypatch):
+    """Every window of every item against every place of every text; few different words make many near misses."""
+    rng = random.Random(8)
+    text = lambda longest: " ".join(rng.choice("ab") for _ in range(rng.randint(0, longest)))
+    items = {str(k): text(9) for k in range(25)}
+    texts = {k: text(60) for k in range(80)}
+    wanted = {}
+    for k, t in texts.items():
+        words, hit, found = t.split(), set(), set()
+        for item, passage in items.items():
+            own = passage.split()
+            length = min(5, len(own))
+            for at, start in itertools.product(range(len(own) - length + 1), range(len(words) - length + 1)):
+                if length and own[at:at + length] == words[start:start + length]:
+                    hit |= set(range(start, start + length))
+                    found.add(item)
+        wanted[k] = (len(words), len(hit), sorted(found))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id string, text string")
+    rows = documents(list(texts.items())).repartition(2)
+    monkeypatch.setattr(type(rows), "checkpoint", lambda *args: pytest.fail("documents are written again"))
+    for block in (dc.BLOCK_BYTES, 40):
+        found = dc.find_benchmark_passages(spark, rows, benchmark, window=5, block_bytes=block)
+        got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["benchmark_hits"]["items"]) for r in dc.contamination(found).collect()}
+        assert got == wanted
+
+
 @pytest.mark.parametrize("count", [0, 3, 300])
 def test_nearest_vectors(spark, count):
     rng = np.random.default_rng(count)
