@@ -180,27 +180,46 @@ select normalized_name, count(distinct vendor_name) as variants, count(*) as inv
 from n group by 1 having count(distinct vendor_name) >= 2"""
 
 
-def extraction_latency_by_run(spark: SparkSession, root: str) -> DataFrame:
-    """Days that the files of each extraction run had waited since they landed.
+def ranked_waits(waits: DataFrame) -> DataFrame:
+    """(run_id, median_days, p90_days) from ``waits(run_id, wait, files)``, where ``wait`` is in microseconds.
 
-    Waits are ranked within their run by a sort, which can spill, so a run
-    over very many files needs no more memory than others.
+    Files are counted by minute of waiting first. Only the minutes that hold
+    a wanted rank are then sorted, each on its own, so a run over very many
+    files is spread over all tasks.
     """
+    run = Window.partitionBy("run_id")
+    minute = F.floor(F.col("wait") / F.lit(60_000_000)).alias("minute")
+    waits = waits.where(F.col("wait").isNotNull()).select("*", minute)
+    timed, upto = F.col("timed"), F.col("upto")
+    ranks = {"low": F.floor((timed + 1) / 2), "high": F.floor(timed / 2) + 1, "p90": F.ceil(timed * 9 / 10)}
+    minutes = (waits.groupBy("run_id", "minute").agg(F.sum("files").alias("here"))
+               .withColumn("timed", F.sum("here").over(run))
+               .withColumn("upto", F.sum("here").over(run.orderBy("minute")))
+               .select("run_id", "minute", (upto - F.col("here")).alias("before"), "upto", *[r.alias(c) for c, r in ranks.items()])
+               .where(" or ".join(f"({c} > before and {c} <= upto)" for c in ranks)))
+    place = F.col("before") + F.sum("files").over(Window.partitionBy("run_id", "minute").orderBy("wait"))
+    found = waits.join(minutes, ["run_id", "minute"]).withColumn("place", place)
+    days = {c: F.max(F.when((F.col(c) <= F.col("place")) & (F.col(c) > F.col("place") - F.col("files")), F.col("wait")))
+            / F.lit(86_400_000_000.0) for c in ranks}
+    return found.groupBy("run_id").agg(((days["low"] + days["high"]) / 2).alias("median_days"), days["p90"].alias("p90_days"))
+
+
+def extraction_latency_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Days that the files of each extraction run had waited since they landed."""
     files = (common.header_log(spark, root).groupBy("run_id", "file_name")
              .agg(F.max("extracted_at").alias("extracted_at")))
     landed = (read_input(spark, root, "extraction_reads").groupBy("run_id", "file_name")
               .agg(F.max("landed_at").alias("landed_at")))
-    waits = files.join(landed, ["run_id", "file_name"], "left").withColumn(
-        "wait", (F.unix_micros("extracted_at") - F.unix_micros("landed_at")) / F.lit(86_400_000_000.0))
-    run = Window.partitionBy("run_id")
-    place, timed = F.col("place"), F.col("timed")
-    ranked = (waits.withColumn("timed", F.count("wait").over(run))
-              .withColumn("place", F.row_number().over(run.orderBy(F.asc_nulls_last("wait")))))
-    middle = F.when((2 * place >= timed) & (2 * place <= timed + 2), F.col("wait"))
-    return ranked.groupBy("run_id").agg(
-        F.max("extracted_at").alias("extracted_at"), F.count(F.lit(1)).alias("files"),
-        F.count("wait").alias("timed_files"), F.min("wait").alias("min_days"), F.avg(middle).alias("median_days"),
-        F.min(F.when(10 * place >= 9 * timed, F.col("wait"))).alias("p90_days"), F.max("wait").alias("max_days"))
+    wait = F.unix_micros("extracted_at") - F.unix_micros("landed_at")
+    waits = common.stored(files.join(landed, ["run_id", "file_name"], "left").groupBy("run_id", wait.alias("wait"))
+                          .agg(F.max("extracted_at").alias("extracted_at"), F.count(F.lit(1)).alias("files")), "waits")
+    day = F.lit(86_400_000_000.0)
+    runs = waits.groupBy("run_id").agg(
+        F.max("extracted_at").alias("extracted_at"), F.sum("files").alias("files"),
+        F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("files"))), F.lit(0)).alias("timed_files"),
+        (F.min("wait") / day).alias("min_days"), (F.max("wait") / day).alias("max_days"))
+    return runs.join(ranked_waits(waits), "run_id", "left").select(
+        "run_id", "extracted_at", "files", "timed_files", "min_days", "median_days", "p90_days", "max_days")
 
 
 EXTRACTION_LATENCY_BY_RUN_SQL = """

@@ -8,6 +8,7 @@ default; the format is a parameter.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -94,6 +95,21 @@ def table_of_name(spark: SparkSession, root: str, name: str, database: str | Non
     return spark.table(full_name)
 
 
+def bucketed_table(df: DataFrame, root: str, name: str, key: str, buckets: int = 32, database: str | None = None) -> DataFrame:
+    """Stores a table in sorted buckets of ``key`` and reads it by its catalog name.
+
+    Tables with the same number of buckets are joined on their keys, and
+    grouped by them, without a shuffle. Each call writes a new table; ``name``
+    is a view of the latest, so queries on an earlier one go on.
+    """
+    prefix = f"{database}." if database else ""
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", os.path.join(root, version)).saveAsTable(prefix + version))
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS SELECT * FROM {prefix}{version}")
+    return df.sparkSession.table(prefix + name)
+
+
 def apply_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Declared column names, order and types; extra columns are dropped."""
     return df.to(schema)

@@ -1,5 +1,8 @@
 """Refreshing a published star, and tables published by name."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import current as C
@@ -65,3 +68,18 @@ def test_tables_are_published_by_name(spark, small, medium):
             assert held.columns[r["position"] - 1] == r["column_name"]
             assert (r["row_count"], r["null_count"], r["distinct_values"]) == (len(held), column.isna().sum(), column.nunique())
     assert sorted(catalog.publish_catalog_tables(spark, small).collect()) == sorted(rows)
+
+
+def test_bucketed_facts_are_joined_where_they_lie(spark, small, scratch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of real size
+    try:
+        for _ in range(2):  # the second run moves the names to new tables
+            catalog.item_spend_without_copies(spark, small, scratch, buckets=5).collect()
+        joined = catalog.billed_items(spark.table("invoices_by_number"), spark.table("items_by_number"))
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            joined.explain()
+        assert "SortMergeJoin" in plan.getvalue() and "Exchange" not in plan.getvalue()
+        assert joined.count() > 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
