@@ -253,10 +253,11 @@ def context_counts(text: str, hits: dict[str, int]) -> np.ndarray:
 
     ``hits`` maps matching words to their errors. A match between an opening
     and a closing quotation mark, both within ``CONTEXT`` characters on the
-    same line, is quoted and counts as neither exact nor misspelled.
+    same line, is quoted and counts as neither exact nor misspelled. A
+    misspelled match counts once: repeated, it is rather a name than an error.
     """
     exact = wrong = quoted = together = 0
-    last = None
+    last, known = None, set()
     for found in matching_words(text.lower(), hits) if hits else ():
         errors = hits[found[0]]
         before = text[max(0, found.start() - CONTEXT):found.start()].rpartition("\n")[2]
@@ -266,7 +267,8 @@ def context_counts(text: str, hits: dict[str, int]) -> np.ndarray:
         if opened and any(c in after for c in _CLOSING):
             quoted += 1
             continue
-        exact, wrong = exact + (errors == 0), wrong + (errors > 0)
+        exact, wrong = exact + (errors == 0), wrong + (errors > 0 and found[0] not in known)
+        known.add(found[0])
         together += last is not None and found.start() - last <= CONTEXT
         last = found.end()
     return np.array([exact, wrong, quoted, together], float)
@@ -308,12 +310,17 @@ class ToxicityModel:
 
         every = np.flatnonzero(matching)
         self.harmless = {table.words[k] for k in every[harmless(every)]}
-        rows = []
+        rows, judged = [], []
         for text, words, label in zip(texts, table.documents, labels):
             # Without its own document a word is judged as in a new text, so the weights allow for words never seen.
             words = words[matching[words]]
-            rows.append(features(text, {table.words[k]: matches[k] for k in words[~harmless(words, label)].tolist()}))
-        self.weights = fit_logistic(np.array(rows).reshape(len(texts), 8), np.asarray(labels, float))
+            hits = {table.words[k]: matches[k] for k in words[~harmless(words, label)].tolist()}
+            rows.append(features(text, hits))
+            judged.append(float(label))
+            if label == 1 and hits:  # terms are misspelled to slip past filters, which the labelled texts may not show
+                rows.append(features(text, dict.fromkeys(hits, 1)))
+                judged.append(1.0)
+        self.weights = fit_logistic(np.array(rows).reshape(len(rows), 8), np.array(judged))
 
     def hits(self, words: set[str], lexicon: FuzzyLexicon) -> dict[str, int]:
         return {w: m[0] for w in words if (m := lexicon.match(w)) and w not in self.harmless}
