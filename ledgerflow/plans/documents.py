@@ -85,14 +85,23 @@ def quarantine_unreadable_files(spark: SparkSession, root: str) -> DataFrame:
     return common.stored(quarantine(landed_files(spark, root)), "quarantined_files")
 
 
-def quarantine(files: DataFrame) -> DataFrame:
+def quarantine(files: DataFrame, textless: DataFrame | None = None) -> DataFrame:
     """File versions set aside, with the first reason that applies:
-    not_pdf, superseded, empty, no_text."""
+    not_pdf, superseded, empty, no_text.
+
+    ``textless`` lists the (path, modified_at) of current versions that an
+    extraction found to show no text; without it the documents are read here.
+    """
     is_pdf = landing.is_pdf_path(F.col("path"))
-    shown = F.when(is_pdf & (F.col("size") > 0),
-                   F.size(X.pdf.shown_strings(F.col("content")))).otherwise(F.lit(0))
-    slim = files.select("path", "modified_at", "size", is_pdf.alias("is_pdf"), shown.alias("shown"))
+    slim = files.select("path", "modified_at", "size", is_pdf.alias("is_pdf"))
+    if textless is None:
+        slim = files.select("path", "modified_at", "size", is_pdf.alias("is_pdf"),
+                            F.when(is_pdf & (F.col("size") > 0), F.size(X.pdf.shown_strings(F.col("content"))))
+                            .otherwise(F.lit(0)).alias("shown"))
     versions = slim.dropDuplicates(["path", "modified_at"])
+    if textless is not None:
+        found = textless.distinct().withColumn("shown", F.lit(0))
+        versions = versions.join(found, ["path", "modified_at"], "left")
     latest = F.max("modified_at").over(Window.partitionBy("path"))
     v = versions.withColumn("_latest", latest)
     reason = (F.when(~F.col("is_pdf"), F.lit("not_pdf"))

@@ -47,14 +47,16 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.datetime | None = None,
-                      fmt: str = "parquet", counts: dict | None = None) -> tuple[DataFrame, DataFrame]:
+                      fmt: str = "parquet", counts: dict | None = None,
+                      textless: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Parses the current '.pdf' files once and writes the header and item tables.
 
-    The parsed rows are persisted (memory and disk) for the two writes; a
+    ``textless`` names a table for the versions that show no text, if wanted.
+    The parsed rows are persisted (memory and disk) for the writes; a
     lost executor's blocks are recomputed from the scan. ``extracted_at`` is
     the run's start, one value for both tables.
     """
-    written = _write_run(X.parsed_current_documents(files, items=True), out, "full", at, fmt)
+    written = _write_run(X.parsed_current_documents(files, items=True), out, "full", at, fmt, textless)
     if counts is not None:
         counts.update(written)
     return (read_table(spark, out, f"{BRONZE_HEADERS}/run=full", fmt).select(BRONZE_EXTRACTED_INVOICES.names),
@@ -62,20 +64,23 @@ def extract_to_tables(spark: SparkSession, files: DataFrame, out: str, at: dt.da
 
 
 def _write_run(parsed: DataFrame, out: str, run: str, at: dt.datetime | None = None,
-               fmt: str = "parquet") -> dict[str, int]:
+               fmt: str = "parquet", textless: str | None = None) -> dict[str, int]:
     """Writes one extraction run to the raw tables and returns the rows of each.
 
     Every run, full or incremental, is a ``run=`` partition of both tables. A
     run that is repeated replaces its partition.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    parsed = X.stamp_extraction(parsed.drop("lines"), at).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed.withColumn("shows_text", F.size("lines") > 0).drop("lines")
+    parsed = X.stamp_extraction(parsed, at).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stamped = apply_schema(parsed.select("file_name", *X.HEADER_COLUMNS, "extracted_at", "path", "modified_at"),
                                BRONZE_RUN)
         items = X.explode_items(parsed, ["path", "modified_at", "file_name", "extracted_at"]).select(
             "path", "modified_at", "file_name", *X.ITEM_COLUMNS, "extracted_at")
         written = write_tables({f"{BRONZE_HEADERS}/run={run}": stamped, f"{BRONZE_ITEMS}/run={run}": items}, out, fmt)
+        if textless:
+            write_table(parsed.where(~F.col("shows_text")).select("path", "modified_at"), out, textless, fmt)
     finally:
         parsed.unpersist()
     return {name.partition("/")[0]: rows for name, rows in written.items()}
@@ -87,12 +92,13 @@ def extract_invoice_documents(spark: SparkSession, root: str, out: str | None =
 
     Files it does not or cannot read are written to ``quarantined_files``
     with the reason, and files per extraction status are logged as the
-    run's report.
+    run's report. Which files show no text is known from the extraction, so
+    the documents are read once.
     """
     out = _out(spark, out, "extraction")
     files = read_input(spark, root, "invoice_files")
-    headers, _ = extract_to_tables(spark, files, out, at)
-    write_table(quarantine(files), out, "quarantined_files")
+    headers, _ = extract_to_tables(spark, files, out, at, textless="textless_files")
+    write_table(quarantine(files, read_table(spark, out, "textless_files")), out, "quarantined_files")
     for row in K.extraction_status_counts(headers).collect():
         log.info("extraction status %s: %d files", row["extraction_status"], row["files"])
     return headers

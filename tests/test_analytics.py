@@ -1,7 +1,9 @@
 """Estimates against exact answers, iterative jobs against brute-force Python,
 and the learned job against held-out accuracy."""
 
+import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import current as C
+from ledgerflow.operators import learn
 from ledgerflow.plans import analytics as P
 from ledgerflow.plans import common
 from oracle import duck
@@ -119,23 +122,55 @@ def test_sample_is_reproducible(spark, medium):
 
 def test_predict_missing_total_held_out(spark, medium):
     scored = P.predict_missing_total(spark, medium)
-    truth = common.header_log(spark, medium).sparkSession.read.parquet(f"{medium}/invoice_truth.parquet")
-    assert scored.count() == truth.count()
-    held = scored.where("split = 'test'")
-    acc = held.select(F.avg((F.col("predicted_issue") == F.col("has_issue")).cast("double"))).first()[0]
-    majority = held.select(F.avg((~F.col("has_issue")).cast("double"))).first()[0]
-    assert acc >= majority - 0.02
-    assert scored.where("probability < 0 or probability > 1").count() == 0
-
-
-def test_forecast_and_anomaly_shapes(spark, medium):
-    f = P.forecast_monthly_spend(spark, medium)
-    per = f.groupBy("vendor_name").count().collect()
-    assert per and all(r["count"] == 3 for r in per)
-    assert f.where("forecast_spend < 0").count() == 0
-    a = P.invoice_anomaly_scores(spark, medium)
-    assert a.count() == common.current_headers(spark, medium).count()
-    assert a.where("anomaly_score is null").count() == 0
+    assert scored.count() == spark.read.parquet(f"{medium}/invoice_truth.parquet").count()
+    assert scored.where("probability < 0 or probability > 1 or predicted_issue != (probability > 0.5)").count() == 0
+
+
+def test_classifier_learns_which_invoices_lack_their_total(spark):
+    """Made-up invoices: one vendor leaves the total out of long invoices, the others never do."""
+    rng = random.Random(5)
+    rows = []
+    for k in range(3000):
+        vendor, lines = rng.choice(["Acme", "Birch", "Cobalt"]), rng.choice([1, 2, 3, 12, 13, 14])
+        rows.append((f"N{k}", vendor == "Acme" and lines > 10, "USD", vendor, lines, 100.0 * lines, 8.0 * lines, "2025-03-04"))
+    truth = spark.createDataFrame(rows, "invoice_number string, has_issue boolean, currency string, vendor_name string, "
+                                        "num_line_items int, subtotal double, tax_amount double, invoice_date string")
+    held = learn.predict_missing_total(truth).where("split = 'test'").collect()
+    assert len(held) > 400
+    for issue in (True, False):  # a constant answer is wrong for all of one kind
+        own = [r for r in held if r["has_issue"] == issue]
+        assert sum(r["predicted_issue"] == issue for r in own) > 0.9 * len(own)
+
+
+def test_forecast_continues_a_line(spark):
+    """Made-up spend: rising by 50 a month, falling to nothing, in one month only, and with a month left out."""
+    spend = {"rising": [100, 150, 200, 250], "falling": [300, 200, 100, 0], "new": [None, None, None, 70], "gap": [90, None, 30, 0]}
+    rows = [(v, dt.date(2024 + (9 + k) // 12, (9 + k) % 12 + 1, day), amount / 2) for v, own in spend.items()
+            for k, amount in enumerate(own) if amount is not None for day in (3, 17)]
+    rows += [(None, dt.date(2025, 1, 1), 5.0), ("rising", None, 5.0)]
+    got = defaultdict(list)
+    table = spark.createDataFrame(rows, "vendor_name string, date date, total_amount double")
+    for r in A.forecast_monthly_spend(table).orderBy("vendor_name", "horizon").collect():
+        assert (r["year"], r["month"]) == (2025, 1 + r["horizon"])
+        got[r["vendor_name"]].append(r["forecast_spend"])
+    slope, start = np.polyfit(range(4), [90, 0, 30, 0], 1)
+    assert got == {"rising": [300, 350, 400], "falling": [0, 0, 0], "new": [70, 70, 70],
+                   "gap": [round(max(0, start + slope * k), 2) for k in (4, 5, 6)]}
+
+
+def test_anomaly_score_singles_out_the_odd_invoice(spark):
+    """Made-up invoices: of 20 alike, one has a far larger total; another vendor has one invoice only."""
+    totals = [100.0 + k % 2 for k in range(19)] + [5000.0]
+    rows = [(f"f{k}", f"N{k}", "Acme", "2025-03-04", t) for k, t in enumerate(totals)] + [("g", "G", "Birch", "2025-03-04", 9.0)]
+    headers = spark.createDataFrame(rows, "file_name string, invoice_number string, vendor_name string, invoice_date string, total double")
+    items = headers.select("file_name").crossJoin(spark.range(2))
+    seen = headers.select("file_name", F.lit("2025-03-09").cast("timestamp").alias("first_extracted_at"))
+    got = {r["file_name"]: r for r in A.invoice_anomaly_scores(headers, items, seen).collect()}
+    z = (np.array(totals) - np.mean(totals)) / np.std(totals)
+    for k, value in enumerate(z):
+        assert abs(got[f"f{k}"]["amount_z"] - value) < 1e-9 and abs(got[f"f{k}"]["anomaly_score"] - abs(value) / math.sqrt(3)) < 1e-9
+    assert max(got, key=lambda f: got[f]["anomaly_score"]) == "f19" and got["g"]["anomaly_score"] == 0
+    assert got["f0"]["delay_days"] == 5 and got["f0"]["item_count"] == 2
 
 
 def test_near_duplicates_band_join_is_exact(spark):

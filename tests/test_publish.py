@@ -38,6 +38,16 @@ def test_extraction_writes_both_tables(spark, small, scratch):
     assert items.count() > 0 and headers.select("extracted_at").distinct().count() == 1
 
 
+def test_quarantine_list_needs_no_second_reading(spark, odd, scratch):
+    publish.extract_invoice_documents(spark, odd, out=scratch)
+    files = read_input(spark, odd, "invoice_files")
+    stored, expected = read_table(spark, scratch, "quarantined_files"), publish.quarantine(files)
+    assert sorted(stored.collect()) == sorted(expected.collect()) and stored.where("reason = 'no_text'").count() > 0
+    listed = publish.quarantine(files, read_table(spark, scratch, "textless_files"))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (expected, listed)]
+    assert ["content#" in plan for plan in plans] == [True, False]
+
+
 def test_merge_is_order_independent_and_idempotent(spark, medium, scratch):
     log = common.header_log(spark, medium)
     items = common.item_log(spark, medium)
