@@ -139,3 +139,14 @@ def test_each_step_drops_what_it_should(spark, corpus, tmp_path):
         assert {r[0] for r in docs.select("doc_id").collect()} == left, name
         assert docs.columns[:5] == columns
     assert left == {*range(300), 4000} and docs.where("shard is null").count() == 0
+
+
+def test_steps_on_odd_rows(spark, corpus, odd_documents, tmp_path):
+    """Null ids and texts, repeated rows, columns named like the steps' own, and an empty table."""
+    for case, docs, ids in (("odd", odd_documents, {1, 2, 4, None}), ("empty", odd_documents.limit(0), set())):
+        columns = docs.columns
+        for name, stage in corpus_pipeline.STAGES:
+            stage(spark, docs, corpus[0]).write.parquet(f"{tmp_path}/{case}/{name}")
+            docs = spark.read.parquet(f"{tmp_path}/{case}/{name}")
+            assert set(docs.columns) >= set(columns), name
+        assert {r[0] for r in docs.select("doc_id").collect()} == ids and docs.where("shard is null").count() == 0
