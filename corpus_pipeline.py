@@ -4,6 +4,10 @@
 kept so far and the folder of the input tables, and returns a DataFrame that
 is written as Parquet before the next step reads it. All steps but the last
 return the columns of ``documents``.
+
+Every step takes nulls in any column, empty texts, repeated rows, further
+columns and an empty table, for which it returns an empty one. Further columns
+are kept, but for ``virtual_slot`` and ``shard``, which the last step replaces.
 """
 
 from __future__ import annotations
@@ -19,27 +23,40 @@ from ledgerflow.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the toxicity model, learned from the labelled ones among them, rejects."""
+    """Drop documents that the toxicity model, learned from the labelled ones among them, rejects.
+
+    Null and empty texts score like a text without any toxic term. Equal texts are judged alike.
+    """
     return without_toxic(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the one with the least id.
+
+    Null texts and texts without words are copies of each other, so one of them stays. Different
+    texts under one id both stay. A row without an id stays only if no row of its group has one.
+    """
     return one_of_each_group(spark, docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
+    """Drop documents of which benchmark passages make up a twentieth or more.
+
+    Null and empty texts hold no passage and stay. Without any benchmark text every document stays.
+    """
     return without_benchmark(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources to flatten the mixture; every document is used at least once."""
+    """Repeat documents of small sources to flatten the mixture; every document is used at least once.
+
+    Documents without a source form one of their own. Rows that repeat id and text are used equally often.
+    """
     return realise_mixture(docs, plan_mixture(spark, docs)).select(*docs.columns)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of each document."""
+    """Add the shard of each document. Rows that repeat id and text share one; rows without an id go by their text."""
     return shard_documents(spark, docs)
 
 
