@@ -226,7 +226,10 @@ def mixture_weights(cells: pd.DataFrame, rounds: int = 100) -> np.ndarray:
 
     even = np.full(3, 1 / 3)
     overall = maximise(np.ones(len(cells), bool), even, 1.0)
-    return np.array([maximise(bucket == b, overall, 20.0) for b in range(64)])
+    weights = np.array([maximise(bucket == b, overall, 20.0) for b in range(64)])
+    weights[0, 0] = 0.0  # no pair begins with a word never seen, so the other two share its weight
+    weights[0] /= weights[0].sum()
+    return weights
 
 
 def _score(id_name: str, tokens: int, types: int, weights: np.ndarray):

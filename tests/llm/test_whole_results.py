@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerflow.llm import language_model as lm
 from ledgerflow.llm import mixing, quality, secret_scan, sharding, toxicity
 
 
@@ -71,6 +72,29 @@ def test_quality_scores_do_not_depend_on_partitions(spark, small):
     assert spread.keys() == whole.keys() and all(abs(spread[k] - whole[k]) < 1e-5 for k in whole)
 
 
+def test_probabilities_of_texts(spark, documents, monkeypatch):
+    """Scores from plain counts and the learned weights; after every word, also an unseen one, the chances add up to 1."""
+    learned, weigh = [], lm.mixture_weights
+    monkeypatch.setattr(lm, "mixture_weights", lambda cells: learned.append(weigh(cells)) or learned[-1])
+    rng = random.Random(14)
+    texts = [" ".join(rng.choices("abcde", weights=[9, 5, 3, 2, 1], k=rng.randint(0, 40))) for _ in range(80)] + ["a new b", "new new", None]
+    got = {r["doc_id"]: r["score"] for r in lm.language_model_scores(
+        spark, documents(list(enumerate(texts))).repartition(3), F.col("doc_id") < 60).collect()}
+    rows = [[None, *(t or "").split(), None] for t in texts]  # None begins and ends a text
+    counts = Counter(w for own in rows[:60] for w in own[1:])
+    pairs = Counter(p for own in rows[:60] for p in zip(own, own[1:]))
+
+    def chance(before, word):
+        seen = counts[before]
+        pair, single, even = learned[0][int(np.log2(seen + 1))]
+        return pair * pairs[before, word] / max(1, seen) + single * counts[word] / counts.total() + even / (len(counts) + 1)
+
+    for k, own in enumerate(rows):
+        assert abs(got[k] - sum(np.log10(chance(*p)) for p in zip(own, own[1:]))) < 1e-6, texts[k]
+    for before in [*counts, "new"]:
+        assert abs(sum(chance(before, w) for w in [*counts, "new"]) - 1) < 1e-9, before
+
+
 def test_every_document_is_mixed_in(spark, small):
     """Uses of each source against its exponentiated share of all words."""
     table = pd.read_parquet(f"{small}/documents.parquet", columns=["doc_id", "source", "text"])
