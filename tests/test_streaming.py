@@ -72,6 +72,21 @@ def test_spend_stream_restart_matches_batch(spark, medium, dirs):
     assert all(isinstance(r["total_spend"], Decimal) for r in got)
 
 
+@pytest.fixture()
+def in_folders(spark, small, scratch):
+    """The small tables, each stored as a folder of several files."""
+    for name in ("invoice_files", "extracted_headers"):
+        read_input(spark, small, name).repartition(3).write.parquet(table_path(scratch, name))
+    return scratch
+
+
+@pytest.mark.parametrize("job", [S.stream_dedupe_resent_files])
+def test_tables_stored_as_folders_are_streamed(spark, small, in_folders, job):
+    got, expected = job(spark, in_folders), job(spark, small)
+    assert got.count() > 0
+    compare(got.collect(), expected.collect(), got.columns)
+
+
 def _duck(root):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
