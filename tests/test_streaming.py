@@ -80,7 +80,7 @@ def in_folders(spark, small, scratch):
     return scratch
 
 
-@pytest.mark.parametrize("job", [S.stream_dedupe_resent_files, S.stream_extract_new_documents])
+@pytest.mark.parametrize("job", [S.stream_dedupe_resent_files, S.stream_extract_new_documents, S.stream_document_arrivals_by_day])
 def test_tables_stored_as_folders_are_streamed(spark, small, in_folders, job):
     got, expected = job(spark, in_folders), job(spark, small)
     assert got.count() > 0
