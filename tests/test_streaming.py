@@ -80,7 +80,8 @@ def in_folders(spark, small, scratch):
     return scratch
 
 
-@pytest.mark.parametrize("job", [S.stream_dedupe_resent_files, S.stream_extract_new_documents, S.stream_document_arrivals_by_day, S.stream_spend_by_vendor])
+@pytest.mark.parametrize("job", [S.stream_dedupe_resent_files, S.stream_extract_new_documents, S.stream_document_arrivals_by_day,
+                                 S.stream_spend_by_vendor, S.stream_status_counts_by_run])
 def test_tables_stored_as_folders_are_streamed(spark, small, in_folders, job):
     got, expected = job(spark, in_folders), job(spark, small)
     assert got.count() > 0
