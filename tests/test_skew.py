@@ -7,8 +7,11 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerflow.operators import current as C
 from ledgerflow.operators import measures as M
+from ledgerflow.plans import star as T
 from ledgerflow.plans.common import HEADER_LOG_COLUMNS
 
 SCHEMA = ("file_name string, invoice_number string, invoice_date string, currency string, "
@@ -39,3 +42,22 @@ def test_hot_vendor_and_hot_file(spark):
     for row in latest.values():
         expected[row[4]] += Decimal(str(row[11])).quantize(Decimal("0.01"))
     assert got == dict(expected)
+
+
+def test_a_number_on_many_items_and_invoices_is_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "SLICE_ITEMS", 10)
+    numbers = [""] * 95 + ["A", "B", "B", "lost", None]
+    items = spark.createDataFrame([(f"f{k}.pdf", k, n) for k, n in enumerate(numbers)],
+                                  "file_name string, line_number bigint, invoice_number string")
+    invoices = [("", k) for k in range(40)] + [("A", 40), ("B", 41), ("B", 42), ("unused", 43), (None, 44)]
+    joined = T.star_line_items(T.Star(None, None, None, None, items),
+                               spark.createDataFrame(invoices, "invoice_number string, vendor_id bigint"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = [(k, n, v) for k, n in enumerate(numbers)
+                for v in [v for m, v in invoices if n is not None and m == n] or [None]]
+    assert sorted(map(str, [(r["line_number"], r["invoice_number"], r["vendor_id"]) for r in rows])) == sorted(map(str, expected))
+    assert len({r["task"] for r in rows if r["invoice_number"] == ""}) > 2
