@@ -101,19 +101,21 @@ def write_documents(documents: DataFrame, folder: str) -> None:
 
     The tasks write the files themselves, as Spark has no writer of single
     binary files. ``folder`` is a path or URI that all executors share, of
-    any file system that Arrow knows. Each file is written under a name of
-    its own and then renamed, so a reader never sees half a file and a
-    repeated task simply writes it again.
+    any file system that Arrow knows. Each file is written to a folder that
+    its task made and then moved, so a reader never sees half a file and a
+    repeated task simply writes it again. Tasks that create their files in
+    one folder would wait for each other.
     """
 
     def write_partition(rows):
         system, path = FileSystem.from_uri(folder)
-        system.create_dir(path)
+        own = f"{path}/_unfinished-{uuid.uuid4().hex}"
+        system.create_dir(own)
         for row in rows:
-            target = f"{path}/{os.path.basename(row['file_name'])}"
-            unfinished = f"{target}.{uuid.uuid4().hex}"
-            with system.open_output_stream(unfinished) as file:
+            name = os.path.basename(row["file_name"])
+            with system.open_output_stream(f"{own}/{name}") as file:
                 file.write(row["content"])
-            system.move(unfinished, target)
+            system.move(f"{own}/{name}", f"{path}/{name}")
+        system.delete_dir(own)
 
     documents.select("file_name", "content").foreachPartition(write_partition)

@@ -35,3 +35,9 @@ def test_rendered_documents_are_stored_as_files(spark, small, scratch):
     files = read_document_folder(spark, f"file:{scratch}/out").select(
         F.url_decode(F.regexp_extract("path", "[^/]*$", 0)).alias("file_name"), "content")
     assert files.count() == documents.count() and files.exceptAll(documents).isEmpty()
+
+
+def test_documents_are_rendered_once(spark, small, scratch):
+    """The result reads the stored documents instead of the extraction log."""
+    read = render_invoice_documents(spark, small, f"{scratch}/out").inputFiles()
+    assert read and not any("extracted_headers" in path for path in read)
