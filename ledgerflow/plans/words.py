@@ -18,15 +18,30 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), F.lower)
 
 
+def counted_words(documents: DataFrame) -> DataFrame:
+    """(path, word, occurrences) for documents with ``path`` and ``lines``, one row per path.
+
+    The words of a document are sorted, so that equal ones stand together and
+    are counted in place. A task needs memory for one document, however many
+    it reads.
+    """
+    words, ends = F.col("words"), F.col("ends")
+    is_last = lambda end: (end == F.size(words)) | (F.get(words, end) != F.get(words, end - 1))
+    run = lambda end, k: F.struct(F.get(words, end - 1).alias("word"),
+                                  (end - F.coalesce(F.get(ends, k - 1), F.lit(0))).cast("bigint").alias("occurrences"))
+    return (documents.select("path", F.array_sort(F.flatten(F.transform("lines", words_of))).alias("words"))
+            .where(F.size(words) > 0)
+            .select("path", "words", F.filter(F.sequence(F.lit(1), F.size(words)), is_last).alias("ends"))
+            .select("path", F.inline(F.transform(ends, run))))
+
+
 def word_index(documents: DataFrame) -> DataFrame:
     """(word, path, occurrences, files) for documents with ``path`` and ``lines``; ``files`` counts the word's paths.
 
-    Words are counted where their document is. The files of a word are
-    counted by partial sums, so a word that every document holds costs one
-    row for each task.
+    The files of a word are counted by partial sums, so a word that every
+    document holds costs one row for each task.
     """
-    counts = (documents.select("path", F.explode(F.flatten(F.transform("lines", words_of))).alias("word"))
-              .groupBy("path", "word").agg(F.count(F.lit(1)).alias("occurrences")))
+    counts = counted_words(documents)
     files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     return counts.join(files, "word").select("word", "path", "occurrences", "files")
 

@@ -4,6 +4,7 @@ and the current-state selection reduces rows before its shuffle."""
 import re
 
 from ledgerflow.plans import documents, reports, star
+from ledgerflow.plans.words import counted_words
 
 
 def _plan(df):
@@ -40,3 +41,12 @@ def test_scan_prunes_columns_and_pushes_filters(spark, medium):
 def test_current_state_reduces_before_shuffle(spark, medium):
     plan = _plan(reports.kpi_invoice_count(spark, medium))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_words_are_counted_within_their_document(spark):
+    """No task keeps the words of several documents in memory to count them."""
+    documents = spark.createDataFrame([("/a", ["b A b", "é2 a-B"]), ("/b", ["b"]), ("/c", []), ("/d", ["--"])],
+                                      "path string, lines array<string>")
+    counted = counted_words(documents)
+    assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [("/a", "a", 2), ("/a", "b", 3), ("/a", "é2", 1), ("/b", "b", 1)]
