@@ -10,6 +10,7 @@ import pytest
 
 from ledgerflow.operators import extract as X
 from ledgerflow.plans import documents, reports
+from ledgerflow.sources import landing
 from ledgerflow.sources.tables import read_input, table_path
 from ledgerflow.streaming import jobs as S
 from oracle import compare
@@ -167,3 +168,11 @@ def test_a_live_folder_is_read_once(spark, small, scratch):
     columns = [c for c in headers.columns if c != "extracted_at"]
     assert sorted(map(str, stored.select(columns).collect())) == sorted(map(str, headers.select(columns).collect()))
     assert spark.read.parquet(f"{scratch}/out/items").count() == items.count()
+
+
+def test_files_of_a_live_folder_are_looked_up_in_few_tasks(spark, scratch):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    own = landing.document_folder_stream(spark, scratch).sparkSession.conf
+    assert int(own.get(key)) == 4 * spark.sparkContext.defaultParallelism < int(before) == int(spark.conf.get(key))
+    assert own.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
