@@ -60,7 +60,7 @@ def apply_readings(spark: SparkSession, out: str, readings: DataFrame, buckets:
     like = invoice_versions(readings)
     history = invoice_versions(readings_of(tables.read(HISTORY, like, touched)).unionByName(readings))
     with new_version(spark, out) as folder:
-        tables.write(folder, HISTORY, history.withColumn("bucket", tables.bucket("file_name")), touched)
+        tables.write(folder, HISTORY, history.withColumn("bucket", tables.bucket("file_name")).repartition("bucket"), touched)
         tables.write_parts(folder)
     return tables.read(HISTORY, like)
 

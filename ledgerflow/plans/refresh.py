@@ -48,13 +48,16 @@ def refresh_star(spark: SparkSession, out: str, header_batch: DataFrame, item_ba
     tables = BucketedTables(spark, out, buckets)
     touched = tables.buckets_of(header_batch.select("file_name").union(item_batch.select("file_name")), "file_name")
     old = tables.read("current_headers", header_batch, touched)
-    headers = common.stored(merge_latest(old, header_batch), "merged_headers")
-    items = common.stored(C.latest_items(tables.read("current_items", item_batch, touched).unionByName(item_batch)), "merged_items")
-    new = headers.join(header_batch.select("file_name").distinct(), "file_name", "left_semi")
-    changes = common.stored(header_changes(old, new), "star_changes")
-
-    everything = tables.read("current_headers", header_batch, other_than=touched).unionByName(headers)
+    old_items = tables.read("current_items", item_batch, touched)
+    others = tables.read("current_headers", header_batch, other_than=touched)
+    placed = lambda rows: rows.withColumn("bucket", tables.bucket("file_name"))
     with new_version(spark, out) as folder:
+        # Merged in the buckets they are stored in, the rows are shuffled once.
+        headers = tables.write(folder, "current_headers", merge_latest(placed(old), placed(header_batch), "bucket"), touched)
+        items = tables.write(folder, "current_items", C.latest_items(placed(old_items.unionByName(item_batch)), "bucket"), touched)
+        new = headers.join(header_batch.select("file_name").distinct(), "file_name", "left_semi")
+        changes = common.stored(header_changes(old, new), "star_changes")
+        everything = others.unionByName(headers.drop("bucket"))
         write_tables({"gold_dim_vendor": S.silver_vendors(everything), "gold_dim_customer": S.silver_customers(everything),
                       "gold_dim_date": D.gold_dim_date(D.date_spine(C.typed_invoices(everything))),
                       "gold_duplicate_invoice_numbers": K.duplicate_invoice_numbers(everything)}, folder)
@@ -64,14 +67,12 @@ def refresh_star(spark: SparkSession, out: str, header_batch: DataFrame, item_ba
             before = read_table(spark, tables.folder, f"gold_dim_{role}") if tables.folder else now.limit(0)
             moved = now.exceptAll(before).union(before.exceptAll(now)).select(f"{role}_name").distinct()
             rewritten |= tables.buckets_of(everything.join(moved, f"{role}_name", "left_semi"), "file_name")
-        placed = lambda rows: rows.withColumn("bucket", tables.bucket("file_name"))
         invoices = placed(everything).where(F.col("bucket").isin(rewritten))
-        facts = G.data_quality_status(S.silver_invoices(invoices, parties["vendor"], parties["customer"], keep=("bucket",))
+        vendors, customers = (S.lookup_table(now, role) for role, now in parties.items())
+        facts = G.data_quality_status(S.silver_invoices(invoices, vendors, customers, keep=("bucket",))
                                       .withColumnRenamed("invoice_date", "date_key"))
-        tables.write(folder, "gold_fact_invoices", facts.select(*G.FACT_INVOICE_COLUMNS, "bucket"), rewritten)
+        tables.write(folder, "gold_fact_invoices", facts.select(*G.FACT_INVOICE_COLUMNS, "bucket").repartition("bucket"), rewritten)
         tables.write(folder, "gold_fact_line_items", placed(G.gold_fact_line_items(S.silver_line_items(items))), touched)
-        tables.write(folder, "current_headers", placed(headers), touched)
-        tables.write(folder, "current_items", placed(items), touched)
         tables.write_parts(folder)
     return changes
 

@@ -66,7 +66,7 @@ class BucketedTables:
 
     The table ``parts`` of each version says in which version's folder the
     files of every bucket lie. Buckets that a version leaves alone keep their
-    files, and it reads them where they are. One task writes a bucket, so
+    files, and it reads them where they are. One task merges a bucket, so
     there should be enough of them for one to be small.
     """
 
@@ -93,13 +93,18 @@ class BucketedTables:
                  if table == name and (only is None or b in only) and b not in other_than]
         return self.spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
 
-    def write(self, folder: str, name: str, rows: DataFrame, replaced: set[int]) -> None:
-        """Write the ``replaced`` buckets of a table, dealt by the column ``bucket``, to the new version's folder."""
-        write_table(rows.repartition("bucket"), folder, name, partition_by=["bucket"])
-        filled = {r[0] for r in rows.sparkSession.read.schema(rows.schema).parquet(os.path.join(folder, name))
-                  .select("bucket").distinct().collect()}
+    def write(self, folder: str, name: str, rows: DataFrame, replaced: set[int]) -> DataFrame:
+        """Write the ``replaced`` buckets of a table to the new version's folder; returns what was stored.
+
+        Rows have their ``bucket``. Every task writes a file for each bucket it
+        holds, so they should be partitioned by it or come from a table in these buckets.
+        """
+        write_table(rows, folder, name, partition_by=["bucket"])
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(os.path.join(folder, name))
+        filled = {r[0] for r in stored.select("bucket").distinct().collect()}
         kept = {k: v for k, v in self.parts.items() if k[0] != name or k[1] not in replaced}
         self.parts = kept | {(name, b): os.path.basename(folder) for b in filled}
+        return stored
 
     def write_parts(self, folder: str) -> None:
         """Complete a version: say where the files of all its buckets are."""

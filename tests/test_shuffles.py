@@ -5,10 +5,11 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import current as C
 from ledgerflow.operators import silver as S
-from ledgerflow.plans import common
+from ledgerflow.plans import common, publish
 
 
 @pytest.fixture()
@@ -33,6 +34,18 @@ def test_items_are_shuffled_once(spark, small, large):
     assert plan_of(of_run).count("Exchange") == 2  # items and headers
 
 
+def test_state_merged_in_buckets_is_shuffled_once(spark, small, large):
+    placed = lambda df: df.withColumn("bucket", F.pmod(F.xxhash64("file_name"), F.lit(5)))
+    headers, items = placed(common.header_log(spark, small)), placed(common.item_log(spark, small))
+    early = F.col("run_id") < 500
+    for merged, expected in (
+            (publish.merge_latest(headers.where(early), headers.where(~early), "bucket"), C.current_headers(headers)),
+            (C.latest_items(items, "bucket"), C.latest_items(items))):
+        plan = plan_of(merged)
+        assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(bucket") == 1
+        assert merged.exceptAll(expected).isEmpty() and expected.exceptAll(merged).isEmpty()
+
+
 def test_latest_items_of_odd_rows(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     rows = [("a", 1, day(1), 1), ("a", 2, day(1), 1), ("a", 1, day(2), 2), ("a", 1, day(2), 2), ("a", 3, day(2), 2), ("a", 9, day(2), 1),
